@@ -105,3 +105,15 @@ def drug_spend_convert(spark: SparkSession, base: str) -> DataFrame:
 
 def scripts_by_npi_for(windowed: DataFrame) -> DataFrame:
     return P.scripts_by_npi(windowed).filter(F.col("npi").isNotNull())
+
+
+def prescriber_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Prescriber spellings from claims, remittances and roster grouped into identities."""
+    from ..operators.identity import identity_clusters
+    from .claims import prepared_claims
+    from .remittances import prepared_remittances
+
+    names = (prepared_claims(spark, base).select(F.col("prescriber_full_name").alias("name"))
+             .unionByName(prepared_remittances(spark, base).select(F.col("doctor").alias("name")))
+             .unionByName(prepared_roster(spark, base).select(F.col("doctor_name").alias("name"))))
+    return identity_clusters(names)
