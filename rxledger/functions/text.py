@@ -36,11 +36,15 @@ def title_case(col: Column | str) -> Column:
     """Capitalize each run of letters: first letter upper, the rest lower.
 
     A run restarts after any non-letter, so ``o'neil-vega 10mg/ml`` becomes
-    ``O'Neil-Vega 10Mg/Ml`` (``initcap`` only restarts after spaces).
+    ``O'Neil-Vega 10Mg/Ml`` (``initcap`` alone only restarts after spaces).
+    Built from codegen'd built-ins: original spaces are parked as U+0002, a
+    space is put before every letter that follows a non-letter, ``initcap``
+    capitalizes, and the inserted spaces are removed again.
     """
-    runs = F.regexp_extract_all(_c(col), F.lit(r"(\p{L}+|\P{L}+)"), 1)
-    cap = F.transform(runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))))
-    return F.when(_c(col).isNotNull(), F.array_join(cap, ""))
+    parked = F.replace(_c(col), F.lit(" "), F.lit("\u0002"))
+    split = F.regexp_replace(parked, r"(\P{L})(?=\p{L})", "$1 ")
+    titled = F.replace(F.initcap(split), F.lit(" "), F.lit(""))
+    return F.replace(titled, F.lit("\u0002"), F.lit(" "))
 
 
 def money(col: Column | str, default: float | int | None = 0, strip_currency: bool = True) -> Column:
@@ -95,18 +99,26 @@ _YMD_HMS = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{2})
 _STRICT_MDY = r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$"
 
 
+_HM_SUFFIX = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4} [0-9]{2}:[0-9]{2}$"
+# Date-only claim forms, tried in order (month and day may have one digit).
+CLAIM_DATE_FORMATS = ("M-d-yyyy", "M/d/yyyy", "yyyy-M-d")
+
+
 def parse_claim_date(col: Column | str) -> Column:
     """Claim date from text: ``M-d-yyyy``, ``M/d/yyyy``, ``yyyy-M-d`` or ``M-d-yyyy HH:mm``.
 
     Edge whitespace is removed first. Impossible dates (``13-45-2025``,
-    ``00-00-0000``) and other text give null. Result is ``timestamp_ntz``.
+    ``00-00-0000``) and other text give null. Result is ``timestamp_ntz``,
+    built from a date plus an hour-minute interval, so no time zone is
+    involved.
     """
     t = strip_ws(col)
-    m1, d1, y1 = _parts(t, _MDY_DASH, 3)
-    m2, d2, y2 = _parts(t, _MDY_SLASH, 3)
-    y3, m3, d3 = _parts(t, _YMD, 3)
-    m4, d4, y4, h4, i4 = _parts(t, _MDY_DASH_HM, 5)
-    return F.coalesce(_ts(y1, m1, d1), _ts(y2, m2, d2), _ts(y3, m3, d3), _ts(y4, m4, d4, h4, i4))
+    day = F.coalesce(*[F.try_to_date(t, f) for f in CLAIM_DATE_FORMATS])
+    with_time = F.when(F.regexp_like(t, F.lit(_HM_SUFFIX)), F.try_to_date(F.substring_index(t, " ", 1), "M-d-yyyy"))
+    hh = F.substring(F.substring_index(t, " ", -1), 1, 2).try_cast("int")
+    mi = F.substring(F.substring_index(t, " ", -1), 4, 2).try_cast("int")
+    timed = F.when((hh < 24) & (mi < 60), with_time.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hh, mi))
+    return F.coalesce(day.cast("timestamp_ntz"), timed)
 
 
 def parse_strict_mdy(col: Column | str) -> Column:

@@ -92,9 +92,18 @@ def prepare_claims(raw: DataFrame, floor: dt.date = HISTORY_FLOOR) -> DataFrame:
     Lines whose date cannot be read, or that fall before the floor, are left
     out (see :func:`quarantine_claims`). Re-delivered copies of a line count
     once.
+
+    Plan: the lines are hash-partitioned on (file, line) first, then parsed.
+    Removing copies needs that shuffle anyway, and placing it before the
+    parsing spreads the text work over all shuffle partitions, whatever the
+    layout of the landed files (one large row group, or unsplittable
+    compressed extracts). Duplicates are then dropped by key inside that
+    partitioning (no second exchange), which keeps the dedup prunable: a
+    report that needs five columns reads and shuffles only those five.
     """
     conformed = conform_schema(raw)
-    lines = conformed.select(*_line_columns(conformed))
+    spread = conformed.repartition(*LINE_KEY)
+    lines = spread.select(*_line_columns(spread))
     kept = lines.filter(F.col("claim_date") >= ts_lit(floor))
     return (kept.dropDuplicates(LINE_KEY)
             .withColumn("month", month_of("claim_date"))
