@@ -40,11 +40,24 @@ def rep_scorecard(windowed: DataFrame, n: int | None = None) -> DataFrame:
     return top_n(agg, n, F.col("revenue").desc(), F.col("rep").asc())
 
 
-def principal_scorecards(visible: DataFrame) -> DataFrame:
-    """Every user's rep scorecard at once, from (email, windowed claim) rows."""
-    return (visible.groupBy("email", "rep").agg(*_scorecard_aggs())
-            .select(*_scorecard_columns("email", "rep"))
-            .orderBy("email", F.col("revenue").desc(), "rep"))
+def principal_scorecards(users: DataFrame, windowed: DataFrame) -> DataFrame:
+    """Every user's rep scorecard at once.
+
+    Which user sees a claim depends only on its rep and prescriber, so the
+    claims are first rolled up per (rep, prescriber) and only those partial
+    sums are paired with users; the fan-out to users never touches claim
+    rows.
+    """
+    from .access import scope_claims
+
+    pre = windowed.groupBy("rep", "prescriber_full_name").agg(
+        F.count("rx_number").alias("s"), F.count_if(F.col("paid") > 0).alias("f"),
+        F.sum("paid").alias("rv"), F.sum("recoverable").alias("rc"))
+    seen = scope_claims(users, pre, keep=["rep", "prescriber_full_name", "s", "f", "rv", "rc"])
+    agg = seen.groupBy("email", "rep").agg(
+        F.sum("s").alias("scripts"), F.sum("f").alias("filled"), dsum("rv").alias("revenue"),
+        dsum("rc").alias("recoverable"))
+    return agg.select(*_scorecard_columns("email", "rep")).orderBy("email", F.col("revenue").desc(), "rep")
 
 
 def _kpi_aggs(params: ReportParams):
@@ -81,14 +94,33 @@ def revenue_kpis(windowed: DataFrame, params: ReportParams = ReportParams()) ->
     return windowed.agg(*_kpi_aggs(params)).select(*_kpi_columns())
 
 
-def principal_revenue_kpis(users: DataFrame, visible: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
-    """Headline figures per user, including users who see no claims (all zero)."""
-    per_user = visible.groupBy("email").agg(*_kpi_aggs(params))
+def principal_revenue_kpis(users: DataFrame, windowed: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+    """Headline figures per user, including users who see no claims (all zero).
+
+    As for the scorecards, claims are rolled up per (rep, prescriber) before
+    they are paired with users; the infusion sum is truncated only at the end.
+    """
+    from .access import scope_claims
+
+    program = F.col("inventory_type") == "340B"
+    zero = F.lit(0)
+    pre = windowed.groupBy("rep", "prescriber_full_name").agg(
+        F.sum(F.when(program, F.col("paid")).otherwise(zero)).alias("ap"),
+        F.sum(F.when(program, F.col("recoverable")).otherwise(zero)).alias("pr"),
+        F.sum("lost").alias("lv"), F.sum("infusions").alias("inf"), F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("paid") > 0).alias("fl"),
+        F.count_if((F.col("paid") == 0) & (F.col("claim_date") < ts_lit(params.recovery_cutoff))).alias("lc"))
+    seen = scope_claims(users, pre, keep=["rep", "prescriber_full_name", "ap", "pr", "lv", "inf", "n", "fl", "lc"])
+    per_user = seen.groupBy("email").agg(
+        F.sum("ap").alias("actual_program"), F.sum("pr").alias("program_recoverable"), F.sum("lv").alias("lost_value"),
+        F.sum("inf").alias("inf"), F.sum("n").alias("rows"), F.sum("fl").alias("filled"),
+        F.sum("lc").alias("lost_count"))
     filled = users.select("email").join(per_user, "email", "left").select(
         "email",
-        *[F.coalesce(F.col(c), F.lit(0)).cast(t).alias(c) for c, t in [
-            ("actual_program", TOTAL), ("program_recoverable", TOTAL), ("lost_value", TOTAL), ("scripts", "bigint"),
-            ("rows", "bigint"), ("filled", "bigint"), ("lost_count", "bigint")]])
+        *[F.coalesce(F.col(c), F.lit(0)).cast(TOTAL).alias(c) for c in ("actual_program", "program_recoverable",
+                                                                      "lost_value")],
+        F.coalesce(F.col("inf"), F.lit(0)).cast("bigint").alias("scripts"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "filled", "lost_count")])
     return filled.select(*_kpi_columns("email")).orderBy("email")
 
 
