@@ -90,12 +90,6 @@ def _parts(text: Column, pattern: str, n: int) -> list[Column]:
     return [F.regexp_extract(text, pattern, i) for i in range(1, n + 1)]
 
 
-# Claim date forms accepted by the prepare job (month and day may have one digit).
-_MDY_DASH = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
-_MDY_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_YMD = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_MDY_DASH_HM = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
-_YMD_HMS = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}(?:\.[0-9]{1,6})?))?)?$"
 _STRICT_MDY = r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$"
 
 
@@ -127,18 +121,6 @@ def parse_strict_mdy(col: Column | str) -> Column:
     return _ts(y, m, d)
 
 
-def parse_ledger_date(col: Column | str) -> Column:
-    """``M/d/yyyy`` or ISO ``yyyy-M-d`` with an optional ``HH:mm[:ss]`` time."""
-    t = strip_ws(col)
-    m1, d1, y1 = _parts(t, _MDY_SLASH, 3)
-    y2, m2, d2, h2, i2, s2 = _parts(t, _YMD_HMS, 6)
-    iso = F.when(F.regexp_like(t, F.lit(_YMD_HMS)),
-                 _ts(y2, m2, d2, F.when(h2 != "", h2).otherwise(F.lit("0")),
-                     F.when(i2 != "", i2).otherwise(F.lit("0")),
-                     F.when(s2 != "", s2).otherwise(F.lit("0"))))
-    return F.coalesce(_ts(y1, m1, d1), iso)
-
-
 def month_of(ts: Column | str) -> Column:
     """``yyyy-MM`` text of a timestamp or date."""
     return F.date_format(_c(ts), "yyyy-MM")

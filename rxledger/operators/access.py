@@ -246,13 +246,10 @@ def scope_roster(principals: DataFrame, roster: DataFrame) -> DataFrame:
         "email", "doctor_name", "npi", "bizdev", F.lit(None).cast("bigint").alias("doctors"))
     counts = (roster.filter(F.col("bizdev").isNotNull()).groupBy("bizdev")
               .agg(F.count_distinct("doctor_name").alias("doctors")))
-    investors = p.filter(F.col("role") == "investor").select("email")
-    inv = _pair_with_counts(investors, counts)
-    return seen.unionByName(inv.select("email", F.lit(None).cast("string").alias("doctor_name"),
-                                       F.lit(None).cast("string").alias("npi"), "bizdev", "doctors"))
-
-
-def _pair_with_counts(investors: DataFrame, counts: DataFrame) -> DataFrame:
-    """Give each investor the per-business-developer counts (an equi-join on a constant key)."""
-    return (investors.withColumn("_k", F.lit(1))
-            .join(small_side(counts.withColumn("_k", F.lit(1))), "_k").drop("_k"))
+    # One small array of per-developer counts (one entry per business
+    # developer) handed to every investor row; no join is planned for it.
+    table = counts.select(F.collect_list(F.struct("bizdev", "doctors"))).scalar()
+    inv = (p.filter(F.col("role") == "investor").select("email", F.explode(table).alias("_c"))
+           .select("email", F.lit(None).cast("string").alias("doctor_name"), F.lit(None).cast("string").alias("npi"),
+                   "_c.bizdev", "_c.doctors"))
+    return seen.unionByName(inv)

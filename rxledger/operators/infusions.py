@@ -131,7 +131,3 @@ def infusion_monthly_cash(running_in_window: DataFrame) -> DataFrame:
                                .cast(TOTAL))
             .select("month", F.col("max_running").cast(TOTAL).alias("max_running"), "monthly_cash", "paid_sum")
             .orderBy("month"))
-
-
-def zero_money() -> Column:
-    return F.lit(0).cast(MONEY)

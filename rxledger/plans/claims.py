@@ -8,7 +8,6 @@ claims, derived here from the landed extract lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import claims as C
 from ..operators import revenue as R
@@ -105,12 +104,6 @@ def claims_export_deidentified(spark: SparkSession, base: str) -> DataFrame:
     return R.claims_export(windowed_claims(spark, base), DEFAULTS)
 
 
-def scripts_by_npi_frame(windowed: DataFrame) -> DataFrame:
-    return (windowed.filter(F.col("npi").isNotNull()).groupBy("npi")
-            .agg(F.count("rx_number").alias("scripts"), F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(38,4)")
-                 .alias("revenue")))
-
-
 def prepare_drop_counts(spark: SparkSession, base: str) -> DataFrame:
     """One row: distinct extract lines, lines kept, and lines dropped for a bad or early date."""
     return C.prepare_counts(read_table(spark, base, "rx_claims"), DEFAULTS.floor)

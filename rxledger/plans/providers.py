@@ -103,10 +103,6 @@ def drug_spend_convert(spark: SparkSession, base: str) -> DataFrame:
         "cost_per_claim", "cost_per_bene")
 
 
-def scripts_by_npi_for(windowed: DataFrame) -> DataFrame:
-    return P.scripts_by_npi(windowed).filter(F.col("npi").isNotNull())
-
-
 def prescriber_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Prescriber spellings from claims, remittances and roster grouped into identities."""
     from ..operators.identity import identity_clusters

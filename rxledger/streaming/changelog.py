@@ -44,11 +44,6 @@ class ChangeLog:
             # Nothing written yet, or only empty batches: no rows to read.
             return None
 
-    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """Rows written by earlier batches only (a replayed batch never sees itself)."""
-        log = self.read_all(spark)
-        return None if log is None else log.filter(F.col("batch_id") < batch_id)
-
     def current(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
         """The latest row per key over all committed batches.
 
