@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..params import NETWORK_REJECTION
+from ..session import checkpoint_root
 
 CATEGORICAL = ("priority", "message_key", "inventory_type", "drug", "rep")
 
@@ -56,7 +57,8 @@ def labelled_examples(prepared: DataFrame, horizon_days: int = 30) -> DataFrame:
 
 
 def build_pipeline(reg: float = 0.01) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORICAL]
+    idx = [StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_ix" for c in CATEGORICAL],
+                         handleInvalid="keep")]
     enc = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["log_wac", "age_days"],
@@ -66,7 +68,16 @@ def build_pipeline(reg: float = 0.01) -> Pipeline:
 
 
 def fit(examples: DataFrame, reg: float = 0.01) -> PipelineModel:
-    return build_pipeline(reg).fit(examples)
+    """Fit the pipeline on labelled examples.
+
+    Fitting passes over the examples several times (indexing, then the
+    optimizer's iterations), so their lineage is cut first with a reliable
+    checkpoint in the shared checkpoint folder; a lost executor then
+    re-reads the checkpoint instead of re-preparing the claims.
+    """
+    checkpoint_root(examples.sparkSession)
+    model_cols = [*CATEGORICAL, "log_wac", "age_days", "label"]
+    return build_pipeline(reg).fit(examples.select(*model_cols).checkpoint())
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
