@@ -320,6 +320,192 @@ SELECT doctor_name,
   bizdev, pcc, specialty
 FROM prescriber_roster"""
 
+CLAIMS_QUARANTINE = f"""WITH lines AS (
+  SELECT DISTINCT ON (feed_file, feed_row) feed_file, feed_row, created_on FROM rx_claims ORDER BY feed_file, feed_row
+), d AS (SELECT *, {_claim_date('created_on')} AS claim_date FROM lines)
+SELECT feed_file, feed_row, created_on,
+  CASE WHEN claim_date IS NULL THEN 'bad_date' ELSE 'before_floor' END AS reason
+FROM d WHERE claim_date IS NULL OR claim_date < TIMESTAMP '2025-01-01'"""
+
+EXTRACT_DELIVERY_AUDIT = f"""WITH per_line AS (
+  SELECT feed_file, feed_row, COUNT(*) AS n, MIN(extracted_at) AS extracted_at,
+    MIN({_claim_date('created_on')}) AS claim_date
+  FROM rx_claims GROUP BY feed_file, feed_row)
+SELECT feed_file, COUNT(*) AS lines, CAST(SUM(n) // COUNT(*) AS BIGINT) AS copies, MIN(extracted_at) AS extracted_at,
+  COUNT(*) FILTER (WHERE claim_date < CAST(CAST(extracted_at AS DATE) - INTERVAL 7 DAY AS TIMESTAMP)) AS late_lines
+FROM per_line GROUP BY feed_file ORDER BY feed_file"""
+
+CUMULATIVE_REVENUE = f"""WITH {WINDOWED_CTE}, d AS (
+  SELECT CAST(claim_date AS DATE) AS day, CAST(SUM(paid) AS DECIMAL(38,4)) AS actual,
+    CAST(SUM(recoverable) AS DECIMAL(38,4)) AS recoverable FROM windowed GROUP BY 1)
+SELECT day, actual, recoverable,
+  CAST(SUM(actual) OVER (ORDER BY day) AS DECIMAL(38,4)) AS running_actual,
+  CAST(SUM(recoverable) OVER (ORDER BY day) AS DECIMAL(38,4)) AS running_recoverable,
+  CAST(SUM(actual) OVER (ORDER BY day) + SUM(recoverable) OVER (ORDER BY day) AS DECIMAL(38,4)) AS running_total
+FROM d ORDER BY day"""
+
+REVENUE_BY_CREDITED_REP = f"""WITH {WINDOWED_CTE}, c AS (
+  SELECT w.*, COALESCE(o.rep, w.rep) AS credited FROM windowed w
+  LEFT JOIN credit_overrides o ON {_strip('w.prescriber_full_name')} = o.prescriber)
+SELECT credited AS rep, CAST(SUM(paid) AS DECIMAL(38,4)) AS actual, CAST(SUM(recoverable) AS DECIMAL(38,4)) AS recoverable,
+  CAST(SUM(paid) + SUM(recoverable) AS DECIMAL(38,4)) AS total, COUNT(*) AS claims
+FROM c GROUP BY credited ORDER BY total DESC, rep"""
+
+PRIORITY_BREAKDOWN = f"""WITH {OPEN_CTE}
+SELECT bucket, priority, COUNT(rx_number) AS scripts, CAST(SUM(wac_price) AS DECIMAL(38,4)) AS wac
+FROM triaged GROUP BY bucket, priority ORDER BY bucket, scripts DESC, priority"""
+
+ACTION_QUEUE = f"""WITH {OPEN_CTE}, a AS (SELECT * FROM triaged WHERE bucket = 'actionable'), g AS (
+  SELECT priority, COUNT(*) AS group_scripts, CAST(SUM(wac_price) AS DECIMAL(38,4)) AS group_wac,
+    CAST(row_number() OVER (ORDER BY MAX(days_open) DESC, priority) AS INTEGER) AS group_rank
+  FROM a GROUP BY priority)
+SELECT g.group_rank, a.priority, COALESCE(a.guidance, 'Follow up with pharmacy or prescriber''s office.') AS guidance,
+  g.group_scripts, g.group_wac, a.feed_file, a.feed_row, a.days_open, a.drug, a.prescriber_full_name, a.rep, a.wac_price
+FROM a JOIN g USING (priority) ORDER BY g.group_rank, a.days_open DESC, a.feed_file, a.feed_row"""
+
+UNFILLED_BY_REASON = f"""WITH {DEDUP_CTE}, m AS (SELECT DISTINCT month FROM kept), p AS (
+  SELECT priority, COUNT(*) AS total_scripts, CAST(SUM(wac_value) AS DECIMAL(38,4)) AS total_wac
+  FROM kept GROUP BY priority), c AS (
+  SELECT priority, month, COUNT(*) AS scripts, CAST(SUM(wac_value) AS DECIMAL(38,4)) AS wac FROM kept GROUP BY 1, 2)
+SELECT p.priority, m.month, COALESCE(c.scripts, 0) AS scripts, COALESCE(c.wac, 0) AS wac, p.total_scripts, p.total_wac
+FROM p CROSS JOIN m LEFT JOIN c ON c.priority = p.priority AND c.month = m.month
+ORDER BY p.total_wac DESC, p.priority, m.month"""
+
+REASON_SHARES = f"""WITH {DEDUP_CTE}, p AS (
+  SELECT priority, COUNT(*) AS total_scripts, CAST(SUM(wac_value) AS DECIMAL(38,4)) AS total_wac
+  FROM kept GROUP BY priority), r AS (
+  SELECT *, 100.0 * total_scripts / SUM(total_scripts) OVER () AS pct_scripts,
+    CASE WHEN SUM(total_wac) OVER () > 0
+         THEN 100.0 * CAST(total_wac AS DOUBLE) / CAST(SUM(total_wac) OVER () AS DOUBLE) ELSE 0.0 END AS pct_wac,
+    CAST(row_number() OVER (ORDER BY total_wac DESC, priority) AS INTEGER) AS rank
+  FROM p)
+SELECT rank, priority, total_scripts, total_wac, pct_scripts, pct_wac FROM r WHERE rank <= 5 ORDER BY rank"""
+
+_STRICT_LINES = """lines AS (
+  SELECT DISTINCT ON (feed_file, feed_row) * FROM rx_claims ORDER BY feed_file, feed_row
+), strict AS (
+  SELECT *, CASE WHEN regexp_matches(created_on, '^[0-9]{2}-[0-9]{2}-[0-9]{4}$')
+                 THEN try_strptime(created_on, '%m-%d-%Y') END AS claim_date
+  FROM lines
+)"""
+
+CONSOLE_MONTHLY_SUMMARY = f"""WITH {_STRICT_LINES}, v AS (
+  SELECT strftime(claim_date, '%Y-%m') AS month, {_money('total_price_paid')} AS paid,
+    {_money('wac_value')} AS wac_value, {_money('program_value')} AS program_cost
+  FROM strict WHERE claim_date IS NOT NULL), m AS (
+  SELECT month, CAST(COALESCE(SUM(paid) FILTER (WHERE paid > 0), 0) AS DECIMAL(38,4)) AS paid_total,
+    CAST(COALESCE(SUM(program_cost) FILTER (WHERE paid > 0), 0) AS DECIMAL(38,4)) AS program_cost,
+    CAST(COALESCE(SUM(wac_value) FILTER (WHERE paid = 0), 0) AS DECIMAL(38,4)) AS unfilled_wac
+  FROM v GROUP BY month), t AS (
+  SELECT 0 AS o, month, paid_total, program_cost, paid_total - program_cost AS spread, unfilled_wac FROM m
+  UNION ALL
+  SELECT 1, 'TOTAL', SUM(paid_total), SUM(program_cost), SUM(paid_total - program_cost), SUM(unfilled_wac) FROM m)
+SELECT month, paid_total, program_cost, spread, unfilled_wac,
+  (SELECT COUNT(*) FROM strict WHERE claim_date IS NULL) AS rejected_lines
+FROM t ORDER BY o, month"""
+
+CONSOLE_UNFILLED_BY_REASON = f"""WITH {_STRICT_LINES}, v AS (
+  SELECT feed_file, feed_row, patient_full_name, dispensed_drug, rx_priority, claim_date,
+    strftime(claim_date, '%Y-%m') AS month, {_money('total_price_paid')} AS paid,
+    {_money('wac_value')} AS wac_value FROM strict WHERE claim_date IS NOT NULL), best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY patient_full_name, dispensed_drug, month
+                                               ORDER BY wac_value DESC, feed_file, feed_row) AS rn
+                 FROM v WHERE paid = 0) WHERE rn = 1)
+SELECT COALESCE(rx_priority, 'Unknown') AS priority, COUNT(*) AS total_scripts,
+  CAST(SUM(wac_value) AS DECIMAL(38,4)) AS total_wac
+FROM best WHERE claim_date >= (SELECT CAST(CAST(MAX(claim_date) AS DATE) - INTERVAL 3 MONTH AS TIMESTAMP) FROM v)
+GROUP BY 1 ORDER BY total_wac DESC, priority"""
+
+REJECTION_TREND = f"""WITH {PREPARED_CLAIMS_CTE}, k AS (
+  SELECT CAST(date_trunc('week', claim_date) AS DATE) AS week,
+    CASE WHEN upper({_strip('primary_claim_message')}) LIKE '%M/I PHARMACY NUMBER%' THEN 'M/I PHARMACY NUMBER'
+         ELSE upper({_strip('primary_claim_message')}) END AS message_key, wac_price
+  FROM prepared WHERE paid = 0 AND primary_claim_message IS NOT NULL)
+SELECT week, message_key, COUNT(*) AS scripts, CAST(SUM(wac_price) AS DECIMAL(38,4)) AS wac
+FROM k GROUP BY 1, 2 ORDER BY week, scripts DESC, message_key"""
+
+INFUSION_RUNNING_TOTALS = f"""WITH {LEDGER_CTE}
+SELECT service_day, paid, infusions,
+  CAST(SUM(paid) OVER (ORDER BY service_day) AS DECIMAL(38,4)) AS running_cash,
+  CAST(SUM(partner_paid) OVER (ORDER BY service_day) AS DECIMAL(38,4)) AS running_partner_paid,
+  CAST(SUM(infusions) OVER (ORDER BY service_day) AS DECIMAL(38,4)) AS running_infusions,
+  CAST(SUM(paid) OVER (ORDER BY service_day) * 0.30 AS DECIMAL(38,4)) AS partner_earned
+FROM daily ORDER BY service_day"""
+
+INFUSION_MONTHLY_CASH = f"""WITH {LEDGER_CTE}, r AS (
+  SELECT service_day, paid, SUM(paid) OVER (ORDER BY service_day) AS running_cash FROM daily), m AS (
+  SELECT strftime(service_day, '%Y-%m') AS month, MAX(running_cash) AS max_running, SUM(paid) AS paid_sum
+  FROM r WHERE service_day BETWEEN DATE '2025-06-30' AND DATE '2026-06-30' GROUP BY 1)
+SELECT month, CAST(max_running AS DECIMAL(38,4)) AS max_running,
+  CAST(COALESCE(max_running - LAG(max_running) OVER (ORDER BY month), max_running) AS DECIMAL(38,4)) AS monthly_cash,
+  CAST(paid_sum AS DECIMAL(38,4)) AS paid_sum
+FROM m ORDER BY month"""
+
+INFUSION_PROJECTION = f"""WITH {LEDGER_CTE}, r AS (
+  SELECT service_day, paid, infusions, SUM(paid) OVER (ORDER BY service_day) AS running_cash FROM daily), w AS (
+  SELECT *, CASE WHEN paid = 0 THEN infusions * 37500 ELSE 0 END AS projected_daily FROM r
+  WHERE service_day BETWEEN DATE '2025-06-30' AND DATE '2026-06-30')
+SELECT service_day, CAST(running_cash AS DECIMAL(38,4)) AS running_cash,
+  CAST(projected_daily AS DECIMAL(38,4)) AS projected_daily,
+  CAST(CASE WHEN paid = 0 THEN LAST_VALUE(running_cash) OVER (ORDER BY service_day ROWS BETWEEN UNBOUNDED PRECEDING
+       AND UNBOUNDED FOLLOWING) + SUM(projected_daily) OVER (ORDER BY service_day) END AS DECIMAL(38,4)) AS curve
+FROM w ORDER BY service_day"""
+
+REMITTANCES_PREPARE = f"""WITH {REMITTANCES_CTE}
+SELECT source_workbook, sheet_row, doctor, date_filled, month, drug, inventory, qty, drug_cost, "primary", secondary,
+  patient_paid, CAST("primary" + secondary + patient_paid AS DECIMAL(18,4)) AS revenue, net_profit
+FROM remits"""
+
+REMITTANCE_PIVOT = f"""WITH {REMITTANCES_CTE}, m AS (SELECT DISTINCT month FROM summary), d AS (
+  SELECT doctor, CAST(SUM(scripts) AS BIGINT) AS total_scripts, CAST(SUM(revenue) AS DECIMAL(38,4)) AS total_revenue
+  FROM summary GROUP BY doctor)
+SELECT d.doctor, m.month, CAST(COALESCE(s.scripts, 0) AS BIGINT) AS scripts,
+  CAST(COALESCE(s.revenue, 0) AS DECIMAL(38,4)) AS revenue, d.total_scripts, d.total_revenue
+FROM d CROSS JOIN m LEFT JOIN summary s ON s.doctor = d.doctor AND s.month = m.month
+ORDER BY d.total_revenue DESC, d.doctor, m.month"""
+
+REMITTANCE_PROFIT_VARIANCE = f"""WITH {REMITTANCES_CTE}, v AS (
+  SELECT doctor, month, CAST(SUM(net_profit) AS DECIMAL(38,4)) AS reported,
+    CAST(SUM("primary" + secondary + patient_paid) - SUM(drug_cost) AS DECIMAL(38,4)) AS recomputed,
+    COUNT(*) FILTER (WHERE net_profit <> "primary" + secondary + patient_paid - drug_cost) AS rows_off
+  FROM remits GROUP BY doctor, month)
+SELECT doctor, month, reported, recomputed, CAST(reported - recomputed AS DECIMAL(38,4)) AS variance, rows_off
+FROM v WHERE reported <> recomputed ORDER BY abs(reported - recomputed) DESC, doctor, month"""
+
+SCRIPTS_BY_NPI = f"""WITH {WINDOWED_CTE}
+SELECT npi, COUNT(rx_number) AS scripts, CAST(SUM(paid) AS DECIMAL(38,4)) AS revenue
+FROM windowed WHERE npi IS NOT NULL GROUP BY npi"""
+
+ROSTER_ACTIVITY = f"""WITH {WINDOWED_CTE}, s AS (
+  SELECT npi, COUNT(rx_number) AS scripts, SUM(paid) AS revenue FROM windowed WHERE npi IS NOT NULL GROUP BY npi),
+r AS ({ROSTER_PREPARE})
+SELECT r.doctor_name, r.npi, r.bizdev, r.pcc, r.specialty, COALESCE(s.scripts, 0) AS scripts,
+  CAST(COALESCE(s.revenue, 0) AS DECIMAL(38,4)) AS revenue,
+  CASE WHEN COALESCE(s.scripts, 0) > 0 THEN 'Active' ELSE 'No Scripts' END AS status
+FROM r LEFT JOIN s ON r.npi = s.npi"""
+
+LOCATE_PROVIDERS = f"""WITH r AS ({ROSTER_PREPARE})
+SELECT g.npi, g.name, g.address, g.city, g.state, g.zip, z.latitude, z.longitude
+FROM provider_registry g JOIN zip_centroids z ON substr(g.zip, 1, 5) = z.postal_code
+WHERE g.npi IN (SELECT npi FROM r WHERE npi IS NOT NULL)"""
+
+PATIENTS_BY_ZIP = f"""WITH {WINDOWED_CTE}, a AS (
+  SELECT zip, COUNT(DISTINCT patient_full_name) AS patients, COUNT(rx_number) AS claims,
+    arg_min(prescriber_city, (feed_file, feed_row)) FILTER (WHERE prescriber_city IS NOT NULL) AS city,
+    arg_min(prescriber_state, (feed_file, feed_row)) FILTER (WHERE prescriber_state IS NOT NULL) AS state
+  FROM windowed WHERE zip IS NOT NULL GROUP BY zip)
+SELECT a.zip, a.patients, a.claims, a.city, a.state, z.latitude, z.longitude
+FROM a JOIN zip_centroids z ON a.zip = z.postal_code ORDER BY a.zip"""
+
+GEOCODE_CLAIMS = f"""WITH {WINDOWED_CTE}
+SELECT w.feed_file, w.feed_row, w.zip, z.latitude, z.longitude
+FROM windowed w LEFT JOIN zip_centroids z ON w.zip = z.postal_code WHERE w.zip IS NOT NULL"""
+
+PRESCRIBERS_PER_REP = """
+SELECT pcc, COUNT(DISTINCT doctor_name) AS doctors FROM prescriber_roster WHERE pcc IS NOT NULL
+GROUP BY pcc ORDER BY doctors DESC, pcc"""
+
+
 STATEMENTS = {
     "claims_prepare": CLAIMS_PREPARE,
     "claims_in_window": CLAIMS_IN_WINDOW,
@@ -347,4 +533,27 @@ STATEMENTS = {
     "remittance_by_prescriber": REMITTANCE_BY_PRESCRIBER,
     "drug_spend_convert": DRUG_SPEND_CONVERT,
     "roster_prepare": ROSTER_PREPARE,
+    "claims_quarantine": CLAIMS_QUARANTINE,
+    "extract_delivery_audit": EXTRACT_DELIVERY_AUDIT,
+    "cumulative_revenue": CUMULATIVE_REVENUE,
+    "revenue_by_credited_rep": REVENUE_BY_CREDITED_REP,
+    "priority_breakdown": PRIORITY_BREAKDOWN,
+    "action_queue": ACTION_QUEUE,
+    "unfilled_by_reason": UNFILLED_BY_REASON,
+    "reason_shares": REASON_SHARES,
+    "console_monthly_summary": CONSOLE_MONTHLY_SUMMARY,
+    "console_unfilled_by_reason": CONSOLE_UNFILLED_BY_REASON,
+    "rejection_trend": REJECTION_TREND,
+    "infusion_running_totals": INFUSION_RUNNING_TOTALS,
+    "infusion_monthly_cash": INFUSION_MONTHLY_CASH,
+    "infusion_projection": INFUSION_PROJECTION,
+    "remittances_prepare": REMITTANCES_PREPARE,
+    "remittance_pivot": REMITTANCE_PIVOT,
+    "remittance_profit_variance": REMITTANCE_PROFIT_VARIANCE,
+    "scripts_by_npi": SCRIPTS_BY_NPI,
+    "roster_activity": ROSTER_ACTIVITY,
+    "locate_providers": LOCATE_PROVIDERS,
+    "patients_by_zip": PATIENTS_BY_ZIP,
+    "geocode_claims": GEOCODE_CLAIMS,
+    "prescribers_per_rep": PRESCRIBERS_PER_REP,
 }
