@@ -180,21 +180,19 @@ def claims_current_state(prepared: DataFrame) -> DataFrame:
     The latest extract wins (ties: greatest file, then line). ``versions``
     counts the distinct lines seen for the claim. The winner is picked with a
     single aggregate over a struct, so each claim is reduced map-side before
-    the shuffle instead of being sorted as a whole group.
+    the shuffle instead of being sorted as a whole group; prepared lines are
+    already distinct, so ``versions`` is a plain count.
     """
     claims = prepared.filter(F.col("rx_number").isNotNull()).withColumn("claim_day", F.to_date("claim_date"))
     order = F.struct("extracted_at", "feed_file", "feed_row")
     payload = F.struct("feed_file", "feed_row", "extracted_at", "paid", "wac_price", "rep", "drug", "npi",
                        "rx_priority")
     agg = claims.groupBy("rx_number", "claim_day").agg(
-        F.max_by(payload, order).alias("cur"),
-        F.count(F.lit(1)).alias("versions"),
-        F.min("extracted_at").alias("first_extracted_at"),
-    )
-    return agg.select(
-        "rx_number", "claim_day", "cur.feed_file", "cur.feed_row", "cur.extracted_at", "first_extracted_at",
-        "versions", "cur.paid", "cur.wac_price", "cur.rep", "cur.drug", "cur.npi", "cur.rx_priority",
-    )
+        F.max_by(payload, order).alias("cur"), F.count(F.lit(1)).alias("versions"),
+        F.min("extracted_at").alias("first_extracted_at"))
+    return agg.select("rx_number", "claim_day", "cur.feed_file", "cur.feed_row", "cur.extracted_at",
+                      "first_extracted_at", "versions", "cur.paid", "cur.wac_price", "cur.rep", "cur.drug", "cur.npi",
+                      "cur.rx_priority")
 
 
 def extract_delivery_audit(raw: DataFrame, late_days: int = 7) -> DataFrame:
@@ -233,3 +231,52 @@ def strict_claim_lines(raw: DataFrame) -> DataFrame:
         .withColumn("month", month_of("claim_date")))
 
 
+
+
+CURRENT_COLUMNS = ["rx_number", "claim_day", "feed_file", "feed_row", "extracted_at", "first_extracted_at",
+                   "versions", "paid", "wac_price", "rep", "drug", "npi", "rx_priority"]
+
+
+def claim_versions(prepared: DataFrame) -> DataFrame:
+    """Per claim: the latest version, and the set of (file, line) keys seen for it.
+
+    The key set is what makes re-applying an extract a no-op; its size is
+    the number of extract lines of one claim (its re-sends), not of a
+    prescriber or a patient.
+    """
+    claims = prepared.filter(F.col("rx_number").isNotNull()).withColumn("claim_day", F.to_date("claim_date"))
+    order = F.struct("extracted_at", "feed_file", "feed_row")
+    payload = F.struct("feed_file", "feed_row", "extracted_at", "paid", "wac_price", "rep", "drug", "npi",
+                       "rx_priority")
+    return claims.groupBy("rx_number", "claim_day").agg(
+        F.max_by(payload, order).alias("cur"), F.min("extracted_at").alias("first_extracted_at"),
+        F.array_distinct(F.collect_list(F.struct("feed_file", "feed_row"))).alias("seen"))
+
+
+def merge_current_state(current: DataFrame | None, prepared: DataFrame) -> DataFrame:
+    """Upsert newly prepared lines into a current-claims table (with its ``seen`` keys).
+
+    A claim's row is replaced only by a later version; the seen keys are a
+    set union, so applying the same extract twice changes nothing. Only the
+    claims present in the new lines are recomputed: the rest of the table is
+    passed through by an anti-join.
+    """
+    fresh = claim_versions(prepared)
+    if current is None:
+        return fresh
+    key = ["rx_number", "claim_day"]
+    touched = current.join(fresh.select(*key), key, "left_semi")
+    untouched = current.join(fresh.select(*key), key, "left_anti")
+    both = touched.unionByName(fresh)
+    order = F.struct("cur.extracted_at", "cur.feed_file", "cur.feed_row")
+    merged = both.groupBy(*key).agg(
+        F.max_by("cur", order).alias("cur"), F.min("first_extracted_at").alias("first_extracted_at"),
+        F.array_distinct(F.flatten(F.collect_list("seen"))).alias("seen"))
+    return untouched.unionByName(merged)
+
+
+def current_state_rows(versions: DataFrame) -> DataFrame:
+    """The public columns of a current-claims table."""
+    return versions.select("rx_number", "claim_day", "cur.feed_file", "cur.feed_row", "cur.extracted_at",
+                           "first_extracted_at", F.size("seen").cast("bigint").alias("versions"), "cur.paid",
+                           "cur.wac_price", "cur.rep", "cur.drug", "cur.npi", "cur.rx_priority")

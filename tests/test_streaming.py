@@ -100,3 +100,18 @@ def test_ledger_stream_with_late_rows_matches_batch(spark, scratch_dir, data_roo
     want = I.running_totals(I.daily_infusions(I.prepare_infusions(read_table(spark, base, "infusion_ledger"))))
     ok, why = rows_equal(got, want.collect())
     assert ok, why
+
+
+def test_current_state_upserts_are_idempotent(spark, data_root, scratch_dir):
+    from rxledger.plans import current_state as CS
+
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "rx_claims")
+    first = raw.filter(F.col("feed_file") < "rx_extract_s001")
+    rest = raw.filter(F.col("feed_file") >= "rx_extract_s001")
+    root = os.path.join(scratch_dir, "current")
+    for part in (rest, first, rest, first):
+        CS.apply_extract(spark, root, part)
+    got = CS.current_claims(spark, root).collect()
+    want = C.claims_current_state(C.prepare_claims(raw)).collect()
+    ok, why = rows_equal(got, want)
+    assert ok, why
