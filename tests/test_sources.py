@@ -113,3 +113,25 @@ def test_format_report(spark):
     df = spark.createDataFrame([(1234.5, 12.5)], "m double, p double")
     r = sinks.format_report(df, money=("m",), percent=("p",)).first()
     assert (r.m, r.p) == ("$1,234", "12%")
+
+
+def test_prepared_tables_are_written_with_quarantines(spark, data_root, scratch_dir):
+    from rxledger.plans import maintenance
+    from rxledger.plans.claims import claims_prepare, claims_quarantine
+
+    base = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch_dir, "prepared")
+    counts = {r.report: r.rows for r in maintenance.write_prepared_tables(spark, base, out).collect()}
+    assert counts["claims"] == claims_prepare(spark, base).count()
+    assert counts["claims_quarantine"] == claims_quarantine(spark, base).count()
+    assert os.path.isdir(os.path.join(out, "claims", "month=2025-06"))
+    assert counts["tracker_masked_csv"] > 0 and counts["ledger"] > 0
+
+
+def test_console_report_is_fixed_width(spark, data_root, scratch_dir):
+    from rxledger.plans import maintenance
+
+    path = os.path.join(scratch_dir, "console")
+    n = maintenance.write_console_report(spark, os.path.join(data_root, "sf0.001"), path)
+    lines = [r.value for r in spark.read.text(os.path.join(path, "summary")).collect()]
+    assert n == len(lines) and len({len(x) for x in lines}) == 1 and "TOTAL" in lines[-1]
