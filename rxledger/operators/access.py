@@ -160,7 +160,7 @@ def match_prescribers(users: DataFrame, remits: DataFrame, threshold: int = 2) -
     pairs = name_pairs(listed.select("listed").distinct(), doctors, strict_name_words, threshold)
     user_doctor = listed.join(pairs, "listed").select("email", F.col("name").alias("doctor")).distinct()
     return (remits.select("source_workbook", "sheet_row", "doctor")
-            .join(small_side(user_doctor), "doctor")
+            .join(user_doctor, "doctor")
             .select("email", "source_workbook", "sheet_row", "doctor"))
 
 
@@ -177,7 +177,7 @@ def match_providers(users: DataFrame, tracker: DataFrame, threshold: int = 1) ->
     pairs = name_pairs(listed.select("listed").distinct(), providers, loose_name_words, threshold)
     user_provider = listed.join(pairs, "listed").select("email", F.col("name").alias("provider")).distinct()
     return (tracker.select("source_workbook", "sheet_row", "provider")
-            .join(small_side(user_provider), "provider")
+            .join(user_provider, "provider")
             .select("email", "source_workbook", "sheet_row", "provider"))
 
 

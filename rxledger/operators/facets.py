@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import small_side
 
 
 def facet_values(columns: dict[str, tuple[DataFrame, str]], omit_empty: tuple[str, ...] = ()) -> DataFrame:
@@ -14,7 +13,8 @@ def facet_values(columns: dict[str, tuple[DataFrame, str]], omit_empty: tuple[st
     ``columns`` maps a facet name to (table, column). Values compare exactly;
     facets in ``omit_empty`` also drop the empty string. Each facet is
     deduplicated in its own aggregate; counts come from a per-facet aggregate
-    over those distinct values, joined back (a handful of rows).
+    over those distinct values, joined back (a handful of rows, which
+    adaptive execution broadcasts once their size is measured).
     """
     parts = []
     for facet, (df, col) in columns.items():
@@ -27,4 +27,4 @@ def facet_values(columns: dict[str, tuple[DataFrame, str]], omit_empty: tuple[st
     for p in parts[1:]:
         values = values.unionByName(p)
     counts = values.groupBy("facet").agg(F.count(F.lit(1)).alias("n_values"))
-    return values.join(small_side(counts), "facet").orderBy("facet", "value")
+    return values.join(counts, "facet").orderBy("facet", "value")

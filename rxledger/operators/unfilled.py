@@ -60,7 +60,8 @@ def action_queue(triaged: DataFrame) -> DataFrame:
 
     Group figures come from a small per-priority aggregate joined back, not a
     window over all rows, so a priority holding most scripts is not sorted in
-    one task.
+    one task. The aggregate is derived, so no size check runs ahead of the
+    job: adaptive execution broadcasts it once its real size is measured.
     """
     actionable = triaged.filter(F.col("bucket") == "actionable")
     groups = actionable.groupBy("priority").agg(
@@ -68,7 +69,7 @@ def action_queue(triaged: DataFrame) -> DataFrame:
         F.max("days_open").alias("_oldest"))
     ranked = groups.withColumn("group_rank", F.row_number().over(
         Window.orderBy(F.col("_oldest").desc(), F.col("priority").asc())).cast("int"))
-    out = actionable.join(small_side(ranked), "priority").withColumn(
+    out = actionable.join(ranked, "priority").withColumn(
         "guidance", F.coalesce(F.col("guidance"), F.lit(DEFAULT_GUIDANCE)))
     return (out.select("group_rank", "priority", "guidance", "group_scripts", "group_wac", "feed_file", "feed_row",
                        "days_open", "drug", "prescriber_full_name", "rep", "wac_price")
@@ -166,7 +167,10 @@ def unfilled_by_reason(kept: DataFrame) -> DataFrame:
     tiny aggregates (priorities x months), joined on a constant key.
     """
     cells = kept.groupBy("priority", "month").agg(F.count(F.lit(1)).alias("scripts"), dsum("wac_value").alias("wac"))
-    return zero_fill_grid(cells, "priority", kept.select(F.sort_array(F.collect_set("month"))).scalar(),
+    # The month list comes from the cells themselves (priorities x months rows),
+    # so the deduplication upstream runs once.
+    cells = cells.withColumn("_months", F.sort_array(F.collect_set("month").over(Window.partitionBy())))
+    return zero_fill_grid(cells, "priority", F.col("_months"),
                           {"scripts": "bigint", "wac": TOTAL}, {"total_scripts": "scripts", "total_wac": "wac"}
                           ).orderBy(F.col("total_wac").desc(), "priority", "month")
 
@@ -175,13 +179,15 @@ def zero_fill_grid(cells: DataFrame, key: str, months: Column, measures: dict[st
                    totals: dict[str, str]) -> DataFrame:
     """Expand ``(key, month)`` cells to every month in ``months``, zero-filled, with per-key totals.
 
-    ``months`` is a scalar subquery (one small array); each key's cells are
-    gathered into a map in one aggregate, so no join and no cross product of
-    large inputs is planned.
+    ``months`` is one small array: a scalar subquery, or a ``_months`` column
+    of the cells. Each key's cells (one per month, so a bounded list) are
+    gathered into a map in one aggregate, so no join and no cross product
+    of large inputs is planned.
     """
     per_key = cells.groupBy(key).agg(
         F.map_from_entries(F.collect_list(F.struct("month", F.struct(*measures)))).alias("_cells"),
-        *[F.sum(src).cast(measures[src]).alias(name) for name, src in totals.items()])
+        *[F.sum(src).cast(measures[src]).alias(name) for name, src in totals.items()],
+        *([F.first("_months").alias("_months")] if "_months" in cells.columns else []))
     grid = per_key.select(key, F.explode(months).alias("month"), "_cells", *totals)
     return grid.select(key, "month", *[F.coalesce(F.col("_cells")[F.col("month")][m], F.lit(0)).cast(t).alias(m)
                                        for m, t in measures.items()], *totals)
