@@ -506,6 +506,130 @@ SELECT pcc, COUNT(DISTINCT doctor_name) AS doctors FROM prescriber_roster WHERE
 GROUP BY pcc ORDER BY doctors DESC, pcc"""
 
 
+# Masked onboarding tracker: initials, flattened notes, nameless rows dropped.
+TRACKER_CTE = f"""
+masked AS (
+  SELECT source_workbook, sheet_row, entry_date,
+    array_to_string(list_transform(list_filter(regexp_split_to_array({_strip('patient_name')}, '\\s+'),
+      lambda w: w <> ''), lambda w: upper(w[1]) || '.'), '') AS initials,
+    {_strip("regexp_replace(medication, '\\r?\\n', ' | ', 'g')")} AS medication, telehealth_date,
+    {_strip("regexp_replace(insurance_type, '\\r?\\n', ' | ', 'g')")} AS insurance_type, provider, pharmacy,
+    {_strip("regexp_replace(status, '\\r?\\n', ' | ', 'g')")} AS status, tracking_number, pa_key, pa_dates,
+    {_strip("regexp_replace(team_notes, '\\r?\\n', ' | ', 'g')")} AS team_notes, copay_card
+  FROM onboarding_tracker WHERE regexp_matches(patient_name, '\\S')
+),
+tracker AS (
+  SELECT source_workbook, sheet_row, entry_date, COALESCE({_strip('initials')}, '') AS initials,
+    COALESCE({_strip('medication')}, '') AS medication, COALESCE({_strip('telehealth_date')}, '') AS telehealth_date,
+    COALESCE({_strip('insurance_type')}, '') AS insurance_type, COALESCE({_strip('provider')}, '') AS provider,
+    COALESCE({_strip('pharmacy')}, '') AS pharmacy, COALESCE({_strip('status')}, '') AS status,
+    COALESCE({_strip('team_notes')}, '') AS team_notes, tracking_number
+  FROM masked WHERE COALESCE({_strip('initials')}, '') <> ''
+)"""
+
+TRACKER_DEIDENTIFY = f"WITH {TRACKER_CTE} SELECT * FROM masked"
+
+TRACKER_PREPARE = f"WITH {TRACKER_CTE} SELECT * EXCLUDE (tracking_number) FROM tracker"
+
+TRACKER_SEARCH = f"""WITH {TRACKER_CTE}
+SELECT entry_date, initials, medication, status, provider, insurance_type, tracking_number, team_notes,
+  source_workbook, sheet_row
+FROM tracker
+WHERE regexp_matches(initials, '(?i)pa') OR regexp_matches(medication, '(?i)pa') OR regexp_matches(team_notes, '(?i)pa')
+ORDER BY entry_date DESC NULLS LAST, source_workbook, sheet_row"""
+
+REMITTANCE_KPIS = f"""WITH {REMITTANCES_CTE}
+SELECT COUNT(DISTINCT doctor) AS doctors, CAST(COALESCE(SUM(scripts), 0) AS BIGINT) AS scripts,
+  CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(38,4)) AS revenue, CAST(COALESCE(SUM(cost), 0) AS DECIMAL(38,4)) AS cost,
+  CAST(COALESCE(SUM(revenue - cost), 0) AS DECIMAL(38,4)) AS profit
+FROM summary"""
+
+REMITTANCE_DETAIL = f"""WITH {REMITTANCES_CTE}
+SELECT date_filled, doctor, drug, inventory, qty, CAST("primary" + secondary + patient_paid AS DECIMAL(18,4)) AS revenue,
+  drug_cost, net_profit, "primary", secondary, patient_paid, source_workbook, sheet_row
+FROM remits ORDER BY date_filled DESC NULLS LAST, source_workbook, sheet_row"""
+
+CLAIM_DATE_BOUNDS = f"""WITH {PREPARED_CLAIMS_CTE}
+SELECT MIN(claim_date) AS min_date, MAX(claim_date) AS max_date, MAX(claim_date) - INTERVAL 360 DAY AS default_start,
+  COUNT(*) AS rows
+FROM prepared"""
+
+DEDUPLICATED_CLAIMS = f"""WITH {DEDUP_CTE}
+SELECT feed_file, feed_row, claim_date, month, patient_full_name, drug, paid, wac_value, program_cost
+FROM prepared WHERE paid > 0
+UNION ALL
+SELECT feed_file, feed_row, claim_date, month, patient_full_name, drug, paid, wac_value, program_cost FROM dedup"""
+
+UNFILLED_DETAIL = f"""WITH {OPEN_CTE}
+SELECT days_open, claim_date, bucket, rx_number, drug, prescriber_full_name, npi, rep, priority,
+  primary_claim_message, wac_price, feed_file, feed_row
+FROM triaged ORDER BY days_open DESC, feed_file, feed_row"""
+
+INFUSION_UNDATED_ROWS = f"""WITH {LEDGER_CTE}
+SELECT g.source_workbook, g.sheet_row, g.patient, i.service_date, i.paid_date, g.paid, g.infusions
+FROM ledger g JOIN infusion_ledger i USING (source_workbook, sheet_row)
+WHERE g.service_day IS NULL ORDER BY g.source_workbook, g.sheet_row"""
+
+ONBOARDING_KPIS = f"""WITH {WINDOWED_CTE}, s AS (
+  SELECT npi, COUNT(rx_number) AS scripts FROM windowed WHERE npi IS NOT NULL GROUP BY npi),
+r AS ({ROSTER_PREPARE}), a AS (SELECT r.doctor_name, COALESCE(s.scripts, 0) AS scripts FROM r LEFT JOIN s USING (npi))
+SELECT COUNT(DISTINCT doctor_name) AS doctors, COUNT(*) FILTER (WHERE scripts > 0) AS active,
+  COUNT(*) FILTER (WHERE scripts = 0) AS inactive
+FROM a"""
+
+# Located roster providers and their window scripts.
+LOCATED_CTE = WINDOWED_CTE + f""",
+roster AS ({ROSTER_PREPARE}),
+by_npi AS (
+  SELECT npi, COUNT(rx_number) AS scripts, SUM(paid) AS revenue FROM windowed WHERE npi IS NOT NULL GROUP BY npi),
+located AS (
+  SELECT g.npi, g.name, g.address, g.city, g.state, g.zip, z.latitude, z.longitude
+  FROM provider_registry g JOIN zip_centroids z ON substr(g.zip, 1, 5) = z.postal_code
+  WHERE g.npi IN (SELECT npi FROM roster WHERE npi IS NOT NULL)
+)"""
+
+ROSTER_DETAIL = f"""WITH {LOCATED_CTE}
+SELECT r.doctor_name, r.npi,
+  CASE WHEN l.npi IS NULL THEN '' ELSE trim(COALESCE(l.city, '') || ', ' || COALESCE(l.state, ''), ', ') END
+    AS npi_location, r.specialty, r.pcc,
+  COALESCE(b.scripts, 0) AS scripts, CAST(COALESCE(b.revenue, 0) AS DECIMAL(38,4)) AS revenue,
+  CASE WHEN COALESCE(b.scripts, 0) > 0 THEN 'Active' ELSE 'No Scripts' END AS status
+FROM roster r LEFT JOIN by_npi b ON r.npi = b.npi LEFT JOIN located l ON r.npi = l.npi
+WHERE r.doctor_name IS NOT NULL ORDER BY scripts DESC, r.doctor_name, r.npi"""
+
+PROVIDERS_BY_ZIP = f"""WITH {LOCATED_CTE}, p AS (
+  SELECT l.*, COALESCE(b.scripts, 0) AS scripts, COALESCE(b.revenue, 0) AS revenue
+  FROM located l LEFT JOIN by_npi b ON l.npi = b.npi)
+SELECT zip, COUNT(*) AS providers, CAST(SUM(scripts) AS BIGINT) AS scripts, CAST(SUM(revenue) AS DECIMAL(38,4)) AS revenue,
+  arg_min(city, npi) AS city, arg_min(state, npi) AS state, arg_min(latitude, npi) AS latitude,
+  arg_min(longitude, npi) AS longitude, list_slice(list(name ORDER BY npi), 1, 5) AS names, COUNT(*) > 5 AS more,
+  SUM(scripts) > 0 AS active, CAST(COUNT(*) + SUM(scripts) AS BIGINT) AS weight
+FROM p GROUP BY zip ORDER BY zip"""
+
+REGISTRY_FLATTEN = f"""WITH r AS (
+  SELECT CAST(TRY_CAST(NULLIF(regexp_extract({_strip('npi')}, '^([0-9]+)(\\.0*)?$', 1), '') AS BIGINT) AS VARCHAR) AS npi,
+    fetched_at, body, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j
+  FROM registry_responses
+), c AS (
+  SELECT npi, fetched_at, body, json_extract(j, '$.results[0].basic') AS basic,
+    json_extract(j, '$.results[0].addresses[0]') AS addr
+  FROM r
+  WHERE TRY_CAST(json_extract_string(j, '$.result_count') AS BIGINT) > 0 AND npi IS NOT NULL
+), f AS (
+  SELECT npi, fetched_at,
+    trim(CASE WHEN COALESCE(json_extract_string(basic, '$.name'), '') <> '' THEN json_extract_string(basic, '$.name')
+              ELSE COALESCE(json_extract_string(basic, '$.last_name'), '') || ', '
+                   || COALESCE(json_extract_string(basic, '$.first_name'), '') END, ', ') AS name,
+    COALESCE(json_extract_string(addr, '$.address_1'), '') AS address,
+    COALESCE(json_extract_string(addr, '$.city'), '') AS city,
+    COALESCE(json_extract_string(addr, '$.state'), '') AS state,
+    COALESCE(substr(json_extract_string(addr, '$.postal_code'), 1, 5), '') AS zip,
+    row_number() OVER (PARTITION BY npi ORDER BY fetched_at DESC, body) AS rn
+  FROM c WHERE addr IS NOT NULL AND json_type(addr) = 'OBJECT'
+)
+SELECT npi, name, address, city, state, zip, fetched_at FROM f WHERE rn = 1"""
+
+
 STATEMENTS = {
     "claims_prepare": CLAIMS_PREPARE,
     "claims_in_window": CLAIMS_IN_WINDOW,
@@ -556,4 +680,17 @@ STATEMENTS = {
     "patients_by_zip": PATIENTS_BY_ZIP,
     "geocode_claims": GEOCODE_CLAIMS,
     "prescribers_per_rep": PRESCRIBERS_PER_REP,
+    "tracker_deidentify": TRACKER_DEIDENTIFY,
+    "tracker_prepare": TRACKER_PREPARE,
+    "tracker_search": TRACKER_SEARCH,
+    "remittance_kpis": REMITTANCE_KPIS,
+    "remittance_detail": REMITTANCE_DETAIL,
+    "claim_date_bounds": CLAIM_DATE_BOUNDS,
+    "deduplicated_claims": DEDUPLICATED_CLAIMS,
+    "unfilled_detail": UNFILLED_DETAIL,
+    "infusion_undated_rows": INFUSION_UNDATED_ROWS,
+    "onboarding_kpis": ONBOARDING_KPIS,
+    "roster_detail": ROSTER_DETAIL,
+    "providers_by_zip": PROVIDERS_BY_ZIP,
+    "registry_flatten": REGISTRY_FLATTEN,
 }
