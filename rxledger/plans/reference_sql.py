@@ -630,6 +630,96 @@ REGISTRY_FLATTEN = f"""WITH r AS (
 SELECT npi, name, address, city, state, zip, fetched_at FROM f WHERE rn = 1"""
 
 
+CLAIMS_CURRENT_STATE = f"""WITH {PREPARED_CLAIMS_CTE}, c AS (
+  SELECT *, CAST(claim_date AS DATE) AS claim_day,
+    row_number() OVER (PARTITION BY rx_number, CAST(claim_date AS DATE)
+                       ORDER BY extracted_at DESC, feed_file DESC, feed_row DESC) AS rn,
+    COUNT(*) OVER (PARTITION BY rx_number, CAST(claim_date AS DATE)) AS versions,
+    MIN(extracted_at) OVER (PARTITION BY rx_number, CAST(claim_date AS DATE)) AS first_extracted_at
+  FROM prepared WHERE rx_number IS NOT NULL)
+SELECT rx_number, claim_day, feed_file, feed_row, extracted_at, first_extracted_at, versions, paid, wac_price, rep,
+  drug, npi, rx_priority
+FROM c WHERE rn = 1"""
+
+REGISTRY_REFRESH = REGISTRY_FLATTEN.replace("SELECT npi, name, address, city, state, zip, fetched_at FROM f WHERE rn = 1",
+  f"""SELECT npi, name, address, city, state, zip FROM provider_registry
+UNION ALL
+SELECT npi, name, address, city, state, zip FROM f
+WHERE rn = 1 AND npi IN (SELECT npi FROM ({ROSTER_PREPARE}) WHERE npi IS NOT NULL)
+  AND npi NOT IN (SELECT npi FROM provider_registry)""")
+
+COVERAGE_TOTALS = f"""WITH {LOCATED_CTE}, p AS (
+  SELECT l.zip, COALESCE(b.scripts, 0) AS scripts, COALESCE(b.revenue, 0) AS revenue
+  FROM located l LEFT JOIN by_npi b ON l.npi = b.npi), z AS (
+  SELECT w.zip, COUNT(DISTINCT patient_full_name) AS patients,
+    arg_min(prescriber_state, (feed_file, feed_row)) FILTER (WHERE prescriber_state IS NOT NULL) AS state
+  FROM windowed w JOIN zip_centroids c ON w.zip = c.postal_code GROUP BY w.zip)
+SELECT (SELECT COUNT(*) FROM p) AS providers, (SELECT CAST(COALESCE(SUM(scripts), 0) AS BIGINT) FROM p) AS scripts,
+  (SELECT CAST(COALESCE(SUM(revenue), 0) AS DECIMAL(38,4)) FROM p) AS revenue,
+  (SELECT CAST(COALESCE(SUM(patients), 0) AS BIGINT) FROM z) AS patients, (SELECT COUNT(*) FROM z) AS zips,
+  (SELECT COUNT(DISTINCT state) FROM z) AS states"""
+
+FACET_VALUES = f"""WITH {WINDOWED_CTE}, {REMITTANCES_CTE.strip()}, {TRACKER_CTE.strip()}, v AS (
+  SELECT DISTINCT 'rep' AS facet, rep AS value FROM windowed WHERE rep IS NOT NULL
+  UNION SELECT DISTINCT 'doctor', doctor FROM remits WHERE doctor IS NOT NULL
+  UNION SELECT DISTINCT 'month', month FROM remits WHERE month IS NOT NULL
+  UNION SELECT DISTINCT 'drug', drug FROM remits WHERE drug IS NOT NULL
+  UNION SELECT DISTINCT 'status', status FROM tracker WHERE status IS NOT NULL AND status <> '')
+SELECT facet, value, COUNT(*) OVER (PARTITION BY facet) AS n_values FROM v ORDER BY facet, value"""
+
+PREPARE_DROP_COUNTS = f"""WITH lines AS (
+  SELECT DISTINCT ON (feed_file, feed_row) feed_file, feed_row, created_on FROM rx_claims ORDER BY feed_file, feed_row
+), d AS (SELECT {_claim_date('created_on')} AS d FROM lines)
+SELECT COUNT(*) AS lines, COUNT(*) FILTER (WHERE d >= TIMESTAMP '2025-01-01') AS kept,
+  COUNT(*) FILTER (WHERE d IS NULL) AS bad_date, COUNT(*) FILTER (WHERE d < TIMESTAMP '2025-01-01') AS before_floor
+FROM d"""
+
+CONSOLE_QUARANTINE = f"""WITH {_STRICT_LINES}
+SELECT feed_file, feed_row, created_on FROM strict WHERE claim_date IS NULL"""
+
+
+def _words(x: str) -> str:
+    t = f"lower({_strip(x)})"
+    swapped = (f"CASE WHEN strpos({t}, ',') > 0 THEN {_strip(f'substr({t}, strpos({t}, chr(44)) + 1)')} || ' ' || "
+               f"{_strip(f'split_part({t}, chr(44), 1)')} ELSE {t} END")
+    return (f"list_distinct(list_filter(list_transform(regexp_split_to_array({_strip(swapped)}, '\\s+'), "
+            "lambda w: regexp_replace(w, '^[.,]+|[.,]+$', '', 'g')), "
+            "lambda w: NOT list_contains(['md', 'dpm', 'pa', 'np', 'do', 'phd', 'rn', 'dds', 'dmd'], w)))")
+
+
+# Users with their role and lists, then remittance rows matched to their lists.
+ENTITLEMENTS_CTE = f"""
+keyed AS (
+  SELECT lower({_strip('email')}) AS email,
+    CASE role WHEN 'admin' THEN 1 WHEN 'rep' THEN 2 WHEN 'viewer' THEN 3 ELSE 99 END AS rank, name, bizdev_name,
+    COALESCE(doctors, []) AS doctors, COALESCE(remittance_doctors, []) AS rd,
+    COALESCE(remittance_admin, false) AS ra
+  FROM principals
+),
+users AS (
+  SELECT email, CASE rank WHEN 1 THEN 'admin' WHEN 2 THEN 'rep' WHEN 3 THEN 'viewer' END AS role, name, bizdev_name,
+    doctors, CASE rank WHEN 2 THEN rd WHEN 3 THEN doctors ELSE [] END AS remit_list, ra
+  FROM (SELECT *, row_number() OVER (PARTITION BY email ORDER BY rank, name NULLS FIRST) AS rn FROM keyed) WHERE rn = 1
+),
+listed AS (SELECT DISTINCT email, unnest(remit_list) AS listed FROM users),
+names AS (SELECT DISTINCT doctor FROM remits WHERE doctor IS NOT NULL),
+pairs AS (
+  SELECT DISTINCT l.email, n.doctor FROM listed l, names n
+  WHERE l.listed IS NOT NULL AND len(list_intersect({_words('l.listed')}, {_words('n.doctor')})) >= 2
+),
+matches AS (SELECT p.email, r.source_workbook, r.sheet_row, r.doctor FROM remits r JOIN pairs p USING (doctor))"""
+
+MATCH_PRESCRIBERS = f"""WITH {REMITTANCES_CTE.strip()}, {ENTITLEMENTS_CTE.strip()}
+SELECT email, source_workbook, sheet_row, doctor FROM matches"""
+
+RESOLVE_ENTITLEMENTS = f"""WITH {REMITTANCES_CTE.strip()}, {ENTITLEMENTS_CTE.strip()}
+SELECT email, role, name, bizdev_name, doctors, remit_list,
+  CASE WHEN role = 'admin' THEN ra
+       WHEN role IN ('rep', 'viewer') THEN len(remit_list) > 0 AND email IN (SELECT email FROM matches)
+       ELSE false END AS remit_access
+FROM users"""
+
+
 STATEMENTS = {
     "claims_prepare": CLAIMS_PREPARE,
     "claims_in_window": CLAIMS_IN_WINDOW,
@@ -693,4 +783,12 @@ STATEMENTS = {
     "roster_detail": ROSTER_DETAIL,
     "providers_by_zip": PROVIDERS_BY_ZIP,
     "registry_flatten": REGISTRY_FLATTEN,
+    "claims_current_state": CLAIMS_CURRENT_STATE,
+    "registry_refresh": REGISTRY_REFRESH,
+    "coverage_totals": COVERAGE_TOTALS,
+    "facet_values": FACET_VALUES,
+    "prepare_drop_counts": PREPARE_DROP_COUNTS,
+    "console_quarantine": CONSOLE_QUARANTINE,
+    "match_prescribers": MATCH_PRESCRIBERS,
+    "resolve_entitlements": RESOLVE_ENTITLEMENTS,
 }
