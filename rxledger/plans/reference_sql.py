@@ -720,6 +720,64 @@ SELECT email, role, name, bizdev_name, doctors, remit_list,
 FROM users"""
 
 
+# Roles only (no remittance test): who sees which claim, by rep name or listed prescriber.
+ROLES_CTE = f"""
+keyed AS (
+  SELECT lower({_strip('email')}) AS email,
+    CASE role WHEN 'admin' THEN 1 WHEN 'rep' THEN 2 WHEN 'viewer' THEN 3 ELSE 99 END AS rank, name, bizdev_name,
+    COALESCE(doctors, []) AS doctors
+  FROM principals
+),
+users AS (
+  SELECT email, CASE rank WHEN 1 THEN 'admin' WHEN 2 THEN 'rep' WHEN 3 THEN 'viewer' END AS role, bizdev_name, doctors
+  FROM (SELECT *, row_number() OVER (PARTITION BY email ORDER BY rank, name NULLS FIRST) AS rn FROM keyed) WHERE rn = 1
+)"""
+
+
+def _visible(claims: str) -> str:
+    return f"""SELECT u.email, c.* FROM users u JOIN {claims} c ON
+  u.role = 'admin'
+  OR (u.role = 'rep' AND lower(c.rep) = lower(u.bizdev_name))
+  OR (u.role IN ('rep', 'viewer') AND list_contains(list_transform(u.doctors, lambda d: lower(d)),
+                                                    lower(c.prescriber_full_name)))"""
+
+
+SCOPE_CLAIMS = f"""WITH {PREPARED_CLAIMS_CTE}, {ROLES_CTE.strip()}, v AS ({_visible('prepared')})
+SELECT email, feed_file, feed_row FROM v"""
+
+PRINCIPAL_SCORECARDS = f"""WITH {WINDOWED_CTE}, {ROLES_CTE.strip()}, v AS ({_visible('windowed')})
+SELECT email, rep, COUNT(rx_number) AS scripts, COUNT(*) FILTER (WHERE paid > 0) AS filled,
+  COUNT(rx_number) - COUNT(*) FILTER (WHERE paid > 0) AS unfilled,
+  100.0 * (COUNT(*) FILTER (WHERE paid > 0)) / GREATEST(COUNT(rx_number), 1) AS fill_rate,
+  CAST(SUM(paid) AS DECIMAL(38,4)) AS revenue, CAST(SUM(recoverable) AS DECIMAL(38,4)) AS recoverable
+FROM v GROUP BY email, rep"""
+
+PRINCIPAL_REVENUE_KPIS = f"""WITH {WINDOWED_CTE}, {ROLES_CTE.strip()}, v AS ({_visible('windowed')}), k AS (
+  SELECT u.email,
+    COALESCE(SUM(v.paid) FILTER (WHERE v.inventory_type = '340B'), 0) AS actual_program,
+    COALESCE(SUM(v.recoverable) FILTER (WHERE v.inventory_type = '340B'), 0) AS rec_program,
+    COALESCE(SUM(v.lost), 0) AS lost_value, CAST(trunc(COALESCE(SUM(v.infusions), 0)) AS BIGINT) AS scripts,
+    COUNT(v.feed_file) AS rows, COUNT(v.feed_file) FILTER (WHERE v.paid > 0) AS filled,
+    COUNT(v.feed_file) FILTER (WHERE v.paid = 0 AND v.claim_date < TIMESTAMP '2026-05-31') AS lost_count
+  FROM users u LEFT JOIN v ON u.email = v.email WHERE u.role IS NOT NULL GROUP BY u.email)
+SELECT email, CAST(actual_program AS DECIMAL(38,4)) AS actual_program,
+  CAST(actual_program + rec_program AS DECIMAL(38,4)) AS potential_program,
+  CAST(lost_value AS DECIMAL(38,4)) AS lost_value, scripts, rows, filled,
+  100.0 * filled / GREATEST(rows, 1) AS fill_rate, rows - filled AS unfilled, lost_count,
+  CAST(actual_program AS DOUBLE) / GREATEST(scripts, 1) AS per_script
+FROM k"""
+
+SCOPE_ROSTER = f"""WITH r AS ({ROSTER_PREPARE}), p AS (
+  SELECT lower({_strip('email')}) AS email, role, bizdev_name, COALESCE(doctors, []) AS doctors FROM principals)
+SELECT p.email, r.doctor_name, r.npi, r.bizdev, CAST(NULL AS BIGINT) AS doctors FROM p JOIN r ON
+  p.role = 'admin' OR (p.role = 'rep' AND lower(r.bizdev) = lower(p.bizdev_name))
+  OR (p.role = 'viewer' AND list_contains(list_transform(list_distinct(p.doctors), lambda d: lower(d)), lower(r.doctor_name)))
+UNION ALL
+SELECT p.email, NULL, NULL, c.bizdev, c.doctors FROM p JOIN (
+  SELECT bizdev, COUNT(DISTINCT doctor_name) AS doctors FROM r WHERE bizdev IS NOT NULL GROUP BY bizdev) c
+  ON p.role = 'investor'"""
+
+
 STATEMENTS = {
     "claims_prepare": CLAIMS_PREPARE,
     "claims_in_window": CLAIMS_IN_WINDOW,
@@ -791,4 +849,8 @@ STATEMENTS = {
     "console_quarantine": CONSOLE_QUARANTINE,
     "match_prescribers": MATCH_PRESCRIBERS,
     "resolve_entitlements": RESOLVE_ENTITLEMENTS,
+    "scope_claims": SCOPE_CLAIMS,
+    "principal_scorecards": PRINCIPAL_SCORECARDS,
+    "principal_revenue_kpis": PRINCIPAL_REVENUE_KPIS,
+    "scope_roster": SCOPE_ROSTER,
 }
