@@ -778,6 +778,36 @@ SELECT p.email, NULL, NULL, c.bizdev, c.doctors FROM p JOIN (
   ON p.role = 'investor'"""
 
 
+def _loose_words(x: str) -> str:
+    return (f"list_distinct(list_transform(list_filter(regexp_split_to_array({_strip(x)}, '\\s+'), "
+            "lambda w: length(w) > 2), lambda w: regexp_replace(lower(w), '^[.,]+|[.,]+$', '', 'g')))")
+
+
+MATCH_PROVIDERS = f"""WITH {REMITTANCES_CTE.strip()}, {ENTITLEMENTS_CTE.strip()}, {TRACKER_CTE.strip()},
+provs AS (SELECT DISTINCT provider FROM tracker WHERE provider <> ''),
+lp AS (
+  SELECT DISTINCT l.email, p.provider FROM listed l JOIN users u USING (email), provs p
+  WHERE u.role IN ('rep', 'viewer') AND l.listed IS NOT NULL
+    AND len(list_intersect({_loose_words('l.listed')}, {_loose_words('p.provider')})) >= 1)
+SELECT lp.email, t.source_workbook, t.sheet_row, t.provider FROM tracker t JOIN lp USING (provider)"""
+
+PRINCIPAL_REMITTANCE_REPORT = f"""WITH {REMITTANCES_CTE.strip()}, {ENTITLEMENTS_CTE.strip()},
+access AS (
+  SELECT email, role FROM users
+  WHERE CASE WHEN role = 'admin' THEN ra
+             WHEN role IN ('rep', 'viewer') THEN len(remit_list) > 0 AND email IN (SELECT email FROM matches)
+             ELSE false END),
+seen AS (
+  SELECT a.email, r.* FROM access a JOIN remits r ON a.role = 'admin'
+  UNION ALL
+  SELECT a.email, r.* FROM access a JOIN matches m ON a.email = m.email AND a.role <> 'admin'
+    JOIN remits r ON r.source_workbook = m.source_workbook AND r.sheet_row = m.sheet_row)
+SELECT email, doctor, COUNT(*) AS scripts, CAST(SUM("primary" + secondary + patient_paid) AS DECIMAL(38,4)) AS revenue,
+  CAST(SUM(drug_cost) AS DECIMAL(38,4)) AS cost,
+  CAST(SUM("primary" + secondary + patient_paid) - SUM(drug_cost) AS DECIMAL(38,4)) AS profit
+FROM seen GROUP BY email, doctor"""
+
+
 STATEMENTS = {
     "claims_prepare": CLAIMS_PREPARE,
     "claims_in_window": CLAIMS_IN_WINDOW,
@@ -853,4 +883,6 @@ STATEMENTS = {
     "principal_scorecards": PRINCIPAL_SCORECARDS,
     "principal_revenue_kpis": PRINCIPAL_REVENUE_KPIS,
     "scope_roster": SCOPE_ROSTER,
+    "match_providers": MATCH_PROVIDERS,
+    "principal_remittance_report": PRINCIPAL_REMITTANCE_REPORT,
 }
