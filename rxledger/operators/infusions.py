@@ -14,8 +14,8 @@ from ..functions.text import MONEY, money, month_of, strip_ws
 from ..params import ReportParams
 from .common import TOTAL, dsum, guarded_ratio
 
-# Whole-text service date forms: M/d/yyyy, or ISO with an optional time.
-LEDGER_DATE_FORMATS = ("M/d/yyyy", "yyyy-M-d", "yyyy-M-d H:mm", "yyyy-M-d H:mm:ss", "yyyy-M-d'T'H:mm:ss")
+# Whole-text service date forms: M/d/yyyy, or ISO yyyy-MM-dd with an optional HH:mm:ss.
+LEDGER_DATE_FORMATS = ("M/d/yyyy", "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss")
 
 
 def ledger_day(text: Column) -> Column:

@@ -225,7 +225,7 @@ l AS (
 d AS (
   SELECT *,
     CASE WHEN regexp_matches(t, '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$') THEN CAST(try_strptime(t, '%m/%d/%Y') AS DATE)
-         WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?)?$')
+         WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$')
            THEN CAST(TRY_CAST(t AS TIMESTAMP) AS DATE) END AS whole,
     CASE WHEN t LIKE '%/%' AND t LIKE '%-%' THEN
       CASE WHEN regexp_matches(split_part(t, '-', -1), '^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$')
