@@ -148,20 +148,28 @@ def write_prepared_claims(prepared: DataFrame, path: str, mode: str = "overwrite
     prepared.write.mode(mode).partitionBy("month").parquet(path)
 
 
-def claims_in_window(prepared: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+def claims_in_window(prepared: DataFrame, params: ReportParams = ReportParams(), chart_revenue: bool = False,
+                     rep: str | None = None) -> DataFrame:
     """Prepared claims inside the reporting window, with unfilled value aged.
 
     ``recoverable`` holds the WAC price of unpaid scripts still inside the
-    recovery horizon; ``lost`` that of older ones.
+    recovery horizon; ``lost`` that of older ones. With ``chart_revenue``,
+    a ``chart_revenue`` column adds actual and recoverable revenue. ``rep``
+    narrows the window to one rep (``All`` or None keeps every rep).
     """
     w = params.window
     in_window = prepared.filter(F.col("claim_date").between(ts_lit(w.start), ts_lit(w.end)))
     unpaid = (F.col("paid") == 0) & (F.col("wac_price") > 0)
     recent = F.col("claim_date") >= ts_lit(params.recovery_cutoff)
     zero = F.lit(0).cast(MONEY)
-    return (in_window
-            .withColumn("recoverable", F.when(unpaid & recent, F.col("wac_price")).otherwise(zero))
-            .withColumn("lost", F.when(unpaid & ~recent, F.col("wac_price")).otherwise(zero)))
+    if rep is not None and rep != "All":
+        in_window = in_window.filter(F.col("rep") == F.lit(rep))
+    out = (in_window
+           .withColumn("recoverable", F.when(unpaid & recent, F.col("wac_price")).otherwise(zero))
+           .withColumn("lost", F.when(unpaid & ~recent, F.col("wac_price")).otherwise(zero)))
+    if chart_revenue:
+        out = out.withColumn("chart_revenue", (F.col("paid") + F.col("recoverable")).cast(MONEY))
+    return out
 
 
 def claim_date_bounds(prepared: DataFrame, custom_days: int = 360) -> DataFrame:

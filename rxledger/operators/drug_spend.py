@@ -33,3 +33,16 @@ def write_drug_spend(raw: DataFrame, path: str) -> int:
     """
     convert_drug_spend(raw).write.mode("errorifexists").parquet(path)
     return raw.sparkSession.read.parquet(path).count()
+
+
+def drug_spend_csv_to_parquet(spark, src: str, dst: str) -> int:
+    """Landed drug-spend CSV to Parquet with unit costs; returns rows counted from the Parquet.
+
+    Rows the CSV parser cannot read are skipped. Every column is written, so
+    malformed rows are detected in full, and the count comes from the files.
+    """
+    raw = (spark.read.option("header", True).option("mode", "DROPMALFORMED").option("inferSchema", False).csv(src))
+    raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
+    if "spend_row_id" in raw.columns:
+        raw = raw.withColumn("spend_row_id", F.col("spend_row_id").try_cast("bigint"))
+    return write_drug_spend(raw, dst)

@@ -28,3 +28,12 @@ def facet_values(columns: dict[str, tuple[DataFrame, str]], omit_empty: tuple[st
         values = values.unionByName(p)
     counts = values.groupBy("facet").agg(F.count(F.lit(1)).alias("n_values"))
     return values.join(counts, "facet").orderBy("facet", "value")
+
+
+def filter_facets(df: DataFrame, **equals: str | None) -> DataFrame:
+    """ANDed equality filters on named columns; ``All`` (or None) means no filter on that column."""
+    out = df
+    for col, value in equals.items():
+        if value is not None and value != "All":
+            out = out.filter(F.col(col) == F.lit(value))
+    return out

@@ -15,9 +15,23 @@ from ..functions.text import integer_text, zip5
 from .common import TOTAL, dsum, small_side
 
 
+def roster_npi_column(columns: list[str]) -> str | None:
+    """The roster's NPI column: the first whose name contains ``npi`` (any case)."""
+    return next((c for c in columns if "npi" in c.lower()), None)
+
+
 def prepare_roster(raw: DataFrame) -> DataFrame:
-    """Roster rows (repeats kept) with the NPI as integer text."""
-    return raw.select("doctor_name", integer_text("npi").alias("npi"), "bizdev", "pcc", "specialty")
+    """Roster rows (repeats kept) with the NPI as integer text.
+
+    The NPI column is found by name; a roster without one gets a null NPI,
+    so every prescriber shows as having no scripts.
+    """
+    npi_col = roster_npi_column(raw.columns)
+    npi = integer_text(npi_col) if npi_col else F.lit(None).cast("string")
+    cols = {c: (F.col(c) if c in raw.columns else F.lit(None).cast("string"))
+            for c in ("doctor_name", "bizdev", "pcc", "specialty")}
+    return raw.select(cols["doctor_name"].alias("doctor_name"), npi.alias("npi"), cols["bizdev"].alias("bizdev"),
+                      cols["pcc"].alias("pcc"), cols["specialty"].alias("specialty"))
 
 
 def scripts_by_npi(windowed: DataFrame) -> DataFrame:

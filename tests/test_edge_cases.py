@@ -233,3 +233,27 @@ def test_roster_npi(spark):
 def test_money_in_columns_is_decimal(spark):
     assert dict(one_col(spark, ["1"]).select(money("v").alias("m")).dtypes)["m"] == "decimal(18,4)"
     assert one_col(spark, ["1.23456"]).select(F.lit(1)).count() == 1
+
+
+def test_filter_facets_all_means_no_filter(spark):
+    from rxledger.operators.facets import filter_facets
+    df = spark.createDataFrame([("a", "2025-01"), ("b", "2025-01"), ("a", "2025-02")], "doctor string, month string")
+    assert filter_facets(df, doctor="a", month="All").count() == 2
+    assert filter_facets(df, doctor="a", month="2025-02").count() == 1
+
+
+def test_roster_npi_column_found_by_name(spark):
+    raw = spark.createDataFrame([("A", "1000000001.0")], "doctor_name string, `Doctor NPI` string")
+    assert P.prepare_roster(raw).first().npi == "1000000001"
+    assert P.prepare_roster(spark.createDataFrame([("A",)], "doctor_name string")).first().npi is None
+
+
+def test_drug_spend_csv_to_parquet(spark, scratch_dir):
+    import os
+    src = os.path.join(scratch_dir, "spend.csv")
+    with open(src, "w") as f:
+        f.write("Spend_Row_Id,Tot_Clms,Tot_Benes,Tot_Drug_Cst\n1,4,2,100\n2,0,n/a,50\n")
+    dst = os.path.join(scratch_dir, "spend.parquet")
+    assert D.drug_spend_csv_to_parquet(spark, src, dst) == 2
+    got = {r.spend_row_id: (r.cost_per_claim, r.cost_per_bene) for r in spark.read.parquet(dst).collect()}
+    assert got == {1: (25.0, 50.0), 2: (None, None)}
