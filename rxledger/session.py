@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,14 +37,19 @@ def build_session(master: str | None = None, app: str = "rxledger", shuffle_part
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    The setting is required: state and lineage cuts must survive the loss of
-    an executor, so they never go to a machine-local folder.
+    On a cluster the setting is required: state and lineage cuts must
+    survive the loss of an executor, so they never go to a machine-local
+    folder. Only a local-mode session (one machine, as in tests) without the
+    setting gets a new temporary folder, recorded in the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="rxledger-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
