@@ -210,3 +210,10 @@ def test_ledger_window_figures(ledger):
 
 def test_subtotal_rows_are_dropped(ledger):
     assert ledger.filter(F.col("patient").isNull()).count() == 0 and ledger.count() == 4
+
+
+def test_window_chart_revenue_and_rep_filter(prepared):
+    rows = {r.feed_row: r for r in C.claims_in_window(prepared, P, chart_revenue=True, rep="Rep A").collect()}
+    assert sorted(rows) == [1, 3, 4]
+    assert rows[3].chart_revenue == Decimal("500") and rows[1].chart_revenue == Decimal("1000")
+    assert C.claims_in_window(prepared, P, rep="All").count() == 7
