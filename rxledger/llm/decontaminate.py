@@ -46,7 +46,6 @@ class ItemIndex:
         weight /= np.bincount(item, weight, n)[item]
         self.block_tops = np.zeros((len(self.terms), -(-n // BLOCK_ITEMS)), np.float32)
         np.maximum.at(self.block_tops, (term, item // BLOCK_ITEMS), weight)
-        self.tops = self.block_tops.max(axis=1)
         self.postings: dict[tuple[int, int], list[tuple[int, float]]] = {}
         for t, i, w in zip(term.tolist(), item.tolist(), weight.tolist()):
             self.postings.setdefault((t, i // BLOCK_ITEMS), []).append((i, w))
@@ -97,8 +96,8 @@ def _passages(column: pa.Array, index: ItemIndex, threshold: float) -> Iterator[
     """Passages that might hold an item: row, word hashes and distinct index terms.
 
     Passages are twice as long as the longest item and start every such length,
-    so an item lies whole in one of them. Those whose terms can't add up to the
-    threshold are left out; that bound counts a term once in each half.
+    so an item lies whole in one of them. Those without a live block are left out;
+    the bound used here counts a term once in each half.
     """
     words, offsets, _, _ = T.spans(column, T.IS_MARK)
     maybe = np.zeros(1 << 18, bool)
@@ -107,25 +106,28 @@ def _passages(column: pa.Array, index: ItemIndex, threshold: float) -> Iterator[
     term = np.minimum(np.searchsorted(index.terms, words[at]), len(index.terms) - 1)
     known = index.terms[term] == words[at]
     at, term = at[known], term[known]
+    if not len(at):
+        return
     row = np.searchsorted(offsets, at, side="right") - 1
     halves = np.append(0, np.cumsum(np.diff(offsets) // index.longest + 1))
     half = halves[row] + (at - offsets[row]) // index.longest
-    once = np.unique(half * len(index.terms) + term)
-    bound = np.bincount(once // len(index.terms), index.tops[once % len(index.terms)], halves[-1] + 1)
-    for k in np.flatnonzero(bound[:-1] + bound[1:] >= threshold):
+    half_of, term_of = np.divmod(np.unique(half * len(index.terms) + term), len(index.terms))
+    bounds = np.zeros((halves[-1] + 1, index.block_tops.shape[1]), np.float32)
+    heads = np.flatnonzero(np.diff(half_of, prepend=-1))
+    bounds[half_of[heads]] = np.add.reduceat(index.block_tops[term_of], heads, axis=0)
+    for k in np.flatnonzero((bounds[:-1] + bounds[1:]).max(axis=1) >= threshold - 1e-4):
         i = int(np.searchsorted(halves, k, side="right")) - 1
         begin = offsets[i] + (k - halves[i]) * index.longest
         end = min(begin + 2 * index.longest, offsets[i + 1])
         here = term[np.searchsorted(at, begin) : np.searchsorted(at, end)]
-        yield i, words[begin:end], np.unique(here)
+        if len(here):
+            yield i, words[begin:end], np.unique(here)
 
 
 def _leaks(column: pa.Array, index: ItemIndex, threshold: float, overlap: float) -> dict[tuple[int, int], tuple[float, float, float]]:
     """Verified items of each text: (row, item) to score, question overlap and answer overlap."""
     found: dict[tuple[int, int], tuple[float, float, float]] = {}
     for row, words, terms in _passages(column, index, threshold):
-        if index.tops[terms].sum() < threshold:
-            continue
         for item, score in index.above(terms, threshold):
             parts = index.parts[item]
             there = np.concatenate([_runs(words, n) for n in (1, 2, 3)])  # parts of one or two words are one run
@@ -162,7 +164,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, ov
 
     def search(index: ItemIndex):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (p for b in batches for p in T.pieces(b)):
+            for part in (p for b in batches for p in T.pieces(b, limit=1 << 20)):
                 leaks = _leaks(part.column("text"), index, threshold, overlap)
                 ids = part.column("doc_id").to_pylist()
                 out = [(ids[row], index.ids[item], *values) for (row, item), values in leaks.items()]
@@ -182,7 +184,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, ov
 
     def clean(index: ItemIndex):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in (p for b in batches for p in T.pieces(b)):
+            for part in (p for b in batches for p in T.pieces(b, limit=1 << 20)):
                 keep = np.ones(part.num_rows, bool)
                 keep[[row for row, _ in _leaks(part.column("text"), index, threshold, overlap)]] = False
                 yield part.filter(pa.array(keep))

@@ -30,7 +30,8 @@ PRINT_BITS = 40
 RARE_CLASS = 5
 
 BLOCK = "block long, ids array<long>, sizes array<long>, keys array<binary>, prefixes array<binary>"
-SETS = "doc_id long, size long, key binary, entries array<long>"
+SETS = "doc_id long, size long, key binary, own long, entries array<long>"
+COMPARED = "a long, b long, linked boolean, size int, long int, short int, differing array<long>"
 
 
 class Bounds:
@@ -55,6 +56,20 @@ class Bounds:
     def similar(self, common: int, a: int, b: int) -> bool:
         return common * self.whole >= self.part * (a + b - common)
 
+    def reach(self, differing: int, size: int, leader: int) -> tuple[int, int]:
+        """How far to look into a document's differences from its leader for one shared with a partner.
+
+        Sets a and b are similar if they differ in at most k * (a + b) shingles. Two
+        sets differ by their differences from the leader, less twice what those share.
+        So a partner shares more than half of them, corrected for the sizes, if the
+        partner isn't similar to the leader (second figure); at least one in any case
+        in which this document isn't (first figure).
+        """
+        k = (self.whole - self.part) / (self.whole + self.part)
+        least = max(1, int(np.ceil((differing - k * (size + leader)) / 2 - 1e-9)))
+        most = max(1, int(np.floor((differing - k * (size - leader)) / 2 + 1e-9)))
+        return differing - least + 1, differing - most + 1
+
 
 def _set_key(runs: np.ndarray) -> bytes:
     """A 128-bit fingerprint of a set."""
@@ -157,14 +172,16 @@ def _index(bounds: Bounds):
                 prints = np.unique(np.concatenate(list(own.values())))
                 answers = sorted(row["answers"] or [], key=lambda a: a["owner"])
                 classes = np.frombuffer(b"".join(zlib.decompress(a["classes"]) for a in answers), np.uint8)
-                entries, first = [], set()
+                entries, own_counts, first = [], [], set()
                 for key, size in zip(row["keys"], row["sizes"]):
                     new = key not in first and size > 0
                     first.add(key)
-                    entries.append(index_entries(own[key], classes[np.searchsorted(prints, own[key])], size, bounds) if new else [])
+                    known = classes[np.searchsorted(prints, own[key])]
+                    entries.append(index_entries(own[key], known, size, bounds) if new else [])
+                    own_counts.append(int((known == 0).sum()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["ids"], pa.int64()), pa.array(row["sizes"], pa.int64()), pa.array(row["keys"], pa.binary()), pa.array(entries, pa.list_(pa.int64()))],
-                    ["doc_id", "size", "key", "entries"])
+                    [pa.array(row["ids"], pa.int64()), pa.array(row["sizes"], pa.int64()), pa.array(row["keys"], pa.binary()), pa.array(own_counts, pa.int64()),
+                     pa.array(entries, pa.list_(pa.int64()))], ["doc_id", "size", "key", "own", "entries"])
 
     return run
 
@@ -199,51 +216,61 @@ def _whole_sets(words: int):
 def _compare(bounds: Bounds):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
+            linked, sizes, reaches, differing = [], [], [], []
             for a, b in zip(batch.column("a_runs"), batch.column("b_runs")):
                 x, y = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-                linked.append(bounds.similar(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_())], ["a", "b", "linked"])
+                other = np.setxor1d(x, y, assume_unique=True)
+                linked.append(bounds.similar((len(x) + len(y) - len(other)) // 2, len(x), len(y)))
+                sizes.append(len(y))
+                reaches.append(bounds.reach(len(other), len(y), len(x)))
+                differing.append(other.view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(sizes, pa.int32()),
+                 pa.array([r[0] for r in reaches], pa.int32()), pa.array([r[1] for r in reaches], pa.int32()), pa.array(differing, pa.list_(pa.int64()))],
+                ["a", "b", "linked", "size", "long", "short", "differing"])
 
     return run
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, bounds: Bounds) -> DataFrame:
-    """The given pairs of rows, each with whether their whole sets are similar."""
+    """The given pairs of rows with whether their whole sets are similar, and where they differ."""
     for end in ("a", "b"):
         pairs = pairs.join(sets.select(F.col("row").alias(end), F.col("runs").alias(f"{end}_runs")), end)
-    return written(pairs.mapInArrow(_compare(bounds), "a long, b long, linked boolean"), "compared")
+    return written(pairs.mapInArrow(_compare(bounds), COMPARED), "compared")
 
 
 def _links(entries: DataFrame, sets: DataFrame, bounds: Bounds) -> DataFrame:
-    """Similar pairs that connect all similar documents.
-
-    Each index entry's documents are compared with a few of them, its leaders;
-    then the leaders are done with and leave. Documents already connected need no
-    comparison. So a large group of copies costs a comparison or so each, not one
-    per pair. The number of leaders grows eightfold each round, until no entry is
-    left with documents that aren't connected or compared.
+    """Similar pairs (a, b) that connect all similar documents, without comparing all pairs of an entry.
+
+    Every document is compared with the leader of each of its entries, the one
+    with the fewest shingles of its own. Those similar to the leader are connected
+    through it. Any other pair must share some of what sets it apart from the
+    leader. These differences are few and mostly unique, so indexing them, rare
+    ones first, leaves next to nothing to compare. A shared one that comes late in
+    the order rules a pair out if too few can follow it.
     """
-    first = entries.groupBy("entry").agg(F.min("row").alias("a"))
-    pairs = entries.join(first, "entry").where("a < row").groupBy("row").agg(F.min("a").alias("a"))
-    compared = _compared(pairs.select("a", F.col("row").alias("b")), sets, bounds)
-    leaders = 8
-    while True:
-        groups = connected_components(compared.where("linked"))
-        live = entries.join(groups.withColumnRenamed("node", "row"), "row", "left").withColumn("group", F.coalesce("component", "row")).drop("component")
-        mixed = live.groupBy("entry").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("entry")
-        live = written(live.join(mixed, "entry", "left_semi"), "entries")
-        if live.isEmpty():
-            return compared.where("linked").select("a", "b")
-        place = F.row_number().over(Window.partitionBy("entry").orderBy("row"))
-        lead = live.withColumn("place", place).where(F.col("place") <= leaders)
-        lead = written(lead.select("entry", F.col("row").alias("a"), F.col("size").alias("a_size"), F.col("group").alias("a_group")), "leaders")
-        close = F.least("size", "a_size") * bounds.whole >= F.greatest("size", "a_size") * bounds.part
-        pairs = live.join(lead, "entry").where((F.col("row") > F.col("a")) & (F.col("group") != F.col("a_group")) & close)
-        pairs = pairs.select("a", F.col("row").alias("b")).distinct().join(compared, ["a", "b"], "left_anti")
-        compared = compared.unionByName(_compared(pairs, sets, bounds))
-        entries = live.join(lead.withColumnRenamed("a", "row"), ["entry", "row"], "left_anti").select("entry", "row", "size")
-        leaders *= 8
+    leaders = entries.groupBy("entry").agg(F.min(F.struct("own", "row"))["row"].alias("a"))
+    pairs = entries.join(leaders, "entry").where("a <> row").select("a", F.col("row").alias("b")).distinct()
+    compared = _compared(pairs, sets, bounds)
+
+    open_groups = compared.groupBy("a").agg(F.count("*").alias("n"), F.min("linked").alias("done")).where("n > 1 and not done").select("a")
+    k = (bounds.whole - bounds.part) / (bounds.whole + bounds.part)
+    member = F.struct("linked", "size", "short", F.size("differing").alias("apart"), F.col("b").alias("row"))
+    apart = compared.join(open_groups, "a", "left_semi").select("a", member.alias("m"), "long", F.explode("differing").alias("shingle"))
+    apart = written(apart, "differences")
+    counts = apart.groupBy("a", "shingle").count()
+    place = F.row_number().over(Window.partitionBy("a", "m.row").orderBy("count", "shingle"))
+    placed = apart.join(counts, ["a", "shingle"]).withColumn("place", place).where("count > 1 and place <= long")
+    placed = written(placed.select("a", "shingle", "m", "place"), "differences")
+    away = placed.where("not m.linked").select("a", "shingle", F.col("m").alias("x"), F.col("place").alias("x_place"))
+    others = placed.where("place <= m.short").select("a", "shingle", F.col("m").alias("y"), F.col("place").alias("y_place"))
+    once = F.expr("x.row <> y.row and (y.linked or (x_place <= x.short and x.row < y.row))")
+    least = (F.col("x.apart") + F.col("y.apart") - k * (F.col("x.size") + F.col("y.size"))) / 2
+    most = 1 + F.least(F.col("x.apart") - F.col("x_place"), F.col("y.apart") - F.col("y_place"))
+    pairs = away.join(others, ["a", "shingle"]).where(once & (most >= least - 1e-6))
+    pairs = pairs.select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).distinct()
+    more = _compared(pairs, sets, bounds)
+    return compared.where("linked").select("a", "b").union(more.where("linked").select("a", "b"))
 
 
 def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -262,13 +289,13 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     found = indexed_sets(docs, words, bounds)
     # Equal sets in other blocks have the same entries; the first row of each set stands for all.
     first = found.where("size > 0").groupBy("key", "size").agg(F.min("row").alias("row"))
-    entries = found.select("row", "size", "key", "doc_id", F.explode("entries").alias("entry")).join(first.select("row"), "row", "left_semi")
+    entries = found.select("row", "size", "key", "doc_id", "own", F.explode("entries").alias("entry")).join(first.select("row"), "row", "left_semi")
     shared = entries.groupBy("entry").count().where("count > 1").select("entry")
     entries = written(entries.join(shared, "entry", "left_semi"), "entries")
     wanted = entries.groupBy("row").agg(F.first("doc_id").alias("id"), F.first("key").alias("key"))
     texts = docs.join(wanted.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id"))).select("row", "key", "text")
     sets = written(texts.mapInArrow(_whole_sets(words), "row long, runs binary").dropDuplicates(["row"]), "shingles")
-    groups = connected_components(_links(entries.select("entry", "row", "size"), sets, bounds))
+    groups = connected_components(_links(entries, sets, bounds))
 
     classes = first.join(groups.withColumnRenamed("node", "row"), "row", "left").select("key", "size", F.coalesce("component", "row").alias("group"))
     members = found.select("doc_id", "size", "key").join(classes, ["key", "size"], "left")
