@@ -1,7 +1,7 @@
 """Connected components of a graph, in a number of rounds that grows with its logarithm.
 
 Each round every node joins the neighbour that a random order puts first, and
-the edges are redrawn between the nodes so joined. A constant share of the
+the one that this one joined; then the edges are redrawn between those. A constant share of the
 nodes disappears each round, whatever the length of the chains.
 """
 
@@ -30,6 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         own = F.struct(F.xxhash64(seed, "a").alias("rank"), F.col("a").alias("node"))
         joined = both.groupBy("a").agg(first.alias("near")).select(F.col("a").alias("node"), F.least("near", own)["node"].alias("to"))
         joined = written(joined, "joined")
+        further = joined.select(F.col("node").alias("to"), F.col("to").alias("next"))
+        joined = written(joined.join(further, "to").select("node", F.col("next").alias("to")), "joined")
         joins.append(joined)
         for end in ("a", "b"):
             left = left.join(joined.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("to", end)
