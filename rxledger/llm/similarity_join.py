@@ -35,9 +35,15 @@ COMPARED = "a long, b long, linked boolean, size int, long int, short int, diffe
 
 
 class Bounds:
-    """How much two similar sets must share; ``part`` / ``whole`` is the least similarity."""
+    """How much two similar sets must share; ``part`` / ``whole`` is the least similarity.
+
+    From 0.7 on, similar sets have at least two more shingles in common than they
+    differ in, which the index of neighbouring pairs relies on.
+    """
 
     def __init__(self, similarity: float) -> None:
+        if not 0.7 <= similarity <= 1:
+            raise ValueError("similarity must be from 0.7 to 1")
         self.part, self.whole = round(similarity * 10_000), 10_000
 
     def differing(self, size: int) -> int:
@@ -46,7 +52,7 @@ class Bounds:
 
     def shared(self, size: int) -> int:
         """At least so many of the first common shingles are in both prefixes."""
-        return size * (self.whole - self.part) // self.whole + 2
+        return min(-(-size * self.part // self.whole), size * (self.whole - self.part) // self.whole + 2)
 
     def prefix(self, size: int) -> int:
         """Length of the prefix that holds the first ``differing + 2`` common shingles."""
@@ -274,7 +280,7 @@ def _links(entries: DataFrame, sets: DataFrame, bounds: Bounds) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Groups of documents connected by a Jaccard similarity of ``similarity`` or more.
+    """Groups of documents connected by a Jaccard similarity of ``similarity`` (0.7 to 1) or more.
 
     A document's set holds its distinct runs of ``words`` words, A-Z in lower
     case; a shorter text is one run. Null texts and texts without words have an
