@@ -112,7 +112,7 @@ def strict_name_words(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     t = F.lower(strip_ws(c))
     comma = F.instr(t, ",")
-    swapped = F.when(comma > 0, F.concat(strip_ws(F.substring(t, comma + 1, 1 << 30)), F.lit(" "),
+    swapped = F.when(comma > 0, F.concat(strip_ws(F.substring(t, comma + 1, F.length(t))), F.lit(" "),
                                          strip_ws(F.substring_index(t, ",", 1)))).otherwise(t)
     words = F.transform(F.split(strip_ws(swapped), r"(?U)\s+"), lambda w: F.regexp_replace(w, r"^[.,]+|[.,]+$", ""))
     stop = F.array(*[F.lit(w) for w in NAME_STOP_WORDS])
@@ -225,7 +225,10 @@ def scope_roster(principals: DataFrame, roster: DataFrame) -> DataFrame:
     """Roster rows each principal may see; investors get prescriber counts per business developer.
 
     Roles are taken as given per principal row (email trimmed and lower-cased).
+    A login with several roles sees each roster row once; rows that the roster
+    itself repeats stay repeated.
     """
+    roster = roster.withColumn("_row", F.monotonically_increasing_id())
     p = principals.select(F.lower(strip_ws("email")).alias("email"), "role", "bizdev_name",
                           F.coalesce("doctors", F.array().cast("array<string>")).alias("doctors"))
     admins = p.filter(F.col("role") == "admin").select("email", F.lit("all").alias("kind"), F.lit("*").alias("value"))
@@ -240,9 +243,9 @@ def scope_roster(principals: DataFrame, roster: DataFrame) -> DataFrame:
         F.struct(F.lit("bizdev").alias("kind"), F.lower("bizdev").alias("value")),
         F.struct(F.lit("doctor").alias("kind"), F.lower("doctor_name").alias("value")),
     )
-    rows = (roster.select("doctor_name", "npi", "bizdev", F.explode(keys).alias("_k"))
-            .select("doctor_name", "npi", "bizdev", "_k.kind", "_k.value").filter(F.col("value").isNotNull()))
-    seen = rows.join(grants, ["kind", "value"]).select(
+    rows = (roster.select("_row", "doctor_name", "npi", "bizdev", F.explode(keys).alias("_k"))
+            .select("_row", "doctor_name", "npi", "bizdev", "_k.kind", "_k.value").filter(F.col("value").isNotNull()))
+    seen = rows.join(grants, ["kind", "value"]).dropDuplicates(["email", "_row"]).select(
         "email", "doctor_name", "npi", "bizdev", F.lit(None).cast("bigint").alias("doctors"))
     counts = (roster.filter(F.col("bizdev").isNotNull()).groupBy("bizdev")
               .agg(F.count_distinct("doctor_name").alias("doctors")))

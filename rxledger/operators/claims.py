@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import written
+from ..sources.storage import exists
 from ..functions.text import (MONEY, blank_to_null, integer_text, money, month_of, parse_claim_date,
                               parse_strict_mdy, title_case, zip5)
 from ..params import HISTORY_FLOOR, ReportParams, as_date
@@ -34,7 +36,7 @@ CLAIM_ALIASES = {
     "total_price_paid": ["total_price_paid", "Total Price Paid"],
     "wac_price": ["wac_price", "WAC Price"],
     "wac_value": ["wac_value", "WAC Value"],
-    "program_value": ["program_value", "340B Value"],
+    "program_value": ["program_value", "340B Value", "340b_value"],
     "infusions": ["infusions", "Infusions"],
     "inventory_group": ["inventory_group", "Inventory Group"],
 }
@@ -141,11 +143,16 @@ def prepare_counts(raw: DataFrame, floor: dt.date = HISTORY_FLOOR) -> DataFrame:
 def write_prepared_claims(prepared: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store prepared claims as Parquet partitioned by month.
 
-    Month partitions let every windowed report prune whole folders, and the
-    dynamic overwrite mode set by the session rewrites only the months
-    present in ``prepared``.
+    Month partitions let every windowed report prune whole folders. When the table
+    exists, only the months present in ``prepared`` are rewritten; they keep the lines
+    they had, and a line delivered again replaces its older copy.
     """
-    prepared.write.mode(mode).partitionBy("month").parquet(path)
+    spark = prepared.sparkSession
+    if mode == "overwrite" and exists(spark, path):
+        held = spark.read.schema(prepared.schema).parquet(path).join(prepared.select("month").distinct(), "month", "left_semi")
+        held = held.join(prepared.select(*LINE_KEY), LINE_KEY, "left_anti").select(*prepared.columns)
+        prepared = written(held.unionByName(prepared), "prepared_months")
+    prepared.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
 
 
 def claims_in_window(prepared: DataFrame, params: ReportParams = ReportParams(), chart_revenue: bool = False,

@@ -1,13 +1,13 @@
 """Cash forecasts for planning: a linear trend per monthly series.
 
 The history is first reduced to one row per series and month; the fit uses
-Spark's regression aggregates over the most recent months of each series, so
+Spark's regression aggregates over all months of each series, so
 no series is ever collected to the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,19 +20,17 @@ def index_month(idx: Column) -> Column:
     return F.date_format(F.make_date(F.floor(idx / 12).cast("int"), (idx % 12 + 1).cast("int"), F.lit(1)), "yyyy-MM")
 
 
-def trend_forecast(monthly: DataFrame, history: int = 12, horizon: int = 3) -> DataFrame:
-    """Forecast ``horizon`` months after each series' last month from its last ``history`` months.
+def trend_forecast(monthly: DataFrame, horizon: int = 3) -> DataFrame:
+    """Forecast ``horizon`` months after each series' last month.
 
     ``monthly`` has ``series``, ``month`` (``yyyy-MM``) and ``cash``. The
-    forecast is the least-squares line through those months; a series with
+    forecast is the least-squares line through all its months; a series with
     a single month repeats its mean. Months without rows count as absent,
     not as zero.
     """
-    recent = (monthly.withColumn("t", month_index(F.col("month")))
-              .withColumn("_rn", F.row_number().over(Window.partitionBy("series").orderBy(F.col("t").desc())))
-              .filter(F.col("_rn") <= history))
+    history = monthly.withColumn("t", month_index(F.col("month")))
     y = F.col("cash").cast("double")
-    fit = recent.groupBy("series").agg(
+    fit = history.groupBy("series").agg(
         F.regr_slope(y, F.col("t").cast("double")).alias("slope"),
         F.regr_intercept(y, F.col("t").cast("double")).alias("intercept"),
         F.avg(y).alias("mean"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("history_months"),

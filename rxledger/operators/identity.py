@@ -8,9 +8,7 @@ such word pair, so the connected components of the bipartite graph
 ``name - word pair`` are the identities, and the graph grows linearly with
 the names.
 
-Components are found by min-label propagation: every node repeatedly takes
-the smallest name label among its neighbours' labels. Each round is two
-aggregations; the lineage is cut with ``checkpoint()`` every few rounds.
+The smallest name of a component stands for the identity.
 """
 
 from __future__ import annotations
@@ -18,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
 from .access import strict_name_words
+from .components import connected_components
 
 
 def word_pair_edges(names: DataFrame) -> DataFrame:
@@ -27,42 +25,18 @@ def word_pair_edges(names: DataFrame) -> DataFrame:
     words = names.select("name", F.array_sort(strict_name_words(F.col("name"))).alias("w"))
     pairs = words.select("name", F.explode(F.transform(
         F.sequence(F.lit(0), F.greatest(F.size("w") - 1, F.lit(0))),
-        lambda i: F.transform(F.slice("w", i + 2, 1 << 20), lambda b: F.concat_ws("\u0001", F.get("w", i), b)),
+        lambda i: F.transform(F.slice("w", i + 2, F.size("w")), lambda b: F.concat_ws("\u0001", F.get("w", i), b)),
     )).alias("ps")).select("name", F.explode("ps").alias("pair"))
     return pairs.distinct()
 
 
-def connected_names(names: DataFrame, edges: DataFrame, max_rounds: int = 50, checkpoint_every: int = 4) -> DataFrame:
-    """``(name, cluster)`` with cluster the smallest name of its component.
-
-    Stops when a round changes no label. Names without edges are their own
-    cluster.
-    """
-    checkpoint_root(names.sparkSession)
-    labels = names.select("name", F.col("name").alias("label"))
-    held = None
-    for rnd in range(1, max_rounds + 1):
-        pair_label = edges.join(labels, "name").groupBy("pair").agg(F.min("label").alias("plabel"))
-        reached = edges.join(pair_label, "pair").groupBy("name").agg(F.min("plabel").alias("nlabel"))
-        new = (labels.join(reached, "name", "left")
-               .select("name", F.least("label", F.coalesce("nlabel", "label")).alias("label"), "label")
-               .toDF("name", "label", "old"))
-        new = new.checkpoint() if rnd % checkpoint_every == 0 else new.persist()
-        changed = new.filter(F.col("label") != F.col("old")).limit(1).count()
-        if held is not None:
-            held.unpersist()
-        held = new
-        labels = new.select("name", "label")
-        if changed == 0:
-            break
-    return labels
-
-
 def identity_clusters(names: DataFrame) -> DataFrame:
     """One row per distinct name with its cluster (smallest name) and cluster size."""
-    checkpoint_root(names.sparkSession)
-    distinct = names.select("name").filter(F.col("name").isNotNull()).distinct().checkpoint()
-    labels = connected_names(distinct, word_pair_edges(distinct).checkpoint())
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label")
-            .select("name", F.col("label").alias("cluster"), "cluster_size").orderBy("cluster", "name"))
+    distinct = names.select("name").filter(F.col("name").isNotNull()).distinct()
+    # The first letter keeps names and word pairs apart, and names first.
+    edges = word_pair_edges(distinct).select(F.concat(F.lit("n"), "name").alias("a"), F.concat(F.lit("p"), "pair").alias("b"))
+    found = connected_components(edges).withColumnRenamed("node", "_node")
+    labels = (distinct.join(found, F.concat(F.lit("n"), "name") == F.col("_node"), "left")
+              .select("name", F.coalesce(F.expr("substring(component, 2)"), "name").alias("cluster")))
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster").select("name", "cluster", "cluster_size").orderBy("cluster", "name")

@@ -35,7 +35,7 @@ def features(lines: DataFrame) -> DataFrame:
     return (lines.withColumn("priority", F.coalesce(F.col("rx_priority"), F.lit("Unknown")))
             .withColumn("message_key", message_key(F.col("primary_claim_message")))
             .withColumn("log_wac", F.log1p(F.greatest(F.col("wac_price").cast("double"), F.lit(0.0))))
-            .withColumn("age_days", F.least(age, F.lit(120.0))))
+            .withColumn("log_age", F.log1p(age)))
 
 
 def labelled_examples(prepared: DataFrame, horizon_days: int = 30) -> DataFrame:
@@ -61,7 +61,7 @@ def build_pipeline(reg: float = 0.01) -> Pipeline:
                          handleInvalid="keep")]
     enc = OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL], outputCols=[f"{c}_oh" for c in CATEGORICAL],
                         handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["log_wac", "age_days"],
+    vec = VectorAssembler(inputCols=[f"{c}_oh" for c in CATEGORICAL] + ["log_wac", "log_age"],
                           outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50)
     return Pipeline(stages=[*idx, enc, vec, lr])
@@ -76,7 +76,7 @@ def fit(examples: DataFrame, reg: float = 0.01) -> PipelineModel:
     re-reads the checkpoint instead of re-preparing the claims.
     """
     checkpoint_root(examples.sparkSession)
-    model_cols = [*CATEGORICAL, "log_wac", "age_days", "label"]
+    model_cols = [*CATEGORICAL, "log_wac", "log_age", "label"]
     return build_pipeline(reg).fit(examples.select(*model_cols).checkpoint())
 
 

@@ -7,32 +7,29 @@ snapshot intact; re-running the same application writes the same rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import claims as C
+from ..sources.storage import exists, subfolders
 
 
-def _snapshots(root: str) -> list[int]:
-    if not os.path.isdir(root):
-        return []
-    return sorted(int(d[2:]) for d in os.listdir(root)
-                  if d.startswith("v=") and os.path.exists(os.path.join(root, d, "_SUCCESS")))
+def _snapshots(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the complete snapshots, oldest first."""
+    return sorted(int(d[2:]) for d in subfolders(spark, root) if d.startswith("v=") and exists(spark, f"{root}/{d}/_SUCCESS"))
 
 
 def latest(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest complete snapshot of the current-claims table, or None."""
-    done = _snapshots(root)
-    return spark.read.parquet(os.path.join(root, f"v={done[-1]}")) if done else None
+    done = _snapshots(spark, root)
+    return spark.read.parquet(f"{root}/v={done[-1]}") if done else None
 
 
 def apply_extract(spark: SparkSession, root: str, raw_lines: DataFrame) -> int:
     """Upsert the prepared lines of ``raw_lines`` and write the next snapshot; returns its number."""
     current = latest(spark, root)
     merged = C.merge_current_state(current, C.prepare_claims(raw_lines))
-    version = (_snapshots(root)[-1] + 1) if _snapshots(root) else 1
-    merged.write.mode("overwrite").parquet(os.path.join(root, f"v={version}"))
+    version = max(_snapshots(spark, root), default=0) + 1
+    merged.write.mode("overwrite").parquet(f"{root}/v={version}")
     return version
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import revenue as R
+from ..operators.access import drop_identifiers
 from ..operators.facets import facet_values as facet_table
 from ..params import DEFAULTS
 from ..session import scratch_path
 from ..sources import sinks
+from ..sources.storage import remove_folder
 from .claims import windowed_claims
 from .remittances import prepared_remittances, prepared_tracker
 
@@ -28,13 +28,12 @@ def facet_values(spark: SparkSession, base: str) -> DataFrame:
 def write_bundle(spark: SparkSession, base: str, folder: str) -> dict[str, str]:
     """Write the revenue report bundle of the default window into ``folder``.
 
-    The windowed claims are written once as a lineage cut and all four
-    reports are computed from that copy, so the claim preparation runs once
-    and a lost executor recomputes from the written copy, not from the raw
-    extracts.
+    The windowed claims are written once, without patient columns and outside
+    the bundle, and all four reports are computed from that copy. It is deleted
+    when the reports are written.
     """
-    shared = os.path.join(folder, "_window_input")
-    windowed_claims(spark, base).write.mode("errorifexists").parquet(shared)
+    shared = scratch_path(spark, "window_input")
+    drop_identifiers(windowed_claims(spark, base)).write.parquet(shared)
     window = spark.read.parquet(shared)
     reports = {
         "revenue_by_rep": R.revenue_by_rep(window, None),
@@ -42,7 +41,14 @@ def write_bundle(spark: SparkSession, base: str, folder: str) -> dict[str, str]:
         "revenue_by_prescriber": R.revenue_by_prescriber(window, None),
         "claims_export_deidentified": R.claims_export(window, DEFAULTS),
     }
-    return sinks.write_report_bundle(reports, folder, DEFAULTS.window.label)
+    paths = sinks.write_report_bundle(reports, folder, DEFAULTS.window.label)
+    remove_folder(spark, shared)
+    return paths
+
+
+def write_claims_export(spark: SparkSession, base: str, folder: str) -> None:
+    """Write the claims of the default window, without patient columns, as a headered CSV folder."""
+    sinks.write_report_csv(R.claims_export(windowed_claims(spark, base), DEFAULTS), folder, claim_level=True)
 
 
 def report_bundle_export(spark: SparkSession, base: str) -> DataFrame:

@@ -24,10 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Sheet names of the landed workbooks, matched exactly (one ends in a space).
+# Sheet name of the landed ledger workbooks, matched exactly.
 LEDGER_SHEET = "340 B"
-REMITTANCE_SHEET = "CCRX Providers Break Down "
-TRACKER_SHEET = "IM2"
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
@@ -88,9 +86,12 @@ def _decode(sheet: str):
                 rows = sheet_rows(bytes(content), sheet)
                 if not rows:
                     continue
-                header = [str(h) if h is not None else "" for h in rows[0][1]]
+                places: dict[str, int] = {}
+                for i, caption in enumerate(rows[0][1]):
+                    if caption and snake(caption):
+                        places.setdefault(snake(caption), i)
                 for num, cells in rows[1:]:
-                    recs.append((os.path.basename(path), num, header, cells + [None] * (len(header) - len(cells))))
+                    recs.append((os.path.basename(path), num, list(places), [cells[i] if i < len(cells) else None for i in places.values()]))
             yield pd.DataFrame(recs, columns=["source_workbook", "sheet_row", "header", "cells"])
     return run
 
@@ -103,14 +104,13 @@ def ingest_workbooks(spark: SparkSession, folder: str, sheet: str, columns: list
                      glob: str = "*.xlsx") -> DataFrame:
     """Rows of ``sheet`` from every workbook under ``folder``, with file name and row number.
 
-    Row 1 is the header. ``columns`` names the wanted columns in snake case
+    Row 1 is the header; blank captions are skipped, and of repeated ones the
+    first counts. ``columns`` names the wanted columns in snake case
     (``Number of Infusions`` is ``number_of_infusions``); a column a workbook
     lacks is null in its rows. Workbooks without the sheet contribute no rows.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     rows = files.select("path", "content").mapInPandas(_decode(sheet), ROW_SCHEMA)
     keyed = rows.select("source_workbook", "sheet_row",
-                        F.map_from_arrays(F.transform("header", lambda h: F.regexp_replace(
-                            F.regexp_replace(F.lower(F.trim(h)), r"[^0-9a-z]+", "_"), r"^_+|_+$", "")),
-                            "cells").alias("_m"))
+                        F.map_from_arrays("header", "cells").alias("_m"))
     return keyed.select("source_workbook", "sheet_row", *[F.col("_m")[c].alias(c) for c in columns])

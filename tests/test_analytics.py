@@ -2,51 +2,33 @@
 
 from __future__ import annotations
 
-import itertools
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from rxledger.operators import propensity as PR
 from rxledger.operators.forecast import trend_forecast
 from rxledger.operators.identity import identity_clusters
-from rxledger.params import NAME_STOP_WORDS
-from rxledger.plans import planning, providers
+from rxledger.plans import planning
 from rxledger.plans.claims import prepared_claims
 
 
-def py_words(name: str) -> set[str]:
-    name = name.strip().lower()
-    if "," in name:
-        last, first = name.split(",", 1)
-        name = first.strip() + " " + last.strip()
-    return {w.strip(".,") for w in name.split()} - set(NAME_STOP_WORDS)
-
-
-def brute_force_clusters(names: list[str]) -> dict[str, tuple[str, int]]:
-    parent = {n: n for n in names}
-
-    def find(x):
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
-
-    words = {n: py_words(n) for n in names}
-    for a, b in itertools.combinations(names, 2):
-        if len(words[a] & words[b]) >= 2:
-            ra, rb = find(a), find(b)
-            parent[max(ra, rb)] = min(ra, rb)
-    groups: dict[str, list[str]] = {}
-    for n in names:
-        groups.setdefault(find(n), []).append(n)
-    return {n: (min(g), len(g)) for g in groups.values() for n in g}
+def test_identity_clusters_of_hand_written_names(spark):
+    # Invented names; the groups are worked out by hand.
+    groups = [["Dana Moss", "MOSS, DANA", "Moss, Dana, NP"], ["Lee Ann Park", "Park, Lee", "ann park"], ["Park, Kim"], ["Moss, Dan"]]
+    names = spark.createDataFrame([(n,) for g in groups for n in g], "name string")
+    got = {r.name: (r.cluster, r.cluster_size) for r in identity_clusters(names).collect()}
+    assert got == {n: (min(g), len(g)) for g in groups for n in g}
 
 
-def test_identity_clusters_match_all_pairs_union_find(spark, sf001):
-    got = {r.name: (r.cluster, r.cluster_size) for r in providers.prescriber_identity_clusters(spark, sf001).collect()}
-    assert brute_force_clusters(sorted(got)) == got
+@pytest.mark.parametrize("length", [60, 500])
+def test_identity_clusters_follow_chains_of_any_length(spark, length):
+    # Invented words: each name shares two words with the next and none further on.
+    names = spark.createDataFrame([(f"w{i:04d} w{i + 1:04d} w{i + 2:04d}",) for i in range(length)], "name string")
+    got = identity_clusters(names).collect()
+    assert {(r.cluster, r.cluster_size) for r in got} == {("w0000 w0001 w0002", length)}
 
 
 def test_identity_clusters_chain_transitively(spark):
@@ -62,9 +44,9 @@ def test_identity_clusters_chain_transitively(spark):
 def test_forecast_equals_least_squares(spark, sf001):
     history = planning.monthly_cash_history(spark, sf001).collect()
     got = {(r.series, r.month): r.forecast for r in
-           trend_forecast(spark.createDataFrame(history), history=12, horizon=3).collect()}
+           trend_forecast(spark.createDataFrame(history), horizon=3).collect()}
     for series in {r.series for r in history}:
-        rows = sorted((r.month, float(r.cash)) for r in history if r.series == series)[-12:]
+        rows = sorted((r.month, float(r.cash)) for r in history if r.series == series)
         t = np.array([int(m[:4]) * 12 + int(m[5:]) - 1 for m, _ in rows], dtype=float)
         slope, intercept = np.polyfit(t, np.array([c for _, c in rows]), 1)
         for k in range(1, 4):
@@ -73,6 +55,16 @@ def test_forecast_equals_least_squares(spark, sf001):
             assert abs(got[(series, month)] - (intercept + slope * idx)) <= 1e-6 * max(1.0, abs(intercept))
 
 
+def test_forecast_beats_repeating_the_last_month(spark):
+    # Invented series with a trend and some noise; the last three months are held out.
+    cash = [1000.0 + 90 * i + 10 * ((i * 7) % 5 - 2) for i in range(21)]
+    months = [f"{2024 + i // 12}-{i % 12 + 1:02d}" for i in range(21)]
+    seen = spark.createDataFrame([("s", m, c) for m, c in zip(months[:18], cash[:18])], "series string, month string, cash double")
+    got = {r.month: r.forecast for r in trend_forecast(seen, horizon=3).collect()}
+    error = sum(abs(got[m] - c) for m, c in zip(months[18:], cash[18:]))
+    assert error < sum(abs(cash[17] - c) for c in cash[18:]) / 2
+
+
 def test_propensity_is_calibrated_on_held_out_claims(spark, data_root):
     """Held-out fold: mean score near the observed rate, Brier score no worse than the base rate."""
     prepared = prepared_claims(spark, os.path.join(data_root, "sf0.1"))

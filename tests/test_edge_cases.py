@@ -257,3 +257,15 @@ def test_drug_spend_csv_to_parquet(spark, scratch_dir):
     assert D.drug_spend_csv_to_parquet(spark, src, dst) == 2
     got = {r.spend_row_id: (r.cost_per_claim, r.cost_per_bene) for r in spark.read.parquet(dst).collect()}
     assert got == {1: (25.0, 50.0), 2: (None, None)}
+
+
+def test_login_with_two_roles_sees_each_roster_row_once(spark):
+    # Invented logins and roster; the roster repeats one row itself.
+    from rxledger.operators.access import scope_roster
+
+    who = spark.createDataFrame(
+        [("a@x.test", "admin", None, None), ("A@x.test ", "viewer", None, ["Moss, Dana"])],
+        "email string, role string, bizdev_name string, doctors array<string>")
+    roster = spark.createDataFrame([("Moss, Dana", "1", "Rep A"), ("Moss, Dana", "1", "Rep A"), ("Park, Lee", "2", "Rep B")],
+                                   "doctor_name string, npi string, bizdev string")
+    assert sorted(r.doctor_name for r in scope_roster(who, roster).collect()) == ["Moss, Dana", "Moss, Dana", "Park, Lee"]

@@ -100,7 +100,11 @@ def test_claims_export_has_no_identifier_columns(spark, data_root):
 
 def test_report_bundle_counts_match_reports(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "sf0.001")
-    paths = exports.write_bundle(spark, base, os.path.join(scratch_dir, "bundle"))
+    bundle = os.path.join(scratch_dir, "bundle")
+    paths = exports.write_bundle(spark, base, bundle)
+    assert set(os.listdir(bundle)) == set(paths)
+    for path in paths.values():
+        assert not [c for c in spark.read.parquet(path).columns if c.startswith("patient_") or c == "mrn"]
     counts = {r.report: r.rows for r in sinks.written_counts(spark, paths).collect()}
     from rxledger.plans.claims import windowed_claims
     assert counts["claims_export_deidentified"] == windowed_claims(spark, base).count()
@@ -109,6 +113,24 @@ def test_report_bundle_counts_match_reports(spark, data_root, scratch_dir):
     assert "patient_full_name" not in written.columns and written.columns[0] == "date_range"
 
 
+def test_claims_export_is_a_headered_csv_folder(spark, data_root, scratch_dir):
+    out = os.path.join(scratch_dir, "claims_csv")
+    exports.write_claims_export(spark, os.path.join(data_root, "sf0.001"), out)
+    back = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(out)
+    assert back.count() > 0 and not [c for c in back.columns if c.startswith("patient_") or c == "mrn"]
+
+
+def test_prepared_months_keep_lines_of_earlier_loads(spark, data_root, scratch_dir):
+    from rxledger.operators import claims as C
+    from rxledger.sources.tables import read_table
+
+    prepared = C.prepare_claims(read_table(spark, os.path.join(data_root, "sf0.001"), "rx_claims"))
+    out = os.path.join(scratch_dir, "prepared")
+    for half in ("feed_row % 2 = 0", "feed_row % 2 = 1", "feed_row % 2 = 0"):
+        C.write_prepared_claims(prepared.where(half), out)
+    assert spark.read.parquet(out).count() == prepared.count()
+
+
 def test_format_report(spark):
     df = spark.createDataFrame([(1234.5, 12.5)], "m double, p double")
     r = sinks.format_report(df, money=("m",), percent=("p",)).first()

@@ -108,7 +108,7 @@ def test_current_state_upserts_are_idempotent(spark, data_root, scratch_dir):
     raw = read_table(spark, os.path.join(data_root, "sf0.001"), "rx_claims")
     first = raw.filter(F.col("feed_file") < "rx_extract_s001")
     rest = raw.filter(F.col("feed_file") >= "rx_extract_s001")
-    root = os.path.join(scratch_dir, "current")
+    root = "file://" + os.path.join(scratch_dir, "current")
     for part in (rest, first, rest, first):
         CS.apply_extract(spark, root, part)
     got = CS.current_claims(spark, root).collect()
