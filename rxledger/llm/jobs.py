@@ -16,8 +16,9 @@ from rxledger.llm.quality import fit_quality, score_quality
 from rxledger.llm.similarity_join import similar_groups
 from rxledger.llm.toxicity import fit_toxic_words, score_toxicity
 
-#: At most so many labelled documents are used to fit a classifier.
+#: At most so many labelled documents are used to fit the toxicity and the quality classifier.
 LABELLED_ROWS = 8000
+QUALITY_ROWS = 3000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def held_out(parts: int, part: int) -> Column:
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its quality."""
     docs, labels = documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
-    weights = fit_quality(labelled_sample(docs, labels, "quality", LABELLED_ROWS, ~held_out(4, 2)))
+    weights = fit_quality(labelled_sample(docs, labels, "quality", QUALITY_ROWS, ~held_out(4, 2)))
     return score_quality(docs, weights).select(
         "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
