@@ -62,12 +62,13 @@ def brute_groups(texts, words, similarity):
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets.append({tuple(w[k : k + words]) for k in range(max(1, len(w) - words + 1))} if w else set())
-    root = list(range(len(texts)))
-    for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= round(100 * similarity) * len(a | b):
-                    root[i] = root[j] = min(root[i], root[j])
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
+             if a and b and 100 * len(a & b) >= round(100 * similarity) * len(a | b)]
+    root, before = list(range(len(texts))), None
+    while root != before:
+        before = list(root)
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
     return {(i, len(s), root[i]) for i, s in enumerate(sets)}
 
 
