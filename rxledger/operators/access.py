@@ -252,7 +252,7 @@ def scope_roster(principals: DataFrame, roster: DataFrame) -> DataFrame:
     # One small array of per-developer counts (one entry per business
     # developer) handed to every investor row; no join is planned for it.
     table = counts.select(F.collect_list(F.struct("bizdev", "doctors"))).scalar()
-    inv = (p.filter(F.col("role") == "investor").select("email", F.explode(table).alias("_c"))
+    inv = (p.filter(F.col("role") == "investor").select("email").distinct().select("email", F.explode(table).alias("_c"))
            .select("email", F.lit(None).cast("string").alias("doctor_name"), F.lit(None).cast("string").alias("npi"),
                    "_c.bizdev", "_c.doctors"))
     return seen.unionByName(inv)

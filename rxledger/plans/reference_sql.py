@@ -769,13 +769,14 @@ FROM k"""
 
 SCOPE_ROSTER = f"""WITH r AS ({ROSTER_PREPARE}), p AS (
   SELECT lower({_strip('email')}) AS email, role, bizdev_name, COALESCE(doctors, []) AS doctors FROM principals)
-SELECT p.email, r.doctor_name, r.npi, r.bizdev, CAST(NULL AS BIGINT) AS doctors FROM p JOIN r ON
+SELECT email, doctor_name, npi, bizdev, CAST(NULL AS BIGINT) AS doctors FROM (
+SELECT DISTINCT p.email, r.place, r.doctor_name, r.npi, r.bizdev FROM p JOIN (SELECT *, row_number() OVER () AS place FROM r) r ON
   p.role = 'admin' OR (p.role = 'rep' AND lower(r.bizdev) = lower(p.bizdev_name))
-  OR (p.role = 'viewer' AND list_contains(list_transform(list_distinct(p.doctors), lambda d: lower(d)), lower(r.doctor_name)))
+  OR (p.role = 'viewer' AND list_contains(list_transform(list_distinct(p.doctors), lambda d: lower(d)), lower(r.doctor_name))))
 UNION ALL
-SELECT p.email, NULL, NULL, c.bizdev, c.doctors FROM p JOIN (
+SELECT p.email, NULL, NULL, c.bizdev, c.doctors FROM (SELECT DISTINCT email FROM p WHERE role = 'investor') p JOIN (
   SELECT bizdev, COUNT(DISTINCT doctor_name) AS doctors FROM r WHERE bizdev IS NOT NULL GROUP BY bizdev) c
-  ON p.role = 'investor'"""
+  ON true"""
 
 
 def _loose_words(x: str) -> str:
