@@ -36,10 +36,10 @@ class ToxicWords:
 def _terms(column: pa.Array, stem: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of words and of their first ``stem`` bytes (0 for shorter words), offsets and spans."""
     words, offsets, starts, ends = T.spans(column, T.IS_MARK)
-    raw = np.append(T.FOLDED[T.buffers(column)[0]], np.zeros(stem, np.uint8)).astype(np.uint64)
+    raw = np.append(T.FOLDED[T.buffers(column)[0]], np.zeros(stem, np.uint8))
     stems = np.full(len(words), stem, np.uint64)
     for i in range(stem):
-        stems = stems * np.uint64(257) + raw[starts + i]
+        stems = stems * np.uint64(257) + raw[starts + i].astype(np.uint64)
     stems = np.where(ends - starts > stem, T.mix(stems), np.uint64(0))
     return words, stems, offsets, starts, ends
 
