@@ -26,12 +26,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, u
 
 def without_near_copies(sample: pa.Table, sketches: int = 3) -> pa.Table:
     """A sample in which texts that share one of a few minimum shingle hashes are there once."""
-    hashes, offsets = T.words(sample.column("text"))
     seen: set[tuple[int, int]] = set()
     keep = []
-    for begin, end in zip(offsets[:-1], offsets[1:]):
-        runs = T.shingles(hashes[begin:end], 3)
-        own = {(j, int(T.mix(runs * np.uint64(2 * j + 1)).min())) for j in range(sketches)} if len(runs) else {(-1, 0)}
-        keep.append(seen.isdisjoint(own))
-        seen |= own
+    for part in T.table_pieces(sample):
+        hashes, offsets = T.words(part.column("text"))
+        for begin, end in zip(offsets[:-1], offsets[1:]):
+            runs = T.shingles(hashes[begin:end], 3)
+            own = {(j, int(T.mix(runs * np.uint64(2 * j + 1)).min())) for j in range(sketches)} if len(runs) else {(-1, 0)}
+            keep.append(seen.isdisjoint(own))
+            seen |= own
     return sample.filter(pa.array(keep, pa.bool_()))

@@ -142,3 +142,8 @@ def pieces(batch: pa.RecordBatch, column: str = "text", limit: int = 8 << 20) ->
         end = min(max(end, begin + 1), batch.num_rows)
         yield batch.slice(begin, end - begin)
         begin = end
+
+
+def table_pieces(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The rows of a table in their order, in batches of bounded text."""
+    return (part for batch in table.to_batches() for part in pieces(batch, limit=SLICE_BYTES))

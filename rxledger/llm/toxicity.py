@@ -44,6 +44,20 @@ def _terms(column: pa.Array, stem: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return words, stems, offsets, starts, ends
 
 
+def _summed(keys: np.ndarray, bad: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys with the sums of their two counts."""
+    keys, where = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(where, bad), np.bincount(where, good)
+
+
+def _documents_per_term(part: pa.RecordBatch, stem: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the words and stems of some documents, and how many toxic and other ones have each."""
+    words, stems, offsets, _, _ = _terms(part.column("text"), stem)
+    own = [np.unique(np.concatenate([words[a:b], stems[a:b]])) for a, b in zip(offsets[:-1], offsets[1:])]
+    toxic = np.repeat(part.column("label").to_numpy(zero_copy_only=False) == 1, [len(o) for o in own])
+    return _summed(np.concatenate(own), toxic, ~toxic)
+
+
 def fit_toxic_words(sample: pa.Table, stem: int = 5, prior: float = 500.0, flat: float = 0.5, least_z: float = 3.5, cost: float = 1.0) -> ToxicWords:
     """Learn word scores from documents with ``label`` 1 (toxic) or 0.
 
@@ -53,28 +67,24 @@ def fit_toxic_words(sample: pa.Table, stem: int = 5, prior: float = 500.0, flat:
     above zero don't count as toxic.
     """
     sample = without_near_copies(sample)
-    words, stems, offsets, _, _ = _terms(sample.column("text"), stem)
     toxic = np.asarray(sample.column("label").to_numpy(zero_copy_only=False) == 1)
-    keys, sides = [], []
-    for i in range(len(toxic)):
-        own = np.unique(np.concatenate([words[offsets[i] : offsets[i + 1]], stems[offsets[i] : offsets[i + 1]]]))
-        keys.append(own)
-        sides.append(np.full(len(own), toxic[i]))
-    if not keys or not toxic.any():
+    if not toxic.any():
         return ToxicWords(np.zeros(0, np.uint64), np.zeros(0), cost, 1.0, stem)
-    keys, where = np.unique(np.concatenate(keys), return_inverse=True)
-    bad = np.bincount(where, np.concatenate(sides))
-    good = np.bincount(where) - bad
+    counts = [_documents_per_term(part, stem) for part in T.table_pieces(sample)]
+    keys, bad, good = _summed(*(np.concatenate(c) for c in zip(*counts)))
     share = flat + prior * (bad + good) / (bad + good).sum()
     odds = np.log((bad + share) / (bad.sum() + share.sum() - bad - share)) - np.log((good + share) / (good.sum() + share.sum() - good - share))
     z = odds / np.sqrt(1 / (bad + share) + 1 / (good + share))
     found = (z > least_z) & (keys > 0)
     order = np.argsort(keys[found])
     model = ToxicWords(keys[found][order], np.minimum(odds[found][order], 8.0), cost, 1.0, stem)
-    clean = sample.filter(pa.array(~toxic))
-    points, _, _ = word_scores(clean.column("text"), model)
-    hits = np.append(points[points > 0], model.scores.mean() if len(model.scores) else 1.0)
-    model.decay = _decay(hits, max(len(points), 2), cost)
+    hits, n_words = [], 0
+    for part in T.table_pieces(sample.filter(pa.array(~toxic))):
+        points, _, _ = word_scores(part.column("text"), model)
+        hits.append(points[points > 0])
+        n_words += len(points)
+    hits.append([model.scores.mean() if len(model.scores) else 1.0])
+    model.decay = _decay(np.concatenate(hits), max(n_words, 2), cost)
     return model
 
 
