@@ -88,12 +88,12 @@ def _line_columns(raw: DataFrame) -> list[Column]:
     ]
 
 
-def prepare_claims(raw: DataFrame, floor: dt.date = HISTORY_FLOOR) -> DataFrame:
+def prepare_claims(raw: DataFrame, floor: dt.date = HISTORY_FLOOR, extra: tuple[str, ...] = ()) -> DataFrame:
     """One typed, cleaned row per distinct extract line dated on or after ``floor``.
 
     Lines whose date cannot be read, or that fall before the floor, are left
     out (see :func:`quarantine_claims`). Re-delivered copies of a line count
-    once.
+    once. ``extra`` names landed columns to carry along as they are.
 
     Plan: the lines are hash-partitioned on (file, line) first, then parsed.
     Removing copies needs that shuffle anyway, and placing it before the
@@ -105,11 +105,11 @@ def prepare_claims(raw: DataFrame, floor: dt.date = HISTORY_FLOOR) -> DataFrame:
     """
     conformed = conform_schema(raw)
     spread = conformed.repartition(*LINE_KEY)
-    lines = spread.select(*_line_columns(spread))
+    lines = spread.select(*_line_columns(spread), *extra)
     kept = lines.filter(F.col("claim_date") >= ts_lit(floor))
     return (kept.dropDuplicates(LINE_KEY)
             .withColumn("month", month_of("claim_date"))
-            .select(*PREPARED_COLUMNS))
+            .select(*PREPARED_COLUMNS, *extra))
 
 
 def quarantine_claims(raw: DataFrame, floor: dt.date = HISTORY_FLOOR) -> DataFrame:
@@ -155,25 +155,30 @@ def write_prepared_claims(prepared: DataFrame, path: str, mode: str = "overwrite
     prepared.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
 
 
+def age_revenue(claims: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+    """Claims with the list price of unpaid ones as ``recoverable`` inside the recovery horizon, else ``lost``."""
+    unpaid = (F.col("paid") == 0) & (F.col("wac_price") > 0)
+    recent = F.col("claim_date") >= ts_lit(params.recovery_cutoff)
+    zero = F.lit(0).cast(MONEY)
+    return (claims.withColumn("recoverable", F.when(unpaid & recent, F.col("wac_price")).otherwise(zero))
+            .withColumn("lost", F.when(unpaid & ~recent, F.col("wac_price")).otherwise(zero)))
+
+
 def claims_in_window(prepared: DataFrame, params: ReportParams = ReportParams(), chart_revenue: bool = False,
                      rep: str | None = None) -> DataFrame:
     """Prepared claims inside the reporting window, with unfilled value aged.
 
-    ``recoverable`` holds the WAC price of unpaid scripts still inside the
-    recovery horizon; ``lost`` that of older ones. With ``chart_revenue``,
-    a ``chart_revenue`` column adds actual and recoverable revenue. ``rep``
-    narrows the window to one rep (``All`` or None keeps every rep).
+    The window also bounds ``month``, so a prepared table stored by month is read
+    only in part. With ``chart_revenue``, a ``chart_revenue`` column adds actual and
+    recoverable revenue. ``rep`` narrows the window to one rep (``All`` or None keeps
+    every rep).
     """
     w = params.window
-    in_window = prepared.filter(F.col("claim_date").between(ts_lit(w.start), ts_lit(w.end)))
-    unpaid = (F.col("paid") == 0) & (F.col("wac_price") > 0)
-    recent = F.col("claim_date") >= ts_lit(params.recovery_cutoff)
-    zero = F.lit(0).cast(MONEY)
+    months = F.col("month").between(w.start.isoformat()[:7], w.end.isoformat()[:7])
+    in_window = prepared.filter(F.col("claim_date").between(ts_lit(w.start), ts_lit(w.end)) & months)
     if rep is not None and rep != "All":
         in_window = in_window.filter(F.col("rep") == F.lit(rep))
-    out = (in_window
-           .withColumn("recoverable", F.when(unpaid & recent, F.col("wac_price")).otherwise(zero))
-           .withColumn("lost", F.when(unpaid & ~recent, F.col("wac_price")).otherwise(zero)))
+    out = age_revenue(in_window, params)
     if chart_revenue:
         out = out.withColumn("chart_revenue", (F.col("paid") + F.col("recoverable")).cast(MONEY))
     return out
@@ -189,7 +194,7 @@ def claim_date_bounds(prepared: DataFrame, custom_days: int = 360) -> DataFrame:
              (F.col("max_date") - F.make_dt_interval(F.lit(custom_days))).alias("default_start"), "rows")
 
 
-def claims_current_state(prepared: DataFrame) -> DataFrame:
+def claims_current_state(prepared: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One current row per claim (same ``rx_number`` and claim day).
 
     The latest extract wins (ties: greatest file, then line). ``versions``
@@ -201,13 +206,13 @@ def claims_current_state(prepared: DataFrame) -> DataFrame:
     claims = prepared.filter(F.col("rx_number").isNotNull()).withColumn("claim_day", F.to_date("claim_date"))
     order = F.struct("extracted_at", "feed_file", "feed_row")
     payload = F.struct("feed_file", "feed_row", "extracted_at", "paid", "wac_price", "rep", "drug", "npi",
-                       "rx_priority")
+                       "rx_priority", *extra)
     agg = claims.groupBy("rx_number", "claim_day").agg(
         F.max_by(payload, order).alias("cur"), F.count(F.lit(1)).alias("versions"),
         F.min("extracted_at").alias("first_extracted_at"))
     return agg.select("rx_number", "claim_day", "cur.feed_file", "cur.feed_row", "cur.extracted_at",
                       "first_extracted_at", "versions", "cur.paid", "cur.wac_price", "cur.rep", "cur.drug", "cur.npi",
-                      "cur.rx_priority")
+                      "cur.rx_priority", *[f"cur.{c}" for c in extra])
 
 
 def extract_delivery_audit(raw: DataFrame, late_days: int = 7) -> DataFrame:
@@ -246,8 +251,6 @@ def strict_claim_lines(raw: DataFrame) -> DataFrame:
         .withColumn("month", month_of("claim_date")))
 
 
-
-
 CURRENT_COLUMNS = ["rx_number", "claim_day", "feed_file", "feed_row", "extracted_at", "first_extracted_at",
                    "versions", "paid", "wac_price", "rep", "drug", "npi", "rx_priority"]
 

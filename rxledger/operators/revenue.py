@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_ws
-from ..params import ReportParams
-from .claims import ts_lit
+from ..params import FILTER_RANGES, ReportParams, window_for
+from .claims import age_revenue, claim_date_bounds, ts_lit
 from .common import TOTAL, dsum, guarded_pct, guarded_ratio, small_side, top_n
 
 
@@ -40,6 +40,12 @@ def rep_scorecard(windowed: DataFrame, n: int | None = None) -> DataFrame:
     return top_n(agg, n, F.col("revenue").desc(), F.col("rep").asc())
 
 
+def rep_scorecard_monthly(windowed: DataFrame) -> DataFrame:
+    """The rep scorecard for each month in which the rep has claims."""
+    keys = ("rep", "month")
+    return windowed.groupBy(*keys).agg(*_scorecard_aggs()).select(*_scorecard_columns(*keys)).orderBy(*keys)
+
+
 def principal_scorecards(users: DataFrame, windowed: DataFrame) -> DataFrame:
     """Every user's rep scorecard at once.
 
@@ -124,6 +130,37 @@ def principal_revenue_kpis(users: DataFrame, windowed: DataFrame, params: Report
     return filled.select(*_kpi_columns("email")).orderBy("email")
 
 
+def filter_choice_kpis(prepared: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
+    """Headline figures for every date range and rep that the report filters offer.
+
+    Claims are summed per rep and claim date once; each range and the choice of all
+    reps then add up those sums. A range without claims has one row of zeros.
+    """
+    aged = age_revenue(prepared, params).withColumn("program", F.col("inventory_type") == "340B")
+    daily = aged.groupBy("rep", "claim_date").agg(
+        F.sum(F.when(F.col("program"), F.col("paid"))).alias("actual_program"),
+        F.sum(F.when(F.col("program"), F.col("recoverable"))).alias("program_recoverable"),
+        F.sum("lost").alias("lost_value"), F.sum("infusions").alias("scripts"), F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("paid") > 0).alias("filled"),
+        F.count_if((F.col("paid") == 0) & (F.col("claim_date") < ts_lit(params.recovery_cutoff))).alias("lost_count"))
+    sums = daily.columns[2:]
+    bounds = claim_date_bounds(prepared)
+    presets = {name: window_for(params.as_of, preset) for name, preset in FILTER_RANGES.items()}
+    spans = [(name, ts_lit(w.start), ts_lit(w.end)) for name, w in presets.items()]
+    spans.append(("Custom", bounds.select("default_start").scalar(), bounds.select("max_date").scalar()))
+    ranges = F.array(*[F.struct(F.lit(name).alias("date_range"), start.alias("range_start"), end.alias("range_end")) for name, start, end in spans])
+    within = F.array_compact(F.array(*[F.when(F.col("claim_date").between(start, end), F.lit(name)) for name, start, end in spans]))
+    by_rep = daily.withColumn("date_range", F.explode(within)).groupBy("date_range", "rep").agg(*[F.sum(c).alias(c) for c in sums])
+    everyone = by_rep.groupBy("date_range").agg(F.lit("All").alias("rep"), *[F.sum(c).alias(c) for c in sums])
+    offered = prepared.sparkSession.range(1).select(F.inline(ranges))
+    found = offered.join(everyone, "date_range", "left").withColumn("rep", F.lit("All")).unionByName(
+        offered.join(by_rep.filter(F.col("rep") != "All"), "date_range"))
+    money = ("actual_program", "program_recoverable", "lost_value")
+    filled = found.select("date_range", "rep", "range_start", "range_end", *[
+        F.coalesce(c, F.lit(0)).cast(TOTAL if c in money else "bigint").alias(c) for c in sums])
+    return filled.select(*_kpi_columns("date_range", "rep", "range_start", "range_end")).orderBy("date_range", "rep")
+
+
 def _revenue_by(windowed: DataFrame, key: str, alias: str | None = None) -> DataFrame:
     return (windowed.groupBy(key).agg(dsum("paid").alias("actual"), dsum("recoverable").alias("recoverable"))
             .select(F.col(key).alias(alias or key), "actual", "recoverable",

@@ -243,11 +243,16 @@ def reason_month_matrix(prepared: DataFrame) -> DataFrame:
             .orderBy("month", F.col("wac").desc(), "priority"))
 
 
+def message_key(message: Column) -> Column:
+    """A payer message without regard to case and edge spaces; every network rejection is one message."""
+    key = F.upper(F.regexp_replace(message, r"(?U)^\s+|\s+$", ""))
+    return F.when(key.contains(NETWORK_REJECTION), F.lit(NETWORK_REJECTION)).otherwise(key)
+
+
 def rejection_trend(prepared: DataFrame) -> DataFrame:
     """Weekly unpaid scripts and WAC price per payer message (Monday weeks)."""
     msgs = prepared.filter((F.col("paid") == 0) & F.col("primary_claim_message").isNotNull())
-    key = F.upper(F.regexp_replace(F.col("primary_claim_message"), r"(?U)^\s+|\s+$", ""))
-    key = F.when(key.contains(NETWORK_REJECTION), F.lit(NETWORK_REJECTION)).otherwise(key)
+    key = message_key(F.col("primary_claim_message"))
     day = F.to_date("claim_date")
     week = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
     return (msgs.groupBy(week.alias("week"), key.alias("message_key"))

@@ -51,6 +51,9 @@ WINDOW_PRESETS = {
     "12m": ("months", 12),
 }
 
+# Date ranges that the report filters offer, besides a custom one.
+FILTER_RANGES = {"Last 7 Days": "7d", "Last 30 Days": "30d", "Last Quarter": "3m", "Last Year": "12m"}
+
 
 def as_date(value: dt.date | dt.datetime | str) -> dt.date:
     if isinstance(value, dt.datetime):

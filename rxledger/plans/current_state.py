@@ -1,4 +1,4 @@
-"""The persistent current-claims table, kept by applying extracts one at a time.
+"""The persistent tables of current claims and of their history, kept by applying extracts one at a time.
 
 Each application writes a new numbered snapshot folder and never rewrites
 the snapshot it reads, so a stop at any point leaves the last complete
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import claims as C
+from ..operators import history as H
 from ..sources.storage import exists, subfolders
 
 
@@ -19,15 +20,22 @@ def _snapshots(spark: SparkSession, root: str) -> list[int]:
 
 
 def latest(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete snapshot of the current-claims table, or None."""
+    """The newest complete snapshot of the table, or None."""
     done = _snapshots(spark, root)
     return spark.read.parquet(f"{root}/v={done[-1]}") if done else None
 
 
 def apply_extract(spark: SparkSession, root: str, raw_lines: DataFrame) -> int:
     """Upsert the prepared lines of ``raw_lines`` and write the next snapshot; returns its number."""
-    current = latest(spark, root)
-    merged = C.merge_current_state(current, C.prepare_claims(raw_lines))
+    return _write_next(spark, root, C.merge_current_state(latest(spark, root), C.prepare_claims(raw_lines)))
+
+
+def apply_to_history(spark: SparkSession, root: str, raw_lines: DataFrame) -> int:
+    """Put the versions in ``raw_lines`` in their place in the history table under ``root``; returns the snapshot's number."""
+    return _write_next(spark, root, H.merge_history(latest(spark, root), C.prepare_claims(raw_lines)))
+
+
+def _write_next(spark: SparkSession, root: str, merged: DataFrame) -> int:
     version = max(_snapshots(spark, root), default=0) + 1
     merged.write.mode("overwrite").parquet(f"{root}/v={version}")
     return version

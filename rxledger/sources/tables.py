@@ -73,7 +73,10 @@ RAW_DRUG_SPEND = _schema(
     ("tot_benes", S), ("tot_drug_cst", S), ("tot_30day_fills", S), ("year", S),
 )
 
+LANDED_FILES = _schema(("file_name", S), ("landed_at", T.TimestampNTZType()), ("content", T.BinaryType()))
+
 SCHEMAS = {
+    "landed_files": LANDED_FILES,
     "rx_claims": RAW_CLAIMS,
     "infusion_ledger": RAW_LEDGER,
     "remittances": RAW_REMITTANCES,
