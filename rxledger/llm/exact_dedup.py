@@ -22,6 +22,8 @@ from rxledger.session import written
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 BLOCK_ROWS = 1 << 16
+# A group with more than one row in so many is large. There can't be more large groups than this.
+LARGE_SHARE = 1000
 
 BLOCKS = "block long, owner int, ids array<long>, points array<long>, digests array<binary>, prints binary"
 MARKED = "doc_id long, n_points long, digest binary, suspect boolean"
@@ -130,7 +132,8 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    bits = min(62, 12 + max(1, docs.count()).bit_length())
+    n_rows = docs.count()
+    bits = min(62, 12 + max(1, n_rows).bit_length())
     owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sized = docs.withColumn("n_points", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
     blocks = written(sized.mapInArrow(_send(bits, owners), BLOCKS), "fingerprints")
@@ -145,8 +148,11 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
     order = F.struct(-F.col("n_points"), F.col("doc_id"), F.col("row"))
     groups = marked.where("suspect").groupBy("digest").agg(F.count("*").alias("size"), F.min(order).alias("best"))
-    groups = groups.where("size > 1").join(same, "digest")
-    found = marked.join(groups, "digest", "left")
+    groups = written(groups.where("size > 1").join(same, "digest"), "copy-groups")
+    # The members of large groups stay where they are: all of one group would meet in one task.
+    large = F.broadcast(groups.where(F.col("size") * LARGE_SHARE > n_rows))
+    others = marked.join(large.select("digest"), "digest", "left_anti")
+    found = others.join(groups, "digest", "left").unionByName(marked.join(large, "digest"))
     alone = F.col("best").isNull()
     return found.select(
         "doc_id",

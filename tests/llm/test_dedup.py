@@ -48,6 +48,14 @@ def test_exact_copies_match_brute_force(spark):
     assert sorted(r.doc_id for r in left.collect()) == sorted(min(m)[1] for m in groups.values())
 
 
+def test_large_and_small_groups_of_copies(spark):
+    texts = [f"pair {i // 2}" for i in range(200)] + ["many"] * 50 + [f"single {i}" for i in range(2000)]
+    got = exact_copies(spark.createDataFrame(rows(texts), DOCS)).collect()
+    assert sorted(r.doc_id for r in got) == list(range(len(texts)))
+    for r in got:
+        assert (r.keep_id, r.group_size) == (texts.index(texts[r.doc_id]), texts.count(texts[r.doc_id]))
+
+
 def test_common_lines_match_brute_force(spark):
     line = "This line stands in many texts"
     texts = [f"{line}\nown 1", f"  {line.upper()}\t\nshort\n{line}", f"{line}", None, "", "short", "short", "short", f"\n{line}\n"]
