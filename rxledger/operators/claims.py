@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import written
 from ..sources.storage import exists
+from ..sources.tables import RAW_CLAIMS
 from ..functions.text import (MONEY, blank_to_null, integer_text, money, month_of, parse_claim_date,
                               parse_strict_mdy, title_case, zip5)
 from ..params import HISTORY_FLOOR, ReportParams, as_date
@@ -88,12 +89,15 @@ def _line_columns(raw: DataFrame) -> list[Column]:
     ]
 
 
-def prepare_claims(raw: DataFrame, floor: dt.date = HISTORY_FLOOR, extra: tuple[str, ...] = ()) -> DataFrame:
+def prepare_claims(raw: DataFrame, floor: dt.date = HISTORY_FLOOR, extra: tuple[str, ...] = (),
+                   until: dt.date | None = None) -> DataFrame:
     """One typed, cleaned row per distinct extract line dated on or after ``floor``.
 
     Lines whose date cannot be read, or that fall before the floor, are left
     out (see :func:`quarantine_claims`). Re-delivered copies of a line count
-    once. ``extra`` names landed columns to carry along as they are.
+    once. ``extra`` names landed columns to carry along as they are. A report on a
+    shorter time passes its own first day as ``floor`` and its last midnight as
+    ``until``: copies of a line share its date, so other lines needn't be shuffled.
 
     Plan: the lines are hash-partitioned on (file, line) first, then parsed.
     Removing copies needs that shuffle anyway, and placing it before the
@@ -107,6 +111,8 @@ def prepare_claims(raw: DataFrame, floor: dt.date = HISTORY_FLOOR, extra: tuple[
     spread = conformed.repartition(*LINE_KEY)
     lines = spread.select(*_line_columns(spread), *extra)
     kept = lines.filter(F.col("claim_date") >= ts_lit(floor))
+    if until is not None:
+        kept = kept.filter(F.col("claim_date") <= ts_lit(until))
     return (kept.dropDuplicates(LINE_KEY)
             .withColumn("month", month_of("claim_date"))
             .select(*PREPARED_COLUMNS, *extra))
@@ -155,6 +161,16 @@ def write_prepared_claims(prepared: DataFrame, path: str, mode: str = "overwrite
     prepared.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
 
 
+def stored_claims(spark: SparkSession, path: str, since: dt.date, until: dt.date | None = None) -> DataFrame:
+    """Claims of a prepared table from ``since`` to midnight of ``until``; other months aren't read."""
+    schema = prepare_claims(spark.createDataFrame([], RAW_CLAIMS)).schema
+    kept = spark.read.schema(schema).parquet(path).select(*PREPARED_COLUMNS).filter(
+        (F.col("claim_date") >= ts_lit(since)) & (F.col("month") >= since.isoformat()[:7]))
+    if until is not None:
+        kept = kept.filter((F.col("claim_date") <= ts_lit(until)) & (F.col("month") <= until.isoformat()[:7]))
+    return kept
+
+
 def age_revenue(claims: DataFrame, params: ReportParams = ReportParams()) -> DataFrame:
     """Claims with the list price of unpaid ones as ``recoverable`` inside the recovery horizon, else ``lost``."""
     unpaid = (F.col("paid") == 0) & (F.col("wac_price") > 0)

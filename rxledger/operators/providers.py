@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import integer_text, zip5
-from .common import TOTAL, dsum, small_side
+from .common import TOTAL, dsum
 
 
 def roster_npi_column(columns: list[str]) -> str | None:
@@ -68,7 +68,7 @@ def locate_providers(roster: DataFrame, registry: DataFrame, centroids: DataFram
     """Registry details and map position of each distinct roster NPI the registry knows."""
     npis = roster.select("npi").filter(F.col("npi").isNotNull()).distinct()
     known = registry.join(npis, "npi", "left_semi")
-    pts = small_side(centroids.select(F.col("postal_code").alias("_zip5"), "latitude", "longitude"))
+    pts = centroids.select(F.col("postal_code").alias("_zip5"), "latitude", "longitude")
     return (known.withColumn("_zip5", zip5("zip")).join(pts, "_zip5")
             .select("npi", "name", "address", "city", "state", "zip", "latitude", "longitude"))
 
@@ -122,7 +122,7 @@ def patients_by_zip(windowed: DataFrame, centroids: DataFrame, approx: bool = Fa
         patients.cast("bigint").alias("patients"), F.count("rx_number").alias("claims"),
         F.min_by("prescriber_city", F.when(F.col("prescriber_city").isNotNull(), order)).alias("city"),
         F.min_by("prescriber_state", F.when(F.col("prescriber_state").isNotNull(), order)).alias("state"))
-    pts = small_side(centroids.select(F.col("postal_code").alias("zip"), "latitude", "longitude"))
+    pts = centroids.select(F.col("postal_code").alias("zip"), "latitude", "longitude")
     return agg.join(pts, "zip").orderBy("zip")
 
 
@@ -143,7 +143,7 @@ def coverage_totals(providers: DataFrame, patients: DataFrame) -> DataFrame:
 
 def geocode_rows(df: DataFrame, centroids: DataFrame, zip_col: str = "zip") -> DataFrame:
     """Add latitude and longitude by ZIP; null ZIPs drop out, unknown ZIPs get null coordinates."""
-    pts = small_side(centroids.select(F.col("postal_code").alias("_zip"), "latitude", "longitude"))
+    pts = centroids.select(F.col("postal_code").alias("_zip"), "latitude", "longitude")
     return df.filter(F.col(zip_col).isNotNull()).join(pts, F.col(zip_col) == F.col("_zip"), "left").drop("_zip")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.text import strip_ws
 from ..params import FILTER_RANGES, ReportParams, window_for
 from .claims import age_revenue, claim_date_bounds, ts_lit
-from .common import TOTAL, dsum, guarded_pct, guarded_ratio, small_side, top_n
+from .common import TOTAL, dsum, guarded_pct, guarded_ratio, top_n
 
 
 def _scorecard_aggs():
@@ -218,7 +218,7 @@ def reassign_credit(claims: DataFrame, overrides: DataFrame) -> DataFrame:
     Keys compare exactly (case matters). The override table is a small rule
     table; it is broadcast when its size check passes.
     """
-    rules = small_side(overrides.select(F.col("prescriber").alias("_ovr_key"), F.col("rep").alias("_ovr_rep")))
+    rules = overrides.select(F.col("prescriber").alias("_ovr_key"), F.col("rep").alias("_ovr_rep"))
     keyed = claims.withColumn("_ovr_key", strip_ws("prescriber_full_name"))
     return (keyed.join(rules, "_ovr_key", "left")
             .withColumn("rep", F.coalesce(F.col("_ovr_rep"), F.col("rep")))

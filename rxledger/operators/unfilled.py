@@ -1,7 +1,7 @@
 """Unfilled scripts: the follow-up worklist, triage and reason analysis.
 
-Triage is a join against the priority rule table (small and broadcast after
-its size check) instead of per-row Python. Deduplication keeps the best row
+Triage is a join against the priority rule table, which Spark broadcasts while
+it is small, instead of per-row Python. Deduplication keeps the best row
 per patient, drug and month with one aggregate over a struct, so each group
 is reduced map-side and a hot group never has to be sorted in one task.
 """
@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..params import BUCKET_ORDER, DEFAULT_GUIDANCE, NETWORK_REJECTION, TRANSFER_PRIORITIES, ReportParams
+from ..params import BUCKET_ORDER, DEFAULT_GUIDANCE, NETWORK_REJECTION, TRANSFER_PRIORITIES, ReportParams, as_date
 from .claims import ts_lit
-from .common import TOTAL, dsum, small_side, top_n
+from .common import TOTAL, dsum, top_n
 
 
 def is_network_rejection(message: Column) -> Column:
@@ -31,10 +31,10 @@ def open_unfilled(prepared: DataFrame, params: ReportParams = ReportParams()) ->
     There is no upper date bound and no WAC test. ``days_open`` is the floor
     of elapsed days, so a claim later on the as-of day has -1.
     """
-    as_of = ts_lit(params.as_of)
     cut = ts_lit(params.recovery_cutoff)
-    seconds = F.unix_micros(as_of.cast("timestamp")) - F.unix_micros(F.col("claim_date").cast("timestamp"))
-    days = F.floor(seconds / F.lit(86_400_000_000)).cast("bigint")
+    day = F.to_date("claim_date")
+    begun = (F.col("claim_date") > day.cast("timestamp_ntz")).cast("int")
+    days = (F.datediff(F.lit(as_date(params.as_of)), day) - begun).cast("bigint")
     return (prepared.filter((F.col("paid") == 0) & (F.col("claim_date") >= cut))
             .withColumn("days_open", days)
             .withColumn("priority", priority_or_unknown()))
@@ -46,8 +46,8 @@ def triage_unfilled(open_rows: DataFrame, rules: DataFrame) -> DataFrame:
     A network-rejection message wins and means ``transfer-out``; otherwise the
     rule whose priority equals the row's exactly; otherwise ``other``.
     """
-    r = small_side(rules.select(F.col("priority").alias("_rule_priority"), F.col("bucket").alias("_rule_bucket"),
-                                F.col("guidance").alias("_rule_guidance")))
+    r = rules.select(F.col("priority").alias("_rule_priority"), F.col("bucket").alias("_rule_bucket"),
+                     F.col("guidance").alias("_rule_guidance"))
     joined = open_rows.join(r, open_rows["priority"] == r["_rule_priority"], "left")
     bucket = (F.when(is_network_rejection(F.col("primary_claim_message")), F.lit("transfer-out"))
               .otherwise(F.coalesce(F.col("_rule_bucket"), F.lit("other"))))
@@ -129,19 +129,20 @@ def unfilled_detail(triaged: DataFrame) -> DataFrame:
 DEDUP_KEY = ["patient_full_name", "drug", "month"]
 
 
-def dedup_unfilled(prepared: DataFrame, key: list[str] = DEDUP_KEY) -> DataFrame:
+def dedup_unfilled(prepared: DataFrame, key: list[str] = DEDUP_KEY, columns: list[str] | None = None) -> DataFrame:
     """One unpaid script per patient, drug and month: the highest WAC value.
 
     Null keys form their own group. Ties go to the smallest file, then line.
     The winner is chosen by ``max_by`` over an ordering struct, which Spark
     reduces map-side, so even a group holding a third of all rows costs only
-    a partial aggregate per task.
+    a partial aggregate per task. Only ``columns`` (default: all) are carried along.
     """
     unpaid = prepared.filter(F.col("paid") == 0)
-    rest = [c for c in unpaid.columns if c not in key]
+    columns = columns or unpaid.columns
+    rest = [c for c in columns if c not in key]
     rank = F.struct((-F.col("wac_value")).alias("w"), F.col("feed_file").alias("f"), F.col("feed_row").alias("r"))
     best = unpaid.groupBy(*key).agg(F.min_by(F.struct(*rest), rank).alias("_b"))
-    return best.select(*key, "_b.*").select(*unpaid.columns)
+    return best.select(*key, "_b.*").select(*columns)
 
 
 def deduplicated_claims(prepared: DataFrame) -> DataFrame:
@@ -153,10 +154,12 @@ def reason_rows(prepared: DataFrame, params: ReportParams = ReportParams(), anch
     """Deduplicated unpaid scripts dated on or after ``anchor`` minus the look-back.
 
     Deduplication runs over all dates first, so a group whose best row is
-    older than the cut vanishes entirely.
+    older than the cut vanishes entirely. Returns month, claim_date, rx_priority,
+    wac_value and priority.
     """
     start = params.lookback_start if anchor is None else anchor
-    return (dedup_unfilled(prepared).filter(F.col("claim_date") >= ts_lit(start))
+    kept = dedup_unfilled(prepared, columns=["month", "claim_date", "rx_priority", "wac_value"])
+    return (kept.filter(F.col("claim_date") >= ts_lit(start))
             .withColumn("priority", priority_or_unknown()))
 
 

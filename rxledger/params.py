@@ -105,6 +105,8 @@ class ReportParams:
     lookback_months: int = REASON_LOOKBACK_MONTHS
     partner_rate: float = PARTNER_RATE
     infusion_estimate: int = INFUSION_ESTIMATE
+    # Prepared claims table, stored by month, to report from; None prepares the landed lines.
+    claims_table: str | None = None
     extra: dict = field(default_factory=dict)
 
     @property

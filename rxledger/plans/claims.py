@@ -1,12 +1,15 @@
 """Claim jobs over a folder of landed tables.
 
 Each function takes a session and the folder holding the landed tables and
-returns a lazy DataFrame; nothing is collected. Reports read the prepared
-claims, derived here from the landed extract lines.
+returns a lazy DataFrame; nothing is collected. Reports read the
+prepared claims table that their parameters name, or prepare the landed extract
+lines of the days they cover.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import claims as C
@@ -17,39 +20,48 @@ from ..sources.tables import read_table
 WINDOW_COLUMNS = [c for c in C.PREPARED_COLUMNS if c != "extracted_at"] + ["recoverable", "lost"]
 
 
-def prepared_claims(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
-    """Prepared claims from the landed extract lines in ``base``."""
-    return C.prepare_claims(read_table(spark, base, "rx_claims"), params.floor)
+def prepared_claims(spark: SparkSession, base: str, params: ReportParams = DEFAULTS, since: dt.date | None = None,
+                    until: dt.date | None = None) -> DataFrame:
+    """Prepared claims, from ``since`` to midnight of ``until`` where given.
+
+    They come from the table that ``params`` names, or else from the landed
+    extract lines in ``base``.
+    """
+    first = max(params.floor, since or params.floor)
+    if params.claims_table:
+        return C.stored_claims(spark, params.claims_table, first, until)
+    return C.prepare_claims(read_table(spark, base, "rx_claims"), first, until=until)
 
 
 def windowed_claims(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
     """Prepared claims cut to the reporting window, with recoverable and lost value."""
-    return C.claims_in_window(prepared_claims(spark, base, params), params).select(*WINDOW_COLUMNS)
+    prepared = prepared_claims(spark, base, params, params.window.start, params.window.end)
+    return C.claims_in_window(prepared, params).select(*WINDOW_COLUMNS)
 
 
-def claims_prepare(spark: SparkSession, base: str) -> DataFrame:
+def claims_prepare(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
     """Every distinct extract line on or after the history floor, typed and cleaned."""
-    return prepared_claims(spark, base)
+    return C.prepare_claims(read_table(spark, base, "rx_claims"), params.floor)
 
 
-def claims_quarantine(spark: SparkSession, base: str) -> DataFrame:
+def claims_quarantine(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
     """Extract lines the prepare job rejects, with reason ``bad_date`` or ``before_floor``."""
-    return C.quarantine_claims(read_table(spark, base, "rx_claims"), DEFAULTS.floor)
+    return C.quarantine_claims(read_table(spark, base, "rx_claims"), params.floor)
 
 
-def claims_current_state(spark: SparkSession, base: str) -> DataFrame:
+def claims_current_state(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
     """One current row per claim: the latest extracted version wins."""
-    return C.claims_current_state(prepared_claims(spark, base))
+    return C.claims_current_state(prepared_claims(spark, base, params))
 
 
-def claims_in_window(spark: SparkSession, base: str) -> DataFrame:
+def claims_in_window(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
     """Prepared claims in the default 12-month window with unfilled value aged."""
-    return windowed_claims(spark, base)
+    return windowed_claims(spark, base, params)
 
 
-def claim_date_bounds(spark: SparkSession, base: str) -> DataFrame:
+def claim_date_bounds(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
     """Earliest and latest prepared claim dates and the default custom window start."""
-    return C.claim_date_bounds(prepared_claims(spark, base))
+    return C.claim_date_bounds(prepared_claims(spark, base, params))
 
 
 def extract_delivery_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -57,53 +69,53 @@ def extract_delivery_audit(spark: SparkSession, base: str) -> DataFrame:
     return C.extract_delivery_audit(read_table(spark, base, "rx_claims"))
 
 
-def rep_scorecard(spark: SparkSession, base: str) -> DataFrame:
+def rep_scorecard(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
     """Per-rep scripts, fill rate, revenue and recoverable value in the window."""
-    return R.rep_scorecard(windowed_claims(spark, base))
+    return R.rep_scorecard(windowed_claims(spark, base, params))
 
 
-def revenue_kpis(spark: SparkSession, base: str) -> DataFrame:
+def revenue_kpis(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
     """Headline revenue figures of the window."""
-    return R.revenue_kpis(windowed_claims(spark, base), DEFAULTS)
+    return R.revenue_kpis(windowed_claims(spark, base, params), params)
 
 
-def revenue_by_rep(spark: SparkSession, base: str) -> DataFrame:
-    return R.revenue_by_rep(windowed_claims(spark, base))
+def revenue_by_rep(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return R.revenue_by_rep(windowed_claims(spark, base, params))
 
 
-def revenue_by_drug(spark: SparkSession, base: str) -> DataFrame:
-    return R.revenue_by_drug(windowed_claims(spark, base), 20)
+def revenue_by_drug(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return R.revenue_by_drug(windowed_claims(spark, base, params), 20)
 
 
-def revenue_by_prescriber(spark: SparkSession, base: str) -> DataFrame:
-    return R.revenue_by_prescriber(windowed_claims(spark, base), 20)
+def revenue_by_prescriber(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return R.revenue_by_prescriber(windowed_claims(spark, base, params), 20)
 
 
-def monthly_program_cash(spark: SparkSession, base: str) -> DataFrame:
-    return R.monthly_program_cash(windowed_claims(spark, base))
+def monthly_program_cash(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return R.monthly_program_cash(windowed_claims(spark, base, params))
 
 
-def cumulative_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return R.cumulative_revenue(windowed_claims(spark, base))
+def cumulative_revenue(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return R.cumulative_revenue(windowed_claims(spark, base, params))
 
 
-def revenue_by_credited_rep(spark: SparkSession, base: str) -> DataFrame:
-    return R.revenue_by_credited_rep(windowed_claims(spark, base), read_table(spark, base, "credit_overrides"))
+def revenue_by_credited_rep(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return R.revenue_by_credited_rep(windowed_claims(spark, base, params), read_table(spark, base, "credit_overrides"))
 
 
-def monthly_financials(spark: SparkSession, base: str) -> DataFrame:
-    return R.monthly_financials(windowed_claims(spark, base))
+def monthly_financials(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return R.monthly_financials(windowed_claims(spark, base, params))
 
 
-def financial_kpis(spark: SparkSession, base: str) -> DataFrame:
-    return R.financial_kpis(windowed_claims(spark, base))
+def financial_kpis(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
+    return R.financial_kpis(windowed_claims(spark, base, params))
 
 
-def claims_export_deidentified(spark: SparkSession, base: str) -> DataFrame:
+def claims_export_deidentified(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
     """Windowed claims without patient identifiers, labelled with the window, newest first."""
-    return R.claims_export(windowed_claims(spark, base), DEFAULTS)
+    return R.claims_export(windowed_claims(spark, base, params), params)
 
 
-def prepare_drop_counts(spark: SparkSession, base: str) -> DataFrame:
+def prepare_drop_counts(spark: SparkSession, base: str, params: ReportParams = DEFAULTS) -> DataFrame:
     """One row: distinct extract lines, lines kept, and lines dropped for a bad or early date."""
-    return C.prepare_counts(read_table(spark, base, "rx_claims"), DEFAULTS.floor)
+    return C.prepare_counts(read_table(spark, base, "rx_claims"), params.floor)

@@ -15,7 +15,7 @@ from ..operators.common import TOTAL
 from ..params import DEFAULTS, ReportParams
 from ..session import scratch_path
 from ..sources.tables import read_table
-from .claims import prepared_claims
+from .claims import claims_prepare
 from .infusions import infusions_prepare
 from .providers import prepared_roster
 from .remittances import prepared_remittances, tracker_prepare
@@ -36,7 +36,7 @@ def refresh(spark: SparkSession, base: str, out: str, params: ReportParams = DEF
     rows and amount, counted from the written files.
     """
     tables = {
-        "claims_prepare": prepared_claims(spark, base, params), "infusions_prepare": infusions_prepare(spark, base),
+        "claims_prepare": claims_prepare(spark, base, params), "infusions_prepare": infusions_prepare(spark, base),
         "remittances_prepare": prepared_remittances(spark, base), "tracker_prepare": tracker_prepare(spark, base),
         "roster_prepare": prepared_roster(spark, base),
     }

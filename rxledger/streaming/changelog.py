@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from ..sources.storage import exists
 
 
 def source_path(path: str) -> str:
@@ -26,35 +27,31 @@ def source_path(path: str) -> str:
 
 
 class ChangeLog:
-    """Per-batch partitions of updated rows, reduced to current rows on read."""
+    """Per-batch partitions of updated rows, reduced to current rows on read.
+
+    With ``by``, the batches lie inside partitions of those columns.
+    """
 
-    def __init__(self, path: str, key: list[str]):
+    def __init__(self, path: str, key: list[str], by: tuple[str, ...] = ()):
         self.path = path
         self.key = key
+        self.by = by
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.path))
-
-    def read_all(self, spark: SparkSession) -> DataFrame | None:
-        try:
-            return spark.read.parquet(self.path)
-        except AnalysisException:
-            # Nothing written yet, or only empty batches: no rows to read.
-            return None
-
-    def current(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """The latest row per key over all committed batches.
-
-        With nothing written yet (an empty stream), an empty frame of
-        ``schema`` is returned.
-        """
-        log = self.read_all(spark)
-        if log is None:
-            if schema is None:
-                raise ValueError(f"nothing written yet under {self.path}")
+         .partitionBy(*self.by, "batch_id").parquet(self.path))
+
+    def read_all(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """All rows written so far, with their ``batch_id``; none for an empty stream."""
+        schema = StructType([*schema, StructField("batch_id", LongType())])
+        if not exists(spark, self.path):
             return spark.createDataFrame([], schema)
-        values = [c for c in log.columns if c not in self.key and c != "batch_id"]
-        latest = log.groupBy(*self.key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+        return spark.read.schema(schema).parquet(self.path)
+
+    def current(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The latest row per key over all committed batches."""
+        values = [c for c in schema.names if c not in self.key]
+        latest = self.read_all(spark, schema).groupBy(*self.key).agg(
+            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return latest.select(*self.key, "_v.*")

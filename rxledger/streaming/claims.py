@@ -58,11 +58,11 @@ def incremental_load(spark: SparkSession, source: str, table: str, checkpoint: s
 
     Lines are deduplicated on (file, line) in the checkpointed state store,
     which costs one keyed lookup per incoming line instead of a re-read of
-    the loaded table, so a re-delivered file adds nothing. Each batch lands
-    in its own partition, which a replay overwrites. Runs until the landed
-    files are consumed.
+    the loaded table, so a re-delivered file adds nothing. The table is stored
+    by month, as reports expect it; inside a month each batch has its own
+    partition, which a replay overwrites. Runs until the landed files are consumed.
     """
-    log = ChangeLog(table, C.LINE_KEY)
+    log = ChangeLog(table, C.LINE_KEY, by=("month",))
     lines = (_prepared_stream(claim_lines(spark, source, max_files_per_trigger))
              .dropDuplicates(C.LINE_KEY).select(*C.PREPARED_COLUMNS))
     _run(lines.writeStream.outputMode("append"), checkpoint, lambda df, bid: log.write(df, bid))
@@ -70,7 +70,8 @@ def incremental_load(spark: SparkSession, source: str, table: str, checkpoint: s
 
 def loaded_claims(spark: SparkSession, table: str) -> DataFrame:
     """The prepared claims table written by :func:`incremental_load`."""
-    return spark.read.parquet(table).drop("batch_id")
+    schema = C.prepare_claims(spark.createDataFrame([], RAW_CLAIMS)).schema
+    return ChangeLog(table, C.LINE_KEY).read_all(spark, schema).select(*C.PREPARED_COLUMNS)
 
 
 def monthly_cash_stream(spark: SparkSession, source: str, table: str, checkpoint: str,

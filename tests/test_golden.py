@@ -143,6 +143,17 @@ def test_days_open_floors_partial_days(spark, rules):
     assert got == {1: 0, 2: -1}
 
 
+def test_days_open_ignores_clock_changes(spark):
+    rows = [(1, "03-01-2025 00:00", "R1", "Pat", "d", "Quill, Ana", "Rep", "Rx", "0", "5", "5", "0", None, None)]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # its clocks went forward on 9 March
+    try:
+        spring = ReportParams(as_of=dt.date(2025, 3, 20))
+        assert U.open_unfilled(C.prepare_claims(raw_claims(spark, rows)), spring).first().days_open == 19
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_dedup_unfilled_keeps_highest_wac(prepared):
     assert sorted(r.feed_row for r in U.dedup_unfilled(prepared).collect()) == [3, 5]
     kept = sorted(r.feed_row for r in U.deduplicated_claims(prepared).collect())

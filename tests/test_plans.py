@@ -11,7 +11,13 @@ import os
 
 import pytest
 
+from rxledger.operators.claims import write_prepared_claims
+from rxledger.params import ReportParams
 from rxledger.plans import access, claims, exports, infusions, planning, providers, remittances, unfilled
+from rxledger.sources.tables import table_path
+from rxledger.streaming.claims import incremental_load
+
+from .compare import rows_equal
 
 # Jobs that run actions while planning (model fitting, iterative clustering, writes).
 ACTING = {"unfilled_fill_propensity", "prescriber_identity_clusters", "report_bundle_export", "entitlements"}
@@ -21,7 +27,7 @@ JOBS = sorted(
     for m in (access, claims, exports, infusions, planning, providers, remittances, unfilled)
     for name, fn in inspect.getmembers(m, inspect.isfunction)
     if fn.__module__ == m.__name__ and not name.startswith("_") and name not in ACTING
-    and list(inspect.signature(fn).parameters) == ["spark", "base"]
+    and [p for p, v in inspect.signature(fn).parameters.items() if v.default is v.empty] == ["spark", "base"]
 )
 
 
@@ -46,3 +52,36 @@ def test_narrow_report_reads_only_its_columns(spark, data_root):
 def test_claim_preparation_shuffles_once(spark, data_root):
     plan = physical(claims.claims_prepare(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_reports_shuffle_only_lines_of_their_days(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    for job, day in ((unfilled.open_unfilled, "2026-05-31"), (claims.rep_scorecard, "2025-06-30")):
+        plan = physical(job(spark, base))
+        assert day in plan[plan.rindex("Exchange hashpartitioning(feed_file"):]
+
+
+def test_reason_report_and_deduplicated_claims_read_little(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    scan = next(line for line in physical(unfilled.at_risk_kpis(spark, base)).splitlines() if "FileScan parquet" in line)
+    for unused in ("rx_number", "prescriber_npi", "marketer_name", "program_value", "primary_claim_message"):
+        assert unused not in scan
+    once = unfilled.deduplicated_claims(spark, base)
+    once.collect()
+    final = physical(once).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
+
+
+def test_reports_from_a_stored_claims_table_equal_those_from_landed_lines(spark, data_root, scratch_dir):
+    base = os.path.join(data_root, "sf0.001")
+    batch, stream = os.path.join(scratch_dir, "batch"), os.path.join(scratch_dir, "stream")
+    write_prepared_claims(claims.claims_prepare(spark, base), batch)
+    incremental_load(spark, table_path(base, "rx_claims"), stream, os.path.join(scratch_dir, "checkpoint"))
+    for job in (claims.rep_scorecard, unfilled.action_queue, unfilled.unfilled_by_reason):
+        want = job(spark, base).collect()
+        for table in (batch, stream):
+            stored = job(spark, base, ReportParams(claims_table=table))
+            ok, why = rows_equal(stored.collect(), want)
+            assert want and ok, why
+    plan = physical(unfilled.open_unfilled(spark, base, ReportParams(claims_table=stream)))
+    assert "month" in plan[plan.index("PartitionFilters"):].split("]")[0]

@@ -58,6 +58,14 @@ def test_incremental_load_resumes_and_ignores_redelivery(spark, claims_table, sc
     assert ok, why
 
 
+def test_incremental_load_without_a_valid_line_gives_an_empty_table(spark, claims_table, scratch_dir):
+    landing, table, checkpoint = (os.path.join(scratch_dir, p) for p in ("landing", "table", "checkpoint"))
+    undated = claims_table.slice(0, 5).drop_columns(["created_on"])
+    land(undated, landing, [(0, 5)], "undated")
+    SC.incremental_load(spark, landing, table, checkpoint)
+    assert SC.loaded_claims(spark, table).count() == 0
+
+
 def test_backlog_stream_keeps_latest_version_whatever_arrival_order(spark, claims_table, scratch_dir, data_root):
     landing, table, checkpoint = (os.path.join(scratch_dir, p) for p in ("landing", "table", "checkpoint"))
     ordered = claims_table.sort_by([("extracted_at", "descending")])
