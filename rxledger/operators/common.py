@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 TOTAL = "decimal(38,4)"
 
-# Rule and lookup tables at or under this many rows are broadcast to every
-# task; anything larger goes through a shuffle join instead.
+# Tables at or under this many rows may be broadcast to every task; larger ones
+# go through a shuffle join instead.
 BROADCAST_MAX_ROWS = 200_000
 
 
