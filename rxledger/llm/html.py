@@ -1,23 +1,28 @@
-"""The main text of web pages, with site boilerplate found by a suffix array per host.
+"""The main text of web pages, without what their host repeats.
 
-Pages of one host are read in groups. Their words form one stream, whose
-suffixes are sorted by their first words; runs that recur on other pages are
-boilerplate wherever they stand outside an article. Markup adds what repetition
-can't tell: menus, forms, adverts and reader comments go even if unique, and an
-article stays even if the site shows it twice.
+Runs of words that recur on any other page of the host are boilerplate wherever
+they stand outside an article. They are counted by their hashes, so a host may
+have any number of pages. Markup adds what repetition can't tell: menus, forms,
+adverts and reader comments go even if unique, and an article stays even if the
+site shows it twice.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxledger.llm import text as T
+from rxledger.session import written
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|iframe|svg|title|textarea|select|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -79,90 +84,107 @@ def blocks(page: str | None) -> list[tuple[str, bool]]:
     return found
 
 
-def repeated_runs(words: np.ndarray, pages: np.ndarray, length: int) -> np.ndarray:
-    """Which words lie in a run of ``length`` or more that another page has too.
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages in, their text out: a line per block and whether each is in an article, or one line and null if all are."""
+    for part in (p for b in batches for p in T.pieces(b, "html")):
+        texts, inside = [], []
+        for page in part.column("html").to_pylist():
+            found = blocks(page)
+            settled = all(in_body for _, in_body in found)
+            texts.append((" " if settled else "\n").join(text for text, _ in found))
+            inside.append(None if settled else [in_body for _, in_body in found])
+        columns = [part.column(c) for c in ("page_id", "url", "host")]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string()), pa.array(inside, pa.list_(pa.bool_()))],
+                                         ["page_id", "url", "host", "text", "inside"])
 
-    ``words`` are numbers, ``pages`` the page of each. Suffixes are ranked by
-    their first 1, 2, 4, ... words (prefix doubling) until ``length`` is reached;
-    neighbours of equal rank begin with the same run.
-    """
-    n = len(words)
-    covered = np.zeros(n + 1, np.int64)
-    if n < length:
-        return covered[:n] > 0
-    rank, done = np.unique(words, return_inverse=True)[1].astype(np.int64) + 1, 1
-    while done < length:
-        step = min(done, length - done)
-        later = np.zeros(n, np.int64)
-        later[: n - step] = rank[step:]
-        rank = np.unique(rank * (n + 2) + later, return_inverse=True)[1] + 1
-        done += step
-    whole = np.zeros(n, bool)
-    whole[: n - length + 1] = pages[: n - length + 1] == pages[length - 1 :]
-    at = np.flatnonzero(whole)
-    order = at[np.lexsort((pages[at], rank[at]))]
-    heads = np.flatnonzero(np.diff(rank[order], prepend=-1))
-    ends = np.append(heads[1:], len(order)) - 1
-    shared = pages[order[heads]] != pages[order[ends]] if len(order) else np.zeros(0, bool)
-    runs = order[np.repeat(shared, ends - heads + 1)]
-    np.add.at(covered, runs, 1)
-    np.add.at(covered, runs + length, -1)
-    return np.cumsum(covered)[:n] > 0
-
-
-def main_texts(pages: list[str | None], length: int) -> list[str]:
-    """The main text of each page, given other pages of the same host."""
-    split = [blocks(p) for p in pages]
-    numbers: dict[str, int] = {}
-    words = [w for page in split for text, _ in page for w in text.split(" ")]
-    stream = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
-    page_of = np.repeat(np.arange(len(split)), [sum(text.count(" ") + 1 for text, _ in page) for page in split])
-    boilerplate = repeated_runs(stream, page_of, length)
-    texts, at = [], 0
-    for page in split:
-        kept = []
-        for text, in_body in page:
-            n = text.count(" ") + 1
-            own = boilerplate[at : at + n]
-            at += n
-            if in_body or not own.any():
-                kept.append(text)
-            elif not own.all():
-                kept.append(" ".join(w for w, gone in zip(text.split(" "), own) if not gone))
-        texts.append(" ".join(kept))
-    return texts
-
-
-def extract_main_text(pages: DataFrame, length: int = 10, group_pages: int = 128, group_chars: int = 4_000_000) -> DataFrame:
-    """Main text of every page (columns page_id, url, html).
 
-    Pages are sorted by host and a hash of their id and read in groups of a host,
-    so a host with many pages spreads over many tasks. A run of ``length`` words
-    found on two pages of a group is boilerplate outside articles. A null page has an
-    empty text; pages with a null url form one host; a page that is there twice
-    comes out twice. Returns page_id, url and text.
-    """
+def _hash(word: str) -> int:
+    return int.from_bytes(hashlib.blake2b(word.encode(), digest_size=8).digest(), "little")
+
+
+def _runs(part: pa.RecordBatch, length: int) -> tuple[list[list[str]], np.ndarray, np.ndarray, np.ndarray]:
+    """The words of each page; of all runs of ``length`` words in a page, the page, the first word's place and a hash with the host."""
+    pages = [text.split() for text in part.column("text").to_pylist()]
+    sizes = [len(p) for p in pages]
+    hashes = {w: _hash(w) for w in set(chain.from_iterable(pages))}
+    words = np.fromiter(map(hashes.__getitem__, chain.from_iterable(pages)), np.uint64, sum(sizes))
+    page = np.repeat(np.arange(len(pages)), sizes)
+    n = max(len(words) - length + 1, 0)
+    keys = np.array([_hash(h) for h in part.column("host").to_pylist()], np.uint64)[page[:n]]
+    for i in range(length):
+        keys = T.mix(keys * T.MULTIPLIER + words[i : i + n])
+    at = np.flatnonzero(page[:n] == page[len(page) - n :])
+    return pages, page[at], at, keys[at].view(np.int64)
+
+
+def _outside(part: pa.RecordBatch) -> np.ndarray:
+    """Whether each word of pages with text outside articles is such text."""
+    sizes = [line.count(" ") + 1 for text in part.column("text").to_pylist() for line in text.split("\n")]
+    return np.repeat(~np.array(list(chain.from_iterable(part.column("inside").to_pylist())), bool), sizes)
+
+
+def _places(length: int, outside: bool):
+    """Each distinct run with the pages that have it; if ``outside``, only runs that reach outside an article."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for b in batches for p in T.pieces(b, limit=T.SLICE_BYTES)):
+            _, page, at, keys = _runs(part, length)
+            if outside:
+                before = np.append(0, np.cumsum(_outside(part)))
+                reaching = before[at + length] > before[at]
+                page, keys = page[reaching], keys[reaching]
+            ids = part.column("page").to_numpy()[page]
+            order = np.lexsort((ids, keys))
+            ids, keys = ids[order], keys[order]
+            new = np.append(True, (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1]))[: len(keys)]
+            ids, keys = ids[new], keys[new]
+            heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+            lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(keys)), pa.int32()), pa.array(ids, pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[heads], pa.int64()), lists], ["run", "pages"])
+
+    return run
+
+
+def _without_repeats(length: int):
+    """Pages with their repeated runs in, their main text out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple] = []
-        size = 0
-
-        def flush() -> pa.RecordBatch:
-            texts = main_texts([r[3] for r in rows], length)
-            return pa.RecordBatch.from_arrays([pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.string()),
-                                               pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-        for batch in batches:
-            for row in zip(*(batch.column(c) for c in ("host", "page_id", "url", "html"))):
-                row = tuple(x.as_py() for x in row)
-                if rows and (row[0] != rows[0][0] or len(rows) >= group_pages or size >= group_chars):
-                    yield flush()
-                    rows, size = [], 0
-                rows.append(row)
-                size += len(row[3] or "")
-        if rows:
-            yield flush()
+        for part in (p for b in batches for p in T.pieces(b, limit=T.SLICE_BYTES)):
+            pages, _, at, keys = _runs(part, length)
+            outside = _outside(part)
+            found = at[np.isin(keys, part.column("repeated").flatten().to_numpy())]
+            covered = np.zeros(len(outside) + 1, np.int64)
+            covered[found] += 1
+            covered[found + length] -= 1
+            kept = iter((~outside | (np.cumsum(covered)[:-1] == 0)).tolist())
+            texts = [" ".join([w for w in page if next(kept)]) for page in pages]
+            yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
+
+    return run
 
+
+def extract_main_text(pages: DataFrame, length: int = 10) -> DataFrame:
+    """Main text of every page (columns page_id, url, html).
+
+    A run of ``length`` words found on two pages of a host, in an article or not,
+    is boilerplate outside articles. A null page has an empty text; pages with a
+    null url form one host; a page_id that is there twice is one page, and comes
+    out twice. Returns page_id, url and text.
+    """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
-    keyed = pages.select(host.alias("host"), F.col("page_id").cast("long").alias("page_id"), "url", "html", F.xxhash64("page_id").alias("salt"))
-    return keyed.repartitionByRange("host", "salt").sortWithinPartitions("host", "salt").mapInArrow(run, "page_id long, url string, text string")
+    keyed = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), "html")
+    split = keyed.mapInArrow(_split, "page_id long, url string, host string, text string, inside array<boolean>")
+    split = written(split.withColumn("page", F.coalesce("page_id", -1 - F.monotonically_increasing_id())), "pages")
+    mixed = split.where("inside is not null")
+
+    # Only hosts with text outside articles have runs to look for.
+    hosts = written(mixed.select("host").distinct(), "hosts")
+    places = split.select("page", "host", "text").join(hosts, "host", "left_semi").mapInArrow(_places(length, False), "run long, pages array<long>")
+    ends = places.select("run", F.col("pages")[0].alias("first"), F.element_at("pages", -1).alias("last"))
+    repeated = ends.groupBy("run").agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first <> last").select("run")
+    own = mixed.select("page", "host", "text", "inside").mapInArrow(_places(length, True), "run long, pages array<long>")
+    own = own.join(written(repeated, "runs"), "run", "left_semi").select("run", F.explode("pages").alias("page"))
+    own = own.groupBy("page").agg(F.collect_list("run").alias("repeated"))
+    rest = mixed.join(own.hint("shuffle_hash"), "page", "left").select("page_id", "url", "host", "text", "inside", "repeated")
+    rest = rest.mapInArrow(_without_repeats(length), "page_id long, url string, text string")
+    return split.where("inside is null").select("page_id", "url", "text").union(rest)

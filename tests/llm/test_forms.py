@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from rxledger.llm.chat import final_messages, parsed, rendered
-from rxledger.llm.html import extract_main_text, main_texts, repeated_runs
+from rxledger.llm.html import extract_main_text
 from rxledger.llm.mixing import mix, mixed_documents
 
 
@@ -25,26 +25,51 @@ def test_mix_meets_targets_and_keeps_odd_rows(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
-def test_repeated_runs_match_brute_force():
+PAGES = "page_id long, url string, html string"
+
+
+def main_texts(spark, pages, length=10):
+    rows = [(i, f"https://h.test/{i}", page) for i, page in enumerate(pages)]
+    return [r.text for r in sorted(extract_main_text(spark.createDataFrame(rows, PAGES), length).collect())]
+
+
+def test_repeated_runs_match_brute_force(spark):
     rng = np.random.default_rng(2)
     words, pages = rng.integers(0, 3, 300), np.repeat(np.arange(6), 50)
+    in_article = np.arange(300) % 50 // 10 == 2
     for length in (3, 5, 8):
         places = {}
         for i in range(300 - length + 1):
             if pages[i] == pages[i + length - 1]:
                 places.setdefault(tuple(words[i : i + length]), []).append(i)
-        want = np.zeros(300, bool)
+        gone = np.zeros(300, bool)
         for at in places.values():
             if len({pages[i] for i in at}) > 1:
                 for i in at:
-                    want[i : i + length] = True
-        assert np.array_equal(repeated_runs(words, pages, length), want)
+                    gone[i : i + length] = True
+        kept = ~gone | in_article
+        tagged = ["<article>" * (i % 50 == 20) + str(w) + "</article>" * (i % 50 == 29) for i, w in enumerate(words)]
+        want = [" ".join(str(w) for w in words[(pages == k) & kept]) for k in range(6)]
+        assert main_texts(spark, [" ".join(tagged[50 * k : 50 * k + 50]) for k in range(6)], length) == want
 
 
-def test_page_without_article_loses_what_the_site_repeats():
+def test_page_without_article_loses_what_the_site_repeats(spark):
     notice = "all rights to these words belong to the owner of this site"
     pages = [f"<body><nav>menu</nav><p>First own text &amp; more</p><div>{notice}</div>", f"<p>Second   <b>own</b>er</p><div>{notice}</div>", None, ""]
-    assert main_texts(pages, 10) == ["First own text & more", "Second owner", "", ""]
+    assert main_texts(spark, pages) == ["First own text & more", "Second owner", "", ""]
+
+
+def test_notice_on_few_pages_of_a_large_host_goes(spark):
+    notice = "this offer ends soon so read all of its terms today"
+    pages = [f"<p>own{i}</p>" + f"<div>{notice}</div>" * (i % 1000 == 7) for i in range(3000)]
+    assert main_texts(spark, pages) == [f"own{i}" for i in range(3000)]
+
+
+def test_other_hosts_and_copies_of_a_page_repeat_nothing(spark):
+    text = "one two three four five six seven eight nine ten eleven"
+    rows = [(1, "https://a.test/", text), (1, "https://a.test/", text), (2, "https://b.test/", text), (None, "https://c.test/1", text), (None, "https://c.test/2", text)]
+    got = extract_main_text(spark.createDataFrame(rows, PAGES)).collect()
+    assert sorted((r.url, r.text) for r in got) == sorted((url, "" if "c.test" in url else text) for _, url, _ in rows)
 
 
 def test_articles_stay_whole(spark):
