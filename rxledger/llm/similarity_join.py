@@ -37,8 +37,8 @@ COMPARED = "a long, b long, linked boolean, size int, long int, short int, diffe
 class Bounds:
     """How much two similar sets must share; ``part`` / ``whole`` is the least similarity.
 
-    From 0.7 on, similar sets have at least two more shingles in common than they
-    differ in, which the index of neighbouring pairs relies on.
+    From 0.7 on, similar sets that aren't equal have at least two more shingles in
+    common than they differ in, which the index of neighbouring pairs relies on.
     """
 
     def __init__(self, similarity: float) -> None:
@@ -46,18 +46,27 @@ class Bounds:
             raise ValueError("similarity must be from 0.7 to 1")
         self.part, self.whole = round(similarity * 10_000), 10_000
 
-    def differing(self, size: int) -> int:
-        """At most so many shingles are in only one of two similar sets, if ``size`` is one's size."""
-        return size * (self.whole - self.part) // self.part
+    def prefix(self, size: int) -> int:
+        """Length of the prefix of a set, such that two similar ones share neighbours.
+
+        Let sets of a and b >= a shingles have c in common and differ in d, and let
+        their prefixes leave out e(a) and e(b) >= e(a). Then s >= c - e(b) common ones
+        are in both prefixes. The others there, a + b - e(a) - e(b) - 2 * s, include common
+        ones that only one prefix reaches. In any order, each parts at most one of the
+        s - 1 pairs of neighbours. So a pair is left if 2 * e(b) - e(a) <= c - d - 2.
+        At a similarity of t or more, c - d >= (2t - 1) / (1 + t) * (a + b), and as
+        a >= t * b, that is at least k * (2 * b - a) with k = (2t - 1) / (2 - t).
+        Leaving out k * size - 3, rounded down, or nothing, meets the condition.
+        """
+        return size - max(0, size * (2 * self.part - self.whole) // (2 * self.whole - self.part) - 3)
 
     def shared(self, size: int) -> int:
-        """At least so many of the first common shingles are in both prefixes."""
-        return min(-(-size * self.part // self.whole), size * (self.whole - self.part) // self.whole + 2)
+        """At least so many shingles are in both prefixes of similar sets, if ``size`` is one's size.
 
-    def prefix(self, size: int) -> int:
-        """Length of the prefix that holds the first ``differing + 2`` common shingles."""
+        More than the others in them by two, so a third of both lengths and two.
+        """
         least = -(-size * self.part // self.whole)
-        return min(size, size - least + self.differing(size) + 2)
+        return -(-(self.prefix(size) + self.prefix(least) + 2) // 3)
 
     def similar(self, common: int, a: int, b: int) -> bool:
         return common * self.whole >= self.part * (a + b - common)
@@ -155,8 +164,8 @@ def index_entries(prints: np.ndarray, classes: np.ndarray, size: int, bounds: Bo
 
     Similar sets share ``shared`` shingles or more in their prefixes. In order of
     class, the first of them is among the first ``reach``. If it is rare, it is an entry of
-    both. If not, all shared ones are frequent; since more of them are shared than
-    differ, two shared ones stand side by side in both documents.
+    both. If not, all shared ones are frequent; the prefixes are long enough that
+    two shared ones stand side by side in both documents.
     """
     order = np.lexsort((prints, classes))
     prints, classes = prints[order], classes[order]

@@ -12,7 +12,7 @@ import pytest
 
 from rxledger.llm.exact_dedup import drop_exact_copies, exact_copies, golomb_decode, golomb_encode
 from rxledger.llm.line_dedup import drop_common_lines
-from rxledger.llm.similarity_join import drop_similar, similar_groups
+from rxledger.llm.similarity_join import Bounds, drop_similar, similar_groups
 
 SPACE = " \t\n\x0b\x0c\r"
 DOCS = "doc_id long, text string, size string, kept int"  # the last two names clash with columns the operators use
@@ -97,6 +97,31 @@ def test_similar_groups_match_all_pairs(spark, words, similarity):
     assert {tuple(r) for r in similar_groups(docs, words, similarity).collect()} == brute_groups(texts, words, similarity)
 
 
+@pytest.mark.parametrize(("size", "similarity"), [(6, 0.8), (12, 0.9)])
+def test_similar_short_texts_of_frequent_words_are_found(spark, size, similarity):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(600):
+        text = rng.sample([f"w{i}" for i in range(8 * size)], size)
+        texts += [" ".join(text), " ".join(text[1:])]
+    docs = spark.createDataFrame(rows(texts), DOCS)
+    assert {tuple(r) for r in similar_groups(docs, 1, similarity).collect()} == brute_groups(texts, 1, similarity)
+
+
+@pytest.mark.parametrize("similarity", [0.7, 0.75, 0.8, 0.9, 0.95, 1])
+def test_prefixes_share_more_neighbours_than_others_can_part(similarity):
+    bounds = Bounds(similarity)
+    for b in range(1, 150):
+        for a in range(1, b + 1):
+            common = next((c for c in range(a + 1) if bounds.similar(c, a, b)), None)
+            if common is None or common == b:
+                continue
+            prefixes = bounds.prefix(a), bounds.prefix(b)
+            both = common - max(a - prefixes[0], b - prefixes[1])
+            assert both - 1 > sum(prefixes) - 2 * both
+            assert both >= max(bounds.shared(a), bounds.shared(b))
+
+
 def test_one_document_of_each_similar_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     docs = spark.createDataFrame(rows([text, text + " end", "other words here", None]) + [(None, text, "x", 7)], DOCS)
