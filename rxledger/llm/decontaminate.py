@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +27,36 @@ LAST_SENTENCE = re.compile(r"(?s)^(.*\w.*[.?!:\n])(.*\w.*)$")
 SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
+class Frequencies(NamedTuple):
+    """What weights and passages depend on, over all items: their number, lengths in words, and how many have each term."""
+
+    items: int
+    mean_length: float
+    longest: int
+    terms: np.ndarray
+    counts: np.ndarray
+
+
 class ItemIndex:
     """Benchmark items as posting lists cut into blocks of a few neighbouring items.
 
     ``postings`` has, for each term and block, the items with their weights;
-    ``block_tops`` has the largest weight of each term in each block.
+    ``block_tops`` has the largest weight of each term in each block. If there
+    are more items than these, ``whole`` has the frequencies over all.
     """
 
-    def __init__(self, ids: list[int], texts: list[str], k1: float = 1.2, b: float = 0.75) -> None:
+    def __init__(self, ids: list[int], texts: list[str], whole: Frequencies | None = None, k1: float = 1.2, b: float = 0.75) -> None:
         words, offsets, _, _ = T.spans(pa.array(texts, pa.string()), T.IS_MARK)
         lengths, n = np.diff(offsets), len(ids)
-        self.ids, self.longest = ids, int(lengths.max())
+        self.ids = ids
         self.terms, term = np.unique(words, return_inverse=True)
         pairs, tf = np.unique(term * n + np.repeat(np.arange(n), lengths), return_counts=True)
         term, item = np.divmod(pairs, n)
-        df = np.bincount(term)
-        idf = np.log1p((n - df + 0.5) / (df + 0.5))
-        weight = idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[item] / lengths.mean()))
+        whole = whole or Frequencies(n, lengths.mean(), int(lengths.max()), self.terms, np.bincount(term))
+        self.longest = whole.longest
+        df = whole.counts[np.searchsorted(whole.terms, self.terms)]
+        idf = np.log1p((whole.items - df + 0.5) / (df + 0.5))
+        weight = idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * lengths[item] / whole.mean_length))
         weight /= np.bincount(item, weight, n)[item]
         self.block_tops = np.zeros((len(self.terms), -(-n // BLOCK_ITEMS)), np.float32)
         np.maximum.at(self.block_tops, (term, item // BLOCK_ITEMS), weight)
@@ -141,14 +155,33 @@ def _runs(words: np.ndarray, size: int) -> np.ndarray:
     return T.shingles(words, size) if len(words) >= size else words[:0]
 
 
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The length in words and the distinct terms of each item."""
+    for part in (p for b in batches for p in T.pieces(b)):
+        words, offsets, _, _ = T.spans(part.column("text"), T.IS_MARK)
+        terms = [np.unique(words[i:j]).view(np.int64) for i, j in zip(offsets[:-1], offsets[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(np.diff(offsets), pa.int64()), pa.array(terms, pa.list_(pa.int64()))], ["length", "terms"])
+
+
+def item_frequencies(items: DataFrame) -> Frequencies:
+    """Frequencies over all items, so that a score doesn't depend on how they are split into indexes."""
+    found = items.select("text").mapInArrow(_item_terms, "length long, terms array<long>")
+    n, words, longest = found.agg(F.count("*"), F.sum("length"), F.max("length")).first()
+    counts = found.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    terms = counts.column("term").to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    return Frequencies(n, (words or 0) / max(n, 1), longest or 0, terms[order], counts.column("count").to_numpy()[order])
+
+
 def item_indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """Indexes of all benchmark items with a word in them, each of about INDEX_ITEMS items."""
     items = benchmark.where(F.col("text").rlike(r"\w")).select(F.col("item_id").cast("long").alias("item_id"), "text")
-    shards = -(-items.count() // INDEX_ITEMS)
+    whole = item_frequencies(items)
+    shards = -(-whole.items // INDEX_ITEMS)
     for shard in range(shards):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(shards)) == shard).toArrow().sort_by([("item_id", "ascending"), ("text", "ascending")])
         if part.num_rows:
-            yield ItemIndex(part.column("item_id").to_pylist(), part.column("text").to_pylist())
+            yield ItemIndex(part.column("item_id").to_pylist(), part.column("text").to_pylist(), whole)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.7) -> DataFrame:

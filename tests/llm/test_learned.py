@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 
-from rxledger.llm import jobs
+from rxledger.llm import decontaminate, jobs
 from rxledger.llm.decontaminate import ItemIndex, drop_leaks, find_leaks
 from rxledger.llm.language import fit_languages, identify_languages
 from rxledger.llm.toxicity import ToxicWords, best_segments, drop_toxic, fit_toxic_words, score_toxicity
@@ -78,6 +78,21 @@ def test_index_returns_all_items_above_the_threshold():
         assert {i for i, _ in index.above(query, 0.6)} == {i for i, s in totals.items() if s >= 0.6}
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    items = [[f"w{k}" for k in rng.zipf(1.3, 10 + i) % 500] for i in range(40)]
+    reworded = [(i, " ".join(w if rng.random() < 0.7 else "other" for w in item)) for i, item in enumerate(items)]
+    docs = spark.createDataFrame(reworded, "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+
+    def scores():
+        return {(r.doc_id, r.item_id): round(r.score, 6) for r in find_leaks(docs, bench, 0.6, 0.0).collect()}
+
+    one = scores()
+    monkeypatch.setattr(decontaminate, "INDEX_ITEMS", 10)
+    assert len(one) > 10 and scores() == one
+
+
 def test_leaks_in_long_and_odd_texts(spark):
     item = "What is the seventh word of this question? It is the word this, of course."
     filler = " ".join(f"f{i}" for i in range(5000))
