@@ -10,6 +10,7 @@ from rxledger.llm.exact_dedup import exact_copies
 from rxledger.llm.html import extract_main_text
 from rxledger.llm.language import fit_languages, identify_languages
 from rxledger.llm.learning import labelled_sample
+from rxledger.llm.licenses import license_templates, scan_licenses
 from rxledger.llm.line_dedup import drop_common_lines
 from rxledger.llm.mixing import mix
 from rxledger.llm.quality import fit_quality, score_quality
@@ -84,3 +85,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = extract_main_text(spark.read.parquet(f"{tables_dir}/pages.parquet"))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the licences that it names or whose notices it carries."""
+    found = scan_licenses(documents(spark, tables_dir), license_templates(spark))
+    return found.select("doc_id", "n_words", F.col("n_exact").alias("n_base"), "first_word", "last_word",
+                        F.array_join("exact_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
