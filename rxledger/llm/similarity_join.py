@@ -254,51 +254,57 @@ def _compared(pairs: DataFrame, sets: DataFrame, bounds: Bounds) -> DataFrame:
     return written(pairs.mapInArrow(_compare(bounds), COMPARED), "compared")
 
 
-def _links(entries: DataFrame, sets: DataFrame, bounds: Bounds) -> DataFrame:
-    """Similar pairs (a, b) that connect all similar documents, without comparing all pairs of an entry.
+def _differences(compared: DataFrame, known: DataFrame) -> DataFrame:
+    """Where documents differ from their leader, for leaders whose documents aren't all ``known`` to be connected.
 
-    Every document is compared with the leader of each of its entries, the one
-    with the fewest shingles of its own. Those similar to the leader are connected
-    through it. Any other pair must share some of what sets it apart from the
-    leader. These differences are few and mostly unique, so indexing them, rare
-    ones first, leaves next to nothing to compare. A shared one that comes late in
-    the order rules a pair out if too few can follow it.
+    Differences are in order of how many documents share them. Those that come too
+    late for a similar partner to share one, and those of connected documents only, are left out.
     """
-    leaders = entries.groupBy("entry").agg(F.min(F.struct("own", "row"))["row"].alias("a"))
-    pairs = entries.join(leaders, "entry").where("a <> row").select("a", F.col("row").alias("b")).distinct()
-    compared = _compared(pairs, sets, bounds)
-
-    open_groups = compared.groupBy("a").agg(F.count("*").alias("n"), F.min("linked").alias("done")).where("n > 1 and not done").select("a")
-    k = (bounds.whole - bounds.part) / (bounds.whole + bounds.part)
-    member = F.struct("linked", "size", "short", F.size("differing").alias("apart"), F.col("b").alias("row"))
+    compared = compared.join(known.select(F.col("node").alias("b"), "component"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+    open_groups = compared.groupBy("a").agg(F.min("linked").alias("done"), F.min("component").alias("least"), F.max("component").alias("most"))
+    open_groups = open_groups.where("least < most and not done").select("a")
+    member = F.struct("linked", "size", "short", F.size("differing").alias("apart"), F.col("b").alias("row"), "component")
     apart = compared.join(open_groups, "a", "left_semi").select("a", member.alias("m"), "long", F.explode("differing").alias("shingle"))
     apart = written(apart, "differences")
-    counts = apart.groupBy("a", "shingle").count()
+    counts = apart.groupBy("a", "shingle").agg(F.count("*").alias("count"), F.min("m.component").alias("least"), F.max("m.component").alias("most"))
     place = F.row_number().over(Window.partitionBy("a", "m.row").orderBy("count", "shingle"))
-    placed = apart.join(counts, ["a", "shingle"]).withColumn("place", place).where("count > 1 and place <= long")
-    placed = written(placed.select("a", "shingle", "m", "place"), "differences")
+    placed = apart.join(counts, ["a", "shingle"]).withColumn("place", place)
+    return placed.where("least < most and place <= if(m.linked, m.short, long)").select("a", "shingle", "m", "place")
+
+
+def _partners(placed: DataFrame, bounds: Bounds) -> DataFrame:
+    """Pairs of unconnected documents that share a difference from their leader early enough to be similar."""
+    k = (bounds.whole - bounds.part) / (bounds.whole + bounds.part)
     away = placed.where("not m.linked").select("a", "shingle", F.col("m").alias("x"), F.col("place").alias("x_place"))
     others = placed.where("place <= m.short").select("a", "shingle", F.col("m").alias("y"), F.col("place").alias("y_place"))
-    once = F.expr("x.row <> y.row and (y.linked or (x_place <= x.short and x.row < y.row))")
+    once = F.expr("x.component <> y.component and (y.linked or (x_place <= x.short and x.row < y.row))")
     least = (F.col("x.apart") + F.col("y.apart") - k * (F.col("x.size") + F.col("y.size"))) / 2
     most = 1 + F.least(F.col("x.apart") - F.col("x_place"), F.col("y.apart") - F.col("y_place"))
     pairs = away.join(others, ["a", "shingle"]).where(once & (most >= least - 1e-6))
-    pairs = pairs.select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).distinct()
-    more = _compared(pairs, sets, bounds)
-    return compared.where("linked").select("a", "b").union(more.where("linked").select("a", "b"))
+    return pairs.select(F.least("x.row", "y.row").alias("a"), F.greatest("x.row", "y.row").alias("b")).distinct()
 
 
-def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Groups of documents connected by a Jaccard similarity of ``similarity`` (0.7 to 1) or more.
-
-    A document's set holds its distinct runs of ``words`` words, A-Z in lower
-    case; a shorter text is one run. Null texts and texts without words have an
-    empty set and stand alone. Rows that repeat a doc_id are judged each by their
-    own text. Only doc_id and text are read.
+def _links(entries: DataFrame, sets: DataFrame, bounds: Bounds) -> DataFrame:
+    """Similar pairs (a, b) that connect all similar documents, without comparing all pairs of an entry.
 
-    Returns doc_id, n_shingles and component_id (the smallest doc_id of the
-    group), a row per row of ``docs``.
+    Every document is compared with the leader of each of its entries, the one
+    with the fewest shingles of its own. This connects nearly all members of a group of
+    copies, through one leader or another, and connected documents need no comparison. Any other
+    similar pair must share some of what sets it apart from the leader. These differences are few and
+    mostly unique, so indexing them, rare ones first, leaves next to nothing to compare. A shared
+    one that comes late in the order rules a pair out if too few can follow it.
     """
+    leaders = entries.groupBy("entry").agg(F.min(F.struct("own", "row"))["row"].alias("a"))
+    pairs = entries.join(leaders, "entry").where("a <> row").select("a", F.col("row").alias("b")).distinct()
+    compared = _compared(pairs, sets, bounds)
+    links = compared.where("linked").select("a", "b")
+    placed = written(_differences(compared, connected_components(links)), "differences")
+    more = _compared(_partners(placed, bounds), sets, bounds)
+    return links.union(more.where("linked").select("a", "b"))
+
+
+def _classes(docs: DataFrame, words: int, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Every row's set (doc_id, size, key), and the group of each distinct set (key, size, group)."""
     bounds = Bounds(similarity)
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
     found = indexed_sets(docs, words, bounds)
@@ -311,8 +317,22 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     texts = docs.join(wanted.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("id"))).select("row", "key", "text")
     sets = written(texts.mapInArrow(_whole_sets(words), "row long, runs binary").dropDuplicates(["row"]), "shingles")
     groups = connected_components(_links(entries, sets, bounds))
-
     classes = first.join(groups.withColumnRenamed("node", "row"), "row", "left").select("key", "size", F.coalesce("component", "row").alias("group"))
+    return found, classes
+
+
+def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """Groups of documents connected by a Jaccard similarity of ``similarity`` (0.7 to 1) or more.
+
+    A document's set holds its distinct runs of ``words`` words, A-Z in lower
+    case; a shorter text is one run. Null texts and texts without words have an
+    empty set and stand alone. Rows that repeat a doc_id are judged each by their
+    own text. Only doc_id and text are read.
+
+    Returns doc_id, n_shingles and component_id (the smallest doc_id of the
+    group), a row per row of ``docs``.
+    """
+    found, classes = _classes(docs, words, similarity)
     members = found.select("doc_id", "size", "key").join(classes, ["key", "size"], "left")
     smallest = members.where("size > 0").groupBy("group").agg(F.min("doc_id").alias("smallest"))
     members = members.join(smallest, "group", "left")
@@ -320,6 +340,16 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
 
 def drop_similar(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest doc_id; all columns stay."""
-    gone = similar_groups(docs, words, similarity).where("doc_id <> component_id").select(F.col("doc_id").alias("id")).distinct()
-    return docs.alias("d").join(gone.hint("shuffle_hash").alias("g"), F.col("d.doc_id") == F.col("g.id"), "left_anti")
+    """``docs`` with one row of each group; all columns stay.
+
+    It is the row with the smallest doc_id (null last). Each row is judged by its own text, so an
+    unrelated text stays even if its doc_id is that of a copy. ``docs`` is written first, as its rows are numbered.
+    """
+    row = "_" * (1 + max(map(len, docs.columns)))  # a name that no column has
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "documents")
+    found, classes = _classes(numbered.select(F.col(row).alias("doc_id"), "text"), words, similarity)
+    members = found.where("size > 0").select(F.col("doc_id").alias(row), "size", "key").join(classes, ["key", "size"]).select(row, "group")
+    members = members.join(numbered.select(row, F.col("doc_id").alias("id")), row)
+    stays = members.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", F.col(row).alias("row")))["row"].alias("stays"))
+    gone = members.join(stays, "group").where(F.col(row) != F.col("stays")).select(row)
+    return numbered.join(gone.hint("shuffle_hash"), row, "left_anti").drop(row)

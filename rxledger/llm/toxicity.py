@@ -58,13 +58,14 @@ def _documents_per_term(part: pa.RecordBatch, stem: int) -> tuple[np.ndarray, np
     return _summed(np.concatenate(own), toxic, ~toxic)
 
 
-def fit_toxic_words(sample: pa.Table, stem: int = 5, prior: float = 500.0, flat: float = 0.5, least_z: float = 3.5, cost: float = 1.0) -> ToxicWords:
+def fit_toxic_words(sample: pa.Table, stem: int = 5, prior: float = 500.0, flat: float = 0.5, cost: float = 1.0) -> ToxicWords:
     """Learn word scores from documents with ``label`` 1 (toxic) or 0.
 
     Counts are of documents per word; near copies count once, or their every word
     would look toxic. The Dirichlet prior gives each word ``flat`` counts and its
-    overall share of ``prior`` more. Words less than ``least_z`` standard errors
-    above zero don't count as toxic.
+    overall share of ``prior`` more. A word counts as toxic if it is far enough above
+    zero: the more documents there are, the more standard errors it takes, as more words
+    get far by chance. With so few labels that no word does, the clearest words count.
     """
     sample = without_near_copies(sample)
     toxic = np.asarray(sample.column("label").to_numpy(zero_copy_only=False) == 1)
@@ -75,7 +76,8 @@ def fit_toxic_words(sample: pa.Table, stem: int = 5, prior: float = 500.0, flat:
     share = flat + prior * (bad + good) / (bad + good).sum()
     odds = np.log((bad + share) / (bad.sum() + share.sum() - bad - share)) - np.log((good + share) / (good.sum() + share.sum() - good - share))
     z = odds / np.sqrt(1 / (bad + share) + 1 / (good + share))
-    found = (z > least_z) & (keys > 0)
+    least = min(np.sqrt(np.log(len(toxic)) + 3), 0.9 * z.max(where=keys > 0, initial=0.0))
+    found = (z > least) & (keys > 0)
     order = np.argsort(keys[found])
     model = ToxicWords(keys[found][order], np.minimum(odds[found][order], 8.0), cost, 1.0, stem)
     hits, n_words = [], 0

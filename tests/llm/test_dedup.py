@@ -124,10 +124,12 @@ def test_prefixes_share_more_neighbours_than_others_can_part(similarity):
 
 def test_one_document_of_each_similar_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
-    docs = spark.createDataFrame(rows([text, text + " end", "other words here", None]) + [(None, text, "x", 7)], DOCS)
+    texts = [(None, text), (1, text), (2, text + " end"), (2, "other words here"), (3, None), (3, None), (4, "other words here"), (None, "words of its own")]
+    docs = spark.createDataFrame([(i, t, "x", 7) for i, t in texts], DOCS)
     left = drop_similar(docs)
     assert left.columns == docs.columns
-    assert {r.doc_id for r in left.collect()} >= {0, 2, 3} and 1 not in {r.doc_id for r in left.collect()}
+    want = [(1, text), (2, "other words here"), (3, None), (3, None), (None, "words of its own")]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in left.collect()))) == sorted(map(str, want))
 
 
 def test_empty_tables_give_no_rows(spark):

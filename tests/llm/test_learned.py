@@ -55,6 +55,16 @@ def test_toxic_passages_of_odd_texts(spark):
     assert score_toxicity(docs, nothing).where("score > 0").count() == 0
 
 
+def test_few_toxic_labels_still_rank_texts(spark):
+    # Invented: "zonk" is the only toxic word.
+    texts = [f"one{i} two three four{i} five{i}" + " zonk" * (i < 2) for i in range(12)]
+    model = fit_toxic_words(pa.table({"text": texts, "label": [int(i < 2) for i in range(12)]}))
+    docs = spark.createDataFrame([(1, "six seven zonk"), (2, "six seven two")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
+    assert got[1] > got[2]
+    assert len(fit_toxic_words(pa.table({"text": ["", " "], "label": [1, 0]})).keys) == 0
+
+
 def test_mixed_languages_are_found(spark):
     # Invented languages with different letters.
     rows = [(i, "ab ba aab bba " * 9, "x") for i in range(0, 40, 2)] + [(i, "cd dc ccd ddc " * 9, "y") for i in range(1, 40, 2)]
