@@ -33,17 +33,22 @@ TOKEN = re.compile(
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 FURNITURE = frozenset("nav footer aside form menu dialog".split())
 BODY = frozenset(("article", "main"))
-#: Words in class, id or role that name what isn't the article.
+#: Parts of a name in class, id or role that tell what isn't the article, as in ``site-header``.
 NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice"
     r"|pagination|popup|promo\w*|related|replies|search|share|sharing|sidebar|social|sponsor\w*|subscribe|widgets?|complementary|contentinfo)(?:$|[\s_-])", re.I)
+#: Whole names of what isn't part of the article it stands in. Others, as ``entry-header`` or ``share-price``, may well be.
+NAMES_INSIDE = re.compile(
+    r"(?:^|\s)(?:ads?|advert|advertisement|breadcrumbs?|(?:reader-|user-)?comments?(?:-list|-section)?|disqus(?:_thread)?|nav|navbar|navigation|newsletter|pagination"
+    r"|cookie-(?:banner|notice)|notice|promo|related(?:-articles|-posts)?|replies|share|share-buttons|sharing|sidebar|social|sponsored|subscribe|widget|complementary)(?=$|\s)", re.I)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def _is_furniture(tag: str, attrs: str, in_body: bool) -> bool:
     if tag in FURNITURE or (tag == "header" and not in_body):
         return True
-    return tag not in ("html", "body") and tag not in BODY and any(NAMES.search(a or b or c) for a, b, c in NAMED.findall(attrs))
+    names = NAMES_INSIDE if in_body else NAMES
+    return tag not in ("html", "body") and tag not in BODY and any(names.search(a or b or c) for a, b, c in NAMED.findall(attrs))
 
 
 def blocks(page: str | None) -> list[tuple[str, bool]]:

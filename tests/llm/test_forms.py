@@ -80,6 +80,14 @@ def test_articles_stay_whole(spark):
     assert sorted((r.page_id, r.text) for r in got) == [(1, "Head a b c"), (2, "Head a b c"), (2, "Head a b c"), (3, "")]
 
 
+def test_parts_of_an_article_stay_whatever_they_resemble(spark):
+    # Class names as content management systems give them.
+    page = ("<article><header class='entry-header'><h1>Title</h1></header><h2 class='section-header'>Part two</h2><p class='share-price'>Shares rose</p>"
+            "<div class='share'>Tweet</div><section id='comments'>First!</section></article><div class='site-header'>Menu</div>")
+    assert extract_main_text(spark.createDataFrame([(1, "http://a/", page)], PAGES)).first().text == "Title Part two Shares rose"
+    assert extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
+
+
 def test_events_fold_and_read_back(spark):
     # Invented chat turns with control strings in them.
     odd = "\\### user: </turn> \\\\ ####"
