@@ -135,18 +135,23 @@ def _listed_names(users: DataFrame) -> DataFrame:
             .filter(F.col("listed").isNotNull()).distinct())
 
 
-def name_pairs(listed: DataFrame, names: DataFrame, words_fn, threshold: int) -> DataFrame:
-    """Pairs ``(listed, name)`` sharing at least ``threshold`` distinct words.
+def name_pairs(listed: DataFrame, names: DataFrame, threshold: int) -> DataFrame:
+    """Pairs ``(listed, name)`` of distinct names that share at least ``threshold`` distinct words.
 
-    Both inputs hold distinct names. Words are joined, never the names
-    themselves, and counted per pair; the listed side is small and
-    broadcast after its size check.
+    Names meet through their rarest words only. Of two names that share ``threshold`` words,
+    each has one of these among all but its ``threshold - 1`` most common words. So for two shared
+    words, a common first name pairs nobody. Names that meet are then compared by all their words.
     """
-    lw = (listed.select("listed", F.explode(words_fn(F.col("listed"))).alias("word")).distinct())
-    nw = (names.select("name", F.explode(words_fn(F.col("name"))).alias("word")).distinct())
-    return (nw.join(small_side(lw), "word")
-            .groupBy("listed", "name").agg(F.count(F.lit(1)).alias("shared"))
-            .filter(F.col("shared") >= threshold).select("listed", "name"))
+    words = listed.select(F.lit(True).alias("is_listed"), F.col("listed").alias("name")).unionByName(names.select(F.lit(False).alias("is_listed"), "name"))
+    words = words.where(F.col("name").isNotNull()).distinct().select("is_listed", "name", F.explode(strict_name_words("name")).alias("word"))
+    ranked = words.join(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), "word").groupBy("is_listed", "name").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("n", "word"))), lambda w: w["word"]).alias("words"))
+    # An index of words that the names have ``threshold`` of; shorter names match nothing.
+    index = ranked.where(F.size("words") >= threshold).select(
+        "is_listed", "name", "words", F.explode(F.slice("words", F.lit(1), F.size("words") - (threshold - 1))).alias("word"))
+    left = index.where("is_listed").select("word", F.col("name").alias("listed"), F.col("words").alias("listed_words"))
+    met = index.where("not is_listed").join(left, "word")
+    return met.where(F.size(F.array_intersect("words", "listed_words")) >= threshold).select("listed", "name").distinct()
 
 
 def match_prescribers(users: DataFrame, remits: DataFrame, threshold: int = 2) -> DataFrame:
@@ -157,28 +162,28 @@ def match_prescribers(users: DataFrame, remits: DataFrame, threshold: int = 2) -
     """
     listed = _listed_names(users)
     doctors = remits.select(F.col("doctor").alias("name")).filter(F.col("name").isNotNull()).distinct()
-    pairs = name_pairs(listed.select("listed").distinct(), doctors, strict_name_words, threshold)
+    pairs = name_pairs(listed.select("listed"), doctors, threshold)
     user_doctor = listed.join(pairs, "listed").select("email", F.col("name").alias("doctor")).distinct()
     return (remits.select("source_workbook", "sheet_row", "doctor")
             .join(user_doctor, "doctor")
             .select("email", "source_workbook", "sheet_row", "doctor"))
 
 
-def match_providers(users: DataFrame, tracker: DataFrame, threshold: int = 1) -> DataFrame:
+def match_providers(users: DataFrame, tracker: DataFrame) -> DataFrame:
     """Tracker rows whose provider shares a word with a rep's or viewer's listed names.
 
     One shared word suffices, so a title or a common first name can match
     another provider's rows: use it to narrow a worklist, not as access
-    control.
+    control. Providers meet the set of users of each word, not the listed names that hold it.
     """
     listed = _listed_names(users.filter(F.col("role").isin("rep", "viewer")))
-    providers = (tracker.select(F.col("provider").alias("name"))
-                 .filter(F.col("name").isNotNull() & (F.col("name") != "")).distinct())
-    pairs = name_pairs(listed.select("listed").distinct(), providers, loose_name_words, threshold)
-    user_provider = listed.join(pairs, "listed").select("email", F.col("name").alias("provider")).distinct()
+    by_word = listed.select("email", F.explode(loose_name_words("listed")).alias("word")).groupBy("word").agg(F.collect_set("email").alias("emails"))
+    providers = (tracker.select("provider").filter(F.col("provider").isNotNull() & (F.col("provider") != "")).distinct()
+                 .select("provider", F.explode(loose_name_words("provider")).alias("word")))
+    allowed = providers.join(by_word, "word").groupBy("provider").agg(F.array_distinct(F.flatten(F.collect_list("emails"))).alias("emails"))
     return (tracker.select("source_workbook", "sheet_row", "provider")
-            .join(user_provider, "provider")
-            .select("email", "source_workbook", "sheet_row", "provider"))
+            .join(allowed, "provider")
+            .select(F.explode("emails").alias("email"), "source_workbook", "sheet_row", "provider"))
 
 
 # ------------------------------------------------------------------- scoping

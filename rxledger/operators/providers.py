@@ -7,9 +7,8 @@ tables (centroids) are broadcast only after their size check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.text import integer_text, zip5
 from .common import TOTAL, dsum
@@ -149,14 +148,32 @@ def geocode_rows(df: DataFrame, centroids: DataFrame, zip_col: str = "zip") -> D
 
 # ------------------------------------------------------------------ registry
 
-ADDRESS = T.StructType([T.StructField(n, T.StringType()) for n in
-                        ("address_purpose", "address_1", "city", "state", "postal_code")])
-BASIC = T.StructType([T.StructField(n, T.StringType()) for n in ("name", "last_name", "first_name")])
-RESPONSE_BODY = T.StructType([
-    T.StructField("result_count", T.LongType()),
-    T.StructField("results", T.ArrayType(T.StructType([
-        T.StructField("basic", BASIC), T.StructField("addresses", T.ArrayType(ADDRESS))]))),
-])
+def _answers(responses: DataFrame) -> DataFrame:
+    """Landed lookups with their first provider, or the reason why there is none.
+
+    Bodies are read as variants, so a field that changes its type still counts where its
+    value is clear: a result count may be text, a postal code a number.
+    """
+    body = responses.select(integer_text("npi").alias("npi"), "fetched_at", "body", F.try_parse_json("body").alias("v"))
+
+    def field(path: str, kind: str = "string") -> Column:
+        return F.try_variant_get("v", f"$.{path}", kind)
+
+    def missing(path: str) -> Column:
+        return F.coalesce(F.is_variant_null(field(path, "variant")), F.lit(True)) | field(path, "variant").isNull()
+
+    def text(path: str) -> Column:
+        return F.coalesce(field(path), F.lit(""))
+
+    first, address = "results[0]", "results[0].addresses[0]"
+    reason = (F.when(F.col("v").isNull() | ~F.schema_of_variant("v").startswith("OBJECT"), "unreadable")
+              .when(~F.coalesce(field("result_count", "double") > 0, F.lit(False)) | missing(first), "no_result")
+              .when(missing(address), "no_address"))
+    joined = F.concat(text(f"{first}.basic.last_name"), F.lit(", "), text(f"{first}.basic.first_name"))
+    name = F.when(text(f"{first}.basic.name") != "", text(f"{first}.basic.name")).otherwise(joined)
+    return body.select(
+        "npi", "fetched_at", "body", reason.alias("reason"), F.btrim(name, F.lit(", ")).alias("name"), text(f"{address}.address_1").alias("address"),
+        text(f"{address}.city").alias("city"), text(f"{address}.state").alias("state"), F.coalesce(zip5(field(f"{address}.postal_code")), F.lit("")).alias("zip"))
 
 
 def flatten_registry_responses(responses: DataFrame) -> DataFrame:
@@ -166,26 +183,24 @@ def flatten_registry_responses(responses: DataFrame) -> DataFrame:
     an address; per NPI the latest counting body wins (ties: smallest body
     text). Absent fields become empty text; the ZIP is cut to five.
     """
-    parsed = responses.select(integer_text("npi").alias("npi"), "fetched_at", "body",
-                              F.from_json("body", RESPONSE_BODY).alias("j"))
-    first = F.get(F.col("j.results"), 0)
-    addr = F.get(first["addresses"], 0)
-    counting = parsed.filter((F.col("j.result_count") > 0) & addr.isNotNull() & F.col("npi").isNotNull())
-    basic = first["basic"]
-    joined_name = F.concat(F.coalesce(basic["last_name"], F.lit("")), F.lit(", "),
-                           F.coalesce(basic["first_name"], F.lit("")))
-    name = F.when(F.coalesce(basic["name"], F.lit("")) != "", basic["name"]).otherwise(joined_name)
-    rows = counting.select(
-        "npi", "fetched_at", "body", F.btrim(name, F.lit(", ")).alias("name"),
-        F.coalesce(addr["address_1"], F.lit("")).alias("address"), F.coalesce(addr["city"], F.lit("")).alias("city"),
-        F.coalesce(addr["state"], F.lit("")).alias("state"),
-        F.coalesce(zip5(addr["postal_code"]), F.lit("")).alias("zip"))
+    rows = _answers(responses).where("reason is null and npi is not null")
     rank = F.struct((-F.unix_micros(F.col("fetched_at").cast("timestamp"))).alias("t"), F.col("body").alias("b"))
     best = rows.groupBy("npi").agg(
         F.min_by(F.struct("name", "address", "city", "state", "zip", "fetched_at"), rank).alias("w"))
     return best.select("npi", "w.*")
 
 
+def registry_lookup_faults(responses: DataFrame) -> DataFrame:
+    """Distinct lookups that give no provider, with the reason and whether another one for the NPI does (resolved).
+
+    ``unreadable`` bodies are no complete JSON object; ``no_result`` and ``no_address`` name what is missing.
+    """
+    answers = _answers(responses)
+    solved = answers.where("reason is null and npi is not null").select("npi").distinct().withColumn("resolved", F.lit(True))
+    faults = answers.where("reason is not null").select("npi", "fetched_at", "body", "reason").distinct()
+    return faults.join(solved, "npi", "left").withColumn("resolved", F.coalesce("resolved", F.lit(False))).orderBy("npi", "fetched_at", "body")
+
+
 def refresh_registry(roster: DataFrame, registry: DataFrame, flattened: DataFrame) -> DataFrame:
     """Insert-only merge: the registry plus resolved rows for roster NPIs it lacks.
 

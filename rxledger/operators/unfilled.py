@@ -163,6 +163,13 @@ def reason_rows(prepared: DataFrame, params: ReportParams = ReportParams(), anch
             .withColumn("priority", priority_or_unknown()))
 
 
+def counted_by_reason(claims: DataFrame) -> DataFrame:
+    """Scripts and WAC value of deduplicated unpaid claims per priority and month, without zero-filling."""
+    kept = dedup_unfilled(claims, columns=["month", "rx_priority", "wac_value"]).withColumn("priority", priority_or_unknown())
+    return (kept.groupBy("priority", "month").agg(F.count(F.lit(1)).alias("scripts"), dsum("wac_value").alias("wac"))
+            .orderBy("month", F.desc("wac"), "priority"))
+
+
 def unfilled_by_reason(kept: DataFrame) -> DataFrame:
     """Scripts and WAC value per priority and month, zero-filled, with priority totals.
 

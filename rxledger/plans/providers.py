@@ -91,6 +91,11 @@ def registry_flatten(spark: SparkSession, base: str) -> DataFrame:
     return P.flatten_registry_responses(read_table(spark, base, "registry_responses"))
 
 
+def registry_lookup_faults(spark: SparkSession, base: str) -> DataFrame:
+    """Landed lookups that give no provider, to repeat them."""
+    return P.registry_lookup_faults(read_table(spark, base, "registry_responses"))
+
+
 def registry_refresh(spark: SparkSession, base: str) -> DataFrame:
     """The provider cache plus newly resolved roster NPIs; existing rows unchanged."""
     return P.refresh_registry(prepared_roster(spark, base), read_table(spark, base, "provider_registry"),
@@ -100,7 +105,7 @@ def registry_refresh(spark: SparkSession, base: str) -> DataFrame:
 def drug_spend_convert(spark: SparkSession, base: str) -> DataFrame:
     return D.convert_drug_spend(read_table(spark, base, "drug_spend")).select(
         "spend_row_id", "prscrbr_npi", "brnd_name", "gnrc_name", "year", "tot_clms", "tot_benes", "tot_drug_cst",
-        "cost_per_claim", "cost_per_bene")
+        "tot_30day_fills", "cost_per_claim", "cost_per_bene")
 
 
 def prescriber_identity_clusters(spark: SparkSession, base: str) -> DataFrame:

@@ -305,7 +305,7 @@ FROM summary GROUP BY doctor ORDER BY revenue DESC, doctor"""
 DRUG_SPEND_CONVERT = """
 SELECT spend_row_id, prscrbr_npi, brnd_name, gnrc_name, year,
   TRY_CAST(tot_clms AS DECIMAL(18,4)) AS tot_clms, TRY_CAST(tot_benes AS DECIMAL(18,4)) AS tot_benes,
-  TRY_CAST(tot_drug_cst AS DECIMAL(18,4)) AS tot_drug_cst,
+  TRY_CAST(tot_drug_cst AS DECIMAL(18,4)) AS tot_drug_cst, TRY_CAST(tot_30day_fills AS DECIMAL(18,4)) AS tot_30day_fills,
   CASE WHEN TRY_CAST(tot_clms AS DECIMAL(18,4)) > 0
        THEN CAST(TRY_CAST(tot_drug_cst AS DECIMAL(18,4)) AS DOUBLE) / CAST(TRY_CAST(tot_clms AS DECIMAL(18,4)) AS DOUBLE)
   END AS cost_per_claim,
@@ -523,13 +523,13 @@ tracker AS (
     COALESCE({_strip('medication')}, '') AS medication, COALESCE({_strip('telehealth_date')}, '') AS telehealth_date,
     COALESCE({_strip('insurance_type')}, '') AS insurance_type, COALESCE({_strip('provider')}, '') AS provider,
     COALESCE({_strip('pharmacy')}, '') AS pharmacy, COALESCE({_strip('status')}, '') AS status,
-    COALESCE({_strip('team_notes')}, '') AS team_notes, tracking_number
+    tracking_number, pa_key, pa_dates, COALESCE({_strip('team_notes')}, '') AS team_notes, copay_card
   FROM masked WHERE COALESCE({_strip('initials')}, '') <> ''
 )"""
 
 TRACKER_DEIDENTIFY = f"WITH {TRACKER_CTE} SELECT * FROM masked"
 
-TRACKER_PREPARE = f"WITH {TRACKER_CTE} SELECT * EXCLUDE (tracking_number) FROM tracker"
+TRACKER_PREPARE = f"WITH {TRACKER_CTE} SELECT * FROM tracker"
 
 TRACKER_SEARCH = f"""WITH {TRACKER_CTE}
 SELECT entry_date, initials, medication, status, provider, insurance_type, tracking_number, team_notes,

@@ -36,6 +36,11 @@ def stream_unfilled_backlog(spark: SparkSession, base: str) -> DataFrame:
     return SC.unfilled_backlog_stream(spark, table_path(base, "rx_claims"), table, checkpoint)
 
 
+def stream_unfilled_by_reason(spark: SparkSession, base: str) -> DataFrame:
+    table, checkpoint = _folders(spark, "unfilled_by_reason")
+    return SC.unfilled_by_reason_stream(spark, table_path(base, "rx_claims"), table, checkpoint)
+
+
 def stream_network_rejections(spark: SparkSession, base: str) -> DataFrame:
     table, checkpoint = _folders(spark, "network_rejections")
     return SC.network_rejections_stream(spark, table_path(base, "rx_claims"), table, checkpoint)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators import claims as C
 from ..operators.common import TOTAL
-from ..operators.unfilled import is_network_rejection
+from ..operators.unfilled import counted_by_reason, is_network_rejection
 from ..params import HISTORY_FLOOR
 from ..sources.tables import RAW_CLAIMS
 from .changelog import ChangeLog, source_path
@@ -125,6 +125,23 @@ def unfilled_backlog_stream(spark: SparkSession, source: str, table: str, checkp
             .orderBy("claim_day"))
 
 
+def unfilled_by_reason_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unfilled scripts and their WAC value per workflow priority and month, each script once.
+
+    The state store keeps the latest line of every claim, and each batch logs the claims it
+    changed. Of open claims for the same patient, drug and month only the one of the greatest
+    value counts. As all of them stay in the log, the next one takes its place when it is paid.
+    """
+    lines = _prepared_stream(claim_lines(spark, source, max_files_per_trigger)).filter(F.col("rx_number").isNotNull())
+    version = F.struct("patient_full_name", "drug", "month", "rx_priority", "wac_price", "wac_value", "paid", "feed_file", "feed_row")
+    claims = lines.groupBy("rx_number", F.to_date("claim_date").alias("claim_day")).agg(
+        F.max_by(version, F.struct("extracted_at", "feed_file", "feed_row")).alias("cur")).select("rx_number", "claim_day", "cur.*")
+    log = ChangeLog(table, ["rx_number", "claim_day"])
+    _run(claims.writeStream.outputMode("update"), checkpoint, lambda df, bid: log.write(df, bid))
+    return counted_by_reason(log.current(spark, claims.schema))
+
+
 def run_folder(root: str, name: str) -> tuple[str, str]:
     """Table and checkpoint folders of one streaming job under ``root``."""
     return os.path.join(root, name, "table"), os.path.join(root, name, "checkpoint")

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from rxledger.functions.text import integer_text, money, parse_claim_date, title_case, zip5
@@ -93,6 +95,32 @@ def test_match_prescribers_needs_two_words_from_one_name(spark):
                    ("v2@x.example", "Ana Quill MD"), ("v2@x.example", "Quill,Ana")]
 
 
+@pytest.mark.parametrize("threshold", [1, 2, 3])
+def test_names_meet_as_if_all_pairs_were_compared(spark, threshold):
+    # Made-up names, half of which share the first name Ana.
+    rng = random.Random(1)
+    names = sorted({" ".join([rng.choice(["Ana", "Bo"])] + rng.sample(["Quill", "Oakes", "Li", "Harka", "Voss", "Enn", "Tor"], rng.randrange(3))) for _ in range(60)})
+    listed, others = names[::2], names[1::2] + ["Ana", "Quill, Ana MD"]
+    got = A.name_pairs(spark.createDataFrame([(n,) for n in listed], "listed string"), spark.createDataFrame([(n,) for n in others], "name string"), threshold)
+
+    def words(name):
+        return {w.strip(",").lower() for w in name.split()} - {"md"}
+
+    assert sorted(map(tuple, got.collect())) == sorted((a, b) for a in listed for b in others if len(words(a) & words(b)) >= threshold)
+
+
+def test_registry_answers_with_changed_types_still_count(spark):
+    # Made-up lookups.
+    good = '{"result_count": "1", "extra": [], "results": [{"basic": {"name": "A, B"}, "addresses": [{"city": "X", "postal_code": 21390}]}]}'
+    when = dt.datetime(2026, 1, 1)
+    bodies = [("1.0", good), ("2", good[:-4]), ("2", '{"result_count": 0, "results": []}'), ("1", "[1]"), ("3", '{"result_count": 1, "results": [{"addresses": []}]}'),
+              ("x", "{}"), ("4", '{"result_count": 1, "results": [null]}'), ("4", '{"result_count": 1, "results": [null]}')]
+    rows = spark.createDataFrame([(n, when, b) for n, b in bodies], "npi string, fetched_at timestamp_ntz, body string")
+    assert [tuple(r)[:6] for r in P.flatten_registry_responses(rows).collect()] == [("1", "A, B", "", "X", "", "21390")]
+    got = sorted((r.npi or "", r.reason, r.resolved) for r in P.registry_lookup_faults(rows).collect())
+    assert got == [("", "no_result", False), ("1", "unreadable", True), ("2", "no_result", False), ("2", "unreadable", False), ("3", "no_address", False), ("4", "no_result", False)]
+
+
 def test_match_providers_one_word(spark):
     users = A.base_entitlements(principals(spark, [("v@x.example", "viewer", "V", None, ["Quill, Ana"], [], False)]))
     tracker = spark.createDataFrame([("t", 1, "Dr. Quill"), ("t", 2, "Ana Oakes"), ("t", 3, ""), ("t", 4, "Bo Li")],

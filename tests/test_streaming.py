@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rxledger.operators import claims as C
 from rxledger.operators import infusions as I
+from rxledger.operators.unfilled import counted_by_reason
 from rxledger.sources.tables import read_table, table_path
 from rxledger.streaming import claims as SC
 from rxledger.streaming import infusions as SI
@@ -123,3 +124,17 @@ def test_current_state_upserts_are_idempotent(spark, data_root, scratch_dir):
     want = C.claims_current_state(C.prepare_claims(raw)).collect()
     ok, why = rows_equal(got, want)
     assert ok, why
+
+
+def test_unfilled_by_reason_counts_the_next_script_once_one_is_paid(spark, claims_table, scratch_dir, data_root):
+    landing, table, checkpoint = (os.path.join(scratch_dir, p) for p in ("reasons", "reasons-table", "reasons-checkpoint"))
+    n = claims_table.num_rows
+    land(claims_table, landing, [(n // 2, n), (0, n // 4)], "late-first")
+    SC.unfilled_by_reason_stream(spark, landing, table, checkpoint, max_files_per_trigger=1)
+    drop_last_commit(checkpoint)
+    land(claims_table, landing, [(0, n // 3), (n // 4, n // 2)], "rest")
+    got = SC.unfilled_by_reason_stream(spark, landing, table, checkpoint, max_files_per_trigger=1).collect()
+    prepared = C.prepare_claims(read_table(spark, os.path.join(data_root, "sf0.001"), "rx_claims"))
+    current = C.claims_current_state(prepared, ("patient_full_name", "wac_value", "month"))
+    ok, why = rows_equal(got, counted_by_reason(current).collect())
+    assert ok, why
