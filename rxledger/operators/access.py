@@ -174,16 +174,41 @@ def match_providers(users: DataFrame, tracker: DataFrame) -> DataFrame:
 
     One shared word suffices, so a title or a common first name can match
     another provider's rows: use it to narrow a worklist, not as access
-    control. Providers meet the set of users of each word, not the listed names that hold it.
+    control.
+    """
+    return (tracker.select("source_workbook", "sheet_row", "provider")
+            .join(provider_users(users, tracker), "provider")
+            .select(F.explode("emails").alias("email"), "source_workbook", "sheet_row", "provider"))
+
+
+def provider_users(users: DataFrame, tracker: DataFrame) -> DataFrame:
+    """For each distinct provider, the reps and viewers with a listed name that shares a word with it.
+
+    Providers meet the set of users of each word, not the listed names that hold it.
     """
     listed = _listed_names(users.filter(F.col("role").isin("rep", "viewer")))
     by_word = listed.select("email", F.explode(loose_name_words("listed")).alias("word")).groupBy("word").agg(F.collect_set("email").alias("emails"))
     providers = (tracker.select("provider").filter(F.col("provider").isNotNull() & (F.col("provider") != "")).distinct()
                  .select("provider", F.explode(loose_name_words("provider")).alias("word")))
-    allowed = providers.join(by_word, "word").groupBy("provider").agg(F.array_distinct(F.flatten(F.collect_list("emails"))).alias("emails"))
-    return (tracker.select("source_workbook", "sheet_row", "provider")
-            .join(allowed, "provider")
-            .select(F.explode("emails").alias("email"), "source_workbook", "sheet_row", "provider"))
+    return providers.join(by_word, "word").groupBy("provider").agg(F.array_distinct(F.flatten(F.collect_list("emails"))).alias("emails"))
+
+
+def principal_tracker(users: DataFrame, tracker: DataFrame) -> DataFrame:
+    """Per user with partner-report access: the tracker rows of each status they may see, and the latest entry date.
+
+    Rows are counted per provider and status first, so no tracker row is repeated for
+    the users who see it. Administrators see all rows, others those of their providers.
+    """
+    counted = tracker.groupBy("provider", "status").agg(F.count(F.lit(1)).alias("entries"), F.max("entry_date").alias("last_entry"))
+
+    def summed(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy(*keys, "status").agg(F.sum("entries").alias("entries"), F.max("last_entry").alias("last_entry"))
+
+    allowed = users.where("remit_access")
+    admins = allowed.where("role = 'admin'").select("email", F.lit("all").alias("sees"))
+    everything = summed(counted.withColumn("sees", F.lit("all")), "sees").join(admins, "sees").select("email", "status", "entries", "last_entry")
+    own = counted.join(provider_users(allowed, counted), "provider").select(F.explode("emails").alias("email"), "status", "entries", "last_entry")
+    return everything.unionByName(summed(own, "email")).orderBy("email", F.desc("entries"), "status")
 
 
 # ------------------------------------------------------------------- scoping

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import integer_text, zip5
+from ..functions.text import integer_text, strip_ws, zip5
 from .common import TOTAL, dsum
 
 
@@ -56,6 +56,27 @@ def onboarding_kpis(activity: DataFrame) -> DataFrame:
                         F.count_if(F.col("status") == "No Scripts").alias("inactive"))
 
 
+def roster_gaps(roster: DataFrame, registry: DataFrame, windowed: DataFrame) -> DataFrame:
+    """What keeps prescribers off the roster or the map, largest revenue first.
+
+    ``not_on_roster``: an NPI with scripts that no roster row has. ``not_in_registry``: a roster NPI
+    without a registry entry. ``no_npi``: a doctor without an NPI in any roster row; spellings that
+    differ in case or edge spaces are one doctor. The name is the smallest spelling.
+    """
+    by_npi = windowed.where("npi is not null").groupBy("npi").agg(
+        F.count("rx_number").alias("scripts"), dsum("paid").alias("revenue"), F.min("prescriber_full_name").alias("doctor_name"))
+    listed = roster.where("npi is not null").groupBy("npi").agg(F.min("doctor_name").alias("doctor_name"))
+    unlisted = by_npi.join(listed.select("npi"), "npi", "left_anti").select(F.lit("not_on_roster").alias("gap"), "npi", "doctor_name")
+    unlocated = listed.join(registry.select("npi"), "npi", "left_anti").select(F.lit("not_in_registry").alias("gap"), "npi", "doctor_name")
+    nameless = roster.groupBy(F.lower(strip_ws("doctor_name"))).agg(F.min("doctor_name").alias("doctor_name"), F.max("npi").alias("npi")).where(
+        "npi is null").select(F.lit("no_npi").alias("gap"), "npi", "doctor_name")
+    gaps = unlisted.unionByName(unlocated).unionByName(nameless)
+    return (gaps.join(by_npi.drop("doctor_name"), "npi", "left")
+            .select("gap", "npi", "doctor_name", F.coalesce("scripts", F.lit(0)).cast("bigint").alias("scripts"),
+                    F.coalesce("revenue", F.lit(0)).cast(TOTAL).alias("revenue"))
+            .orderBy(F.desc("revenue"), "gap", "npi", "doctor_name"))
+
+
 def prescribers_per_rep(roster: DataFrame, key: str = "pcc") -> DataFrame:
     """Distinct prescriber names per coordinator (or business developer), most first."""
     return (roster.filter(F.col(key).isNotNull()).groupBy(key)

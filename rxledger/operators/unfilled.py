@@ -185,6 +185,21 @@ def unfilled_by_reason(kept: DataFrame) -> DataFrame:
                           ).orderBy(F.col("total_wac").desc(), "priority", "month")
 
 
+def reason_sheet(reasons: DataFrame) -> DataFrame:
+    """The reason breakdown as users download it: a row per priority, two columns per month, then totals.
+
+    The columns come from the months present, at most a few.
+    """
+    months = [r.month for r in reasons.select("month").distinct().orderBy("month").collect()]
+
+    def of(month: str, measure: str) -> Column:
+        return F.sum(F.when(F.col("month") == month, F.col(measure)))
+
+    return reasons.groupBy("priority").agg(
+        *[column for m in months for column in (of(m, "scripts").alias(f"{m} Scripts"), of(m, "wac").alias(f"{m} WAC"))],
+        F.max("total_scripts").alias("Total Scripts"), F.max("total_wac").alias("Total WAC")).orderBy(F.desc("Total WAC"), "priority")
+
+
 def zero_fill_grid(cells: DataFrame, key: str, months: Column, measures: dict[str, str],
                    totals: dict[str, str]) -> DataFrame:
     """Expand ``(key, month)`` cells to every month in ``months``, zero-filled, with per-key totals.

@@ -10,6 +10,7 @@ from ..operators import infusions as I
 from ..session import scratch_path, written
 from ..sources.landed import claim_file_lines, ledger_workbook_rows
 from ..sources.tables import read_table
+from ..sources.workbooks import NO_SHEET
 
 CLAIM_COLUMNS = [c for c in C.PREPARED_COLUMNS if c not in ("feed_file", "feed_row", "prescriber_city", "prescriber_state", "potential_raw")]
 LEDGER_KEY = ["source_workbook", "sheet_row"]
@@ -51,3 +52,20 @@ def ledger_workbooks_load(spark: SparkSession, base: str) -> DataFrame:
     load_ledger_workbooks(read_table(spark, base, "landed_files"), table)
     stored = "sheet_row bigint, patient string, service_day date, paid decimal(18,4), partner_paid decimal(18,4), infusions decimal(18,4), source_workbook string"
     return spark.read.schema(stored).parquet(table).select(F.col("source_workbook").alias("file_name"), *I.LEDGER_COLUMNS[1:])
+
+
+def unreadable_workbooks(files: DataFrame) -> DataFrame:
+    """Landed workbooks whose ledger can't be read, newest first: broken ones, and sound ones without the ledger sheet.
+
+    The latter list the sheets they have. Every workbook is read to its end, by the
+    reader that loads the ledger, so a workbook is either loaded or listed here.
+    """
+    faults = ledger_workbook_rows(files).where("fault is not null").select(
+        F.col("source_workbook").alias("file_name"), F.when(F.col("fault") == NO_SHEET, "no_ledger_sheet").otherwise("broken").alias("reason"), "sheets")
+    return files.select("file_name", "landed_at").join(faults, "file_name").select("file_name", "landed_at", "reason", "sheets").orderBy(
+        F.desc("landed_at"), "file_name")
+
+
+def workbook_faults(spark: SparkSession, base: str) -> DataFrame:
+    """Landed workbooks to ask the sender for again."""
+    return unreadable_workbooks(read_table(spark, base, "landed_files"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import drug_spend as D
 from ..operators import providers as P
+from ..sources.files import read_registry_json, read_roster_csv
 from ..sources.tables import read_table
 
 
@@ -102,6 +103,18 @@ def registry_refresh(spark: SparkSession, base: str) -> DataFrame:
                               registry_flatten(spark, base))
 
 
+def gaps_from_files(spark: SparkSession, base: str, roster_csv: str, registry_cache: str) -> DataFrame:
+    """Roster gaps (see :func:`rxledger.operators.providers.roster_gaps`) from a landed roster file and the registry's cache files.
+
+    The cache is filled from the landed lookups first; a missing cache counts as empty.
+    """
+    from .claims import windowed_claims
+
+    roster = P.prepare_roster(read_roster_csv(spark, roster_csv))
+    registry = P.refresh_registry(roster, read_registry_json(spark, registry_cache), registry_flatten(spark, base))
+    return P.roster_gaps(roster, registry, windowed_claims(spark, base))
+
+
 def drug_spend_convert(spark: SparkSession, base: str) -> DataFrame:
     return D.convert_drug_spend(read_table(spark, base, "drug_spend")).select(
         "spend_row_id", "prscrbr_npi", "brnd_name", "gnrc_name", "year", "tot_clms", "tot_benes", "tot_drug_cst",

@@ -17,6 +17,7 @@ import datetime as dt
 import io
 import os
 import re
+import struct
 import zipfile
 import zlib
 import xml.etree.ElementTree as ET
@@ -28,12 +29,17 @@ from pyspark.sql import functions as F
 
 # Sheet name of the landed ledger workbooks, matched exactly.
 LEDGER_SHEET = "340 B"
+NO_SHEET = "no such sheet"
 
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}Relationship"
 
-ROW_SCHEMA = "source_workbook string, sheet_row bigint, header array<string>, cells array<string>, fault string"
+ROW_SCHEMA = "source_workbook string, sheet_row bigint, header array<string>, cells array<string>, fault string, sheets array<string>"
+
+# What broken, cut-off, encrypted or foreign files raise while they are read.
+_BROKEN = (zipfile.BadZipFile, zlib.error, struct.error, EOFError, OSError, RuntimeError, ET.ParseError, LookupError, StopIteration,
+           TypeError, ValueError)
 
 # Built-in number formats that show dates or times.
 _DATE_FORMATS = {*range(14, 23), *range(45, 48)}
@@ -63,8 +69,11 @@ def _date_styles(styles: bytes) -> set[str]:
 
 
 def _shown_date(serial: str, start: dt.datetime) -> str:
-    """A date serial as ``yyyy-MM-dd``, with the time when it has one."""
-    moment = start + dt.timedelta(seconds=round(float(serial) * 86400))
+    """A date serial as ``yyyy-MM-dd``, with the time when it has one; a number that is no date stays as it is."""
+    try:
+        moment = start + dt.timedelta(seconds=round(float(serial) * 86400))
+    except OverflowError:
+        return serial
     return moment.strftime("%Y-%m-%d" if moment.time() == dt.time() else "%Y-%m-%d %H:%M:%S")
 
 
@@ -105,19 +114,27 @@ def sheet_rows(content: bytes, sheet: str) -> list[tuple[int, list[str | None]]]
         return out
 
 
+def sheet_names(content: bytes) -> list[str]:
+    """Names of a workbook's sheets in order; a part that can't be read raises, whatever it holds."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        if damaged := z.testzip():
+            raise zipfile.BadZipFile(damaged)
+        return [s.get("name") for s in _tags(z.read("xl/workbook.xml"), "sheet")]
+
+
 def _workbook(name: str, content: bytes, sheet: str) -> list[tuple]:
     """Rows of one workbook in the form of ROW_SCHEMA, or one row that names its fault."""
     try:
         rows = sheet_rows(content, sheet)
-    except (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, LookupError, StopIteration, ValueError) as broken:
-        return [(name, None, None, None, f"broken: {type(broken).__name__}")]
-    if rows is None:
-        return [(name, None, None, None, "no such sheet")]
+        if rows is None:
+            return [(name, None, None, None, NO_SHEET, sheet_names(content))]
+    except _BROKEN as broken:
+        return [(name, None, None, None, f"broken: {type(broken).__name__}", None)]
     places: dict[str, int] = {}
     for i, caption in enumerate(next((cells for number, cells in rows if number == 1), [])):
         if caption and snake(caption):
             places.setdefault(snake(caption), i)
-    return [(name, number, list(places), [cells[i] if i < len(cells) else None for i in places.values()], None)
+    return [(name, number, list(places), [cells[i] if i < len(cells) else None for i in places.values()], None, None)
             for number, cells in rows if number > 1]
 
 
@@ -126,7 +143,7 @@ def _decode(sheet: str):
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"]):
                 rows = _workbook(os.path.basename(name), bytes(content), sheet)
-                yield pd.DataFrame(rows, columns=["source_workbook", "sheet_row", "header", "cells", "fault"]).astype({"sheet_row": "Int64"})
+                yield pd.DataFrame(rows, columns=["source_workbook", "sheet_row", "header", "cells", "fault", "sheets"]).astype({"sheet_row": "Int64"})
     return run
 
 
@@ -141,11 +158,11 @@ def decode_workbooks(files: DataFrame, sheet: str, columns: list[str]) -> DataFr
     first counts. ``columns`` names the wanted columns in snake case
     (``Number of Infusions`` is ``number_of_infusions``); a column a workbook
     lacks is null in its rows. A workbook that is broken or lacks the sheet has one
-    row without a number, whose ``fault`` says why.
+    row without a number, whose ``fault`` says why; in the latter case ``sheets`` names those it has.
     """
     rows = files.select("name", "content").mapInPandas(_decode(sheet), ROW_SCHEMA)
-    keyed = rows.select("source_workbook", "sheet_row", "fault", F.map_from_arrays("header", "cells").alias("_m"))
-    return keyed.select("source_workbook", "sheet_row", *[F.col("_m")[c].alias(c) for c in columns], "fault")
+    keyed = rows.select("source_workbook", "sheet_row", "fault", "sheets", F.map_from_arrays("header", "cells").alias("_m"))
+    return keyed.select("source_workbook", "sheet_row", *[F.col("_m")[c].alias(c) for c in columns], "fault", "sheets")
 
 
 def ingest_workbooks(spark: SparkSession, folder: str, sheet: str, columns: list[str],
@@ -153,4 +170,4 @@ def ingest_workbooks(spark: SparkSession, folder: str, sheet: str, columns: list
     """Rows of ``sheet`` from every sound workbook under ``folder`` (see :func:`decode_workbooks`)."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     rows = decode_workbooks(files.withColumnRenamed("path", "name"), sheet, columns)
-    return rows.filter(F.col("fault").isNull()).drop("fault")
+    return rows.filter(F.col("fault").isNull()).drop("fault", "sheets")

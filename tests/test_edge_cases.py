@@ -245,11 +245,10 @@ def test_providers_by_zip_first_five_names(spark):
 
 def test_facet_values_counts(spark):
     from rxledger.operators.facets import facet_values
-    reps = spark.createDataFrame([("a",), ("b",), ("a",), (None,)], "rep string")
+    reps = spark.createDataFrame([("a", "a"), ("b", None), ("a", ""), (None, "a")], "rep string, team string")
     st = spark.createDataFrame([("",), ("x",)], "status string")
-    got = sorted(tuple(r) for r in facet_values({"rep": (reps, "rep"), "status": (st, "status")},
-                                                omit_empty=("status",)).collect())
-    assert got == [("rep", "a", 2), ("rep", "b", 2), ("status", "x", 1)]
+    got = sorted(tuple(r) for r in facet_values([(reps, {"rep": "rep", "team": "team"}), (st, {"status": "status"})], omit_empty=("status",)).collect())
+    assert got == [("rep", "a", 2), ("rep", "b", 2), ("status", "x", 1), ("team", "", 2), ("team", "a", 2)]
 
 
 def test_roster_npi(spark):

@@ -67,6 +67,16 @@ def test_workbooks_become_dated_ledger_rows(spark, scratch_dir):
     assert [(r.source_workbook, r.sheet_row, r.patient, r.service_day, float(r.paid)) for r in rows] == [("good.xlsx", 3, "A.B.", dt.date(2026, 5, 1), 12.5)]
 
 
+def test_unreadable_workbooks_are_listed_with_their_sheets(spark):
+    good, other = workbook("340 B"), workbook("340 B old")
+    damaged = other.replace(b"<xf numFmtId=", b"<xf numFmtIe=")  # its checksum no longer fits
+    landed = files(spark, ("good.xlsx", good), ("other.xlsx", other), ("damaged.xlsx", damaged), ("cut.xlsx", good[:-40]), ("empty.xlsx", b""),
+                   ("text.xlsx", b"a,b\n1,2\n"), ("other.csv", b"x"))
+    got = [(r.file_name, r.reason, r.sheets) for r in landing.unreadable_workbooks(landed).collect()]
+    assert got == [("cut.xlsx", "broken", None), ("damaged.xlsx", "broken", None), ("empty.xlsx", "broken", None),
+                   ("other.xlsx", "no_ledger_sheet", ["340 B old"]), ("text.xlsx", "broken", None)]
+
+
 def test_nightly_run_repeats(spark, odd, scratch_dir):
     first, second = (sorted(map(tuple, refresh.refresh(spark, odd, f"{scratch_dir}/{run}").collect()), key=str) for run in "ab")
     assert first == second and len(first) == 12

@@ -20,7 +20,8 @@ from rxledger.streaming.claims import incremental_load
 from .compare import rows_equal
 
 # Jobs that run actions while planning (model fitting, iterative clustering, writes).
-ACTING = {"unfilled_fill_propensity", "prescriber_identity_clusters", "report_bundle_export", "entitlements"}
+ACTING = {"unfilled_fill_propensity", "prescriber_identity_clusters", "report_bundle_export", "entitlements", "report_downloads",
+          "principal_tracker"}
 
 JOBS = sorted(
     (f"{m.__name__.rsplit('.', 1)[1]}.{name}", fn)
@@ -72,6 +73,12 @@ def test_reason_report_and_deduplicated_claims_read_little(spark, data_root):
     assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
 
 
+def test_filter_choices_read_each_table_once(spark, data_root):
+    plan = physical(exports.facet_values(spark, os.path.join(data_root, "sf0.001")))
+    first_part = plan.split("== Initial Plan ==")[0]
+    assert first_part.count("remittances.parquet") <= 2  # the values, and again for their number until the exchange is reused
+
+
 def test_reports_from_a_stored_claims_table_equal_those_from_landed_lines(spark, data_root, scratch_dir):
     base = os.path.join(data_root, "sf0.001")
     batch, stream = os.path.join(scratch_dir, "batch"), os.path.join(scratch_dir, "stream")
