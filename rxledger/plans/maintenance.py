@@ -68,9 +68,10 @@ def fixed_width(df: DataFrame, widths: dict[str, int], keep: tuple[str, ...] = (
 
 
 def write_console_report(spark: SparkSession, base: str, path: str) -> int:
-    """The console monthly summary as fixed-width text, with its rejected-line quarantine beside it."""
+    """The console monthly summary as fixed-width text, with its figures as a table and the rejected lines beside it."""
     lines = C.strict_claim_lines(read_table(spark, base, "rx_claims"))
-    summary = U.console_monthly_summary(lines)
+    U.console_monthly_summary(lines).write.mode("errorifexists").parquet(os.path.join(path, "figures"))
+    summary = spark.read.parquet(os.path.join(path, "figures"))
     widths = {"month": 8, "paid_total": 18, "program_cost": 18, "spread": 18, "unfilled_wac": 18}
     header = spark.createDataFrame([(" ".join(n.rjust(w) for n, w in widths.items()), 0, "")],
                                    "value string, _o int, _m string")

@@ -15,13 +15,13 @@ from rxledger.sources import files, sinks
 from .compare import rows_equal
 
 # Invented texts that a careless CSV file changes.
-TEXTS = ['a,b', 'say "no"', 'two\nlines', 'old\r\nlines', 'lone\rreturn', '  edges\t', None, '\\', '"', "a\\\"b"]
+TEXTS = ['a,b', 'say "no"', 'two\nlines', 'old\r\nlines', 'lone\rreturn', '  edges\t', '', None, '\\', '"', "a\\\"b"]
 
 
 def test_every_text_survives_a_report_file(spark, scratch_dir):
     rows = [(i, text, "end") for i, text in enumerate(TEXTS)]
     sinks.write_report_csv(spark.createDataFrame(rows, "id int, text string, last string"), f"{scratch_dir}/out")
-    back = spark.read.options(**sinks.CSV_OPTIONS).option("multiLine", True).csv(f"{scratch_dir}/out")
+    back = spark.read.options(**sinks.CSV_READ_OPTIONS).csv(f"{scratch_dir}/out")
     assert {int(r.id): (r.text, r.last) for r in back.collect()} == {i: (text, last) for i, text, last in rows}
 
 
