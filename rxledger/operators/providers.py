@@ -14,6 +14,10 @@ from ..functions.text import integer_text, strip_ws, zip5
 from .common import TOTAL, dsum
 
 
+# Files of a stored registry: tens of millions of providers stay well under a gigabyte in each.
+REGISTRY_BUCKETS = 64
+
+
 def roster_npi_column(columns: list[str]) -> str | None:
     """The roster's NPI column: the first whose name contains ``npi`` (any case)."""
     return next((c for c in columns if "npi" in c.lower()), None)
@@ -86,8 +90,7 @@ def prescribers_per_rep(roster: DataFrame, key: str = "pcc") -> DataFrame:
 
 def locate_providers(roster: DataFrame, registry: DataFrame, centroids: DataFrame) -> DataFrame:
     """Registry details and map position of each distinct roster NPI the registry knows."""
-    npis = roster.select("npi").filter(F.col("npi").isNotNull()).distinct()
-    known = registry.join(npis, "npi", "left_semi")
+    known = registry.join(roster.select("npi"), "npi", "left_semi")
     pts = centroids.select(F.col("postal_code").alias("_zip5"), "latitude", "longitude")
     return (known.withColumn("_zip5", zip5("zip")).join(pts, "_zip5")
             .select("npi", "name", "address", "city", "state", "zip", "latitude", "longitude"))
@@ -228,13 +231,17 @@ def refresh_registry(roster: DataFrame, registry: DataFrame, flattened: DataFram
     Existing rows never change and unresolved NPIs stay pending, so running
     it again on its own output adds nothing.
     """
-    pending = (roster.select("npi").filter(F.col("npi").isNotNull()).distinct()
-               .join(registry.select("npi"), "npi", "left_anti"))
+    pending = roster.select("npi").join(registry.select("npi"), "npi", "left_anti")
     new_rows = flattened.join(pending, "npi", "left_semi").select("npi", "name", "address", "city", "state", "zip")
     return registry.select("npi", "name", "address", "city", "state", "zip").unionByName(new_rows)
 
 
-def write_registry_snapshot(registry: DataFrame, path: str) -> int:
-    """Write a new registry snapshot folder and return its row count, read back from the files."""
-    registry.write.mode("errorifexists").parquet(path)
-    return registry.sparkSession.read.parquet(path).count()
+def store_registry(registry: DataFrame, table: str, path: str, buckets: int = REGISTRY_BUCKETS) -> DataFrame:
+    """Store a registry snapshot in the new folder ``path`` as the new catalog table ``table``, and return that table.
+
+    It is bucketed by NPI with one file each, so refreshes and lookups by NPI
+    never shuffle the registry, only the few providers they ask for.
+    """
+    (registry.repartition(buckets, "npi").write.mode("errorifexists").format("parquet").option("path", path)
+     .bucketBy(buckets, "npi").sortBy("npi").saveAsTable(table))
+    return registry.sparkSession.table(table)

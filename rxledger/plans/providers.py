@@ -97,6 +97,11 @@ def registry_lookup_faults(spark: SparkSession, base: str) -> DataFrame:
     return P.registry_lookup_faults(read_table(spark, base, "registry_responses"))
 
 
+def refresh_stored_registry(spark: SparkSession, base: str, current: str, new: str, path: str) -> DataFrame:
+    """Refresh the stored registry table ``current`` from the landed lookups into the next snapshot, table ``new`` in folder ``path``."""
+    return P.store_registry(P.refresh_registry(prepared_roster(spark, base), spark.table(current), registry_flatten(spark, base)), new, path)
+
+
 def registry_refresh(spark: SparkSession, base: str) -> DataFrame:
     """The provider cache plus newly resolved roster NPIs; existing rows unchanged."""
     return P.refresh_registry(prepared_roster(spark, base), read_table(spark, base, "provider_registry"),
