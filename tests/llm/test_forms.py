@@ -25,6 +25,21 @@ def test_mix_meets_targets_and_keeps_odd_rows(spark):
     assert mix(docs.limit(0)).count() == 0
 
 
+def test_mixing_reads_sizes_and_targets_once(spark, scratch_dir, capsys):
+    docs = spark.createDataFrame([(i, "w " * (1 + i % 9), f"s{i % 4}") for i in range(400)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch_dir}/docs")
+    mixed_documents(spark.read.parquet(f"{scratch_dir}/docs")).explain()
+    plan = capsys.readouterr().out
+    # Documents, sizes, targets, and the rounded ones; only documents and copies are shuffled, to meet.
+    assert plan.count("FileScan") <= 4 and plan.count("Exchange hashpartitioning") == 2
+
+
+def test_a_source_without_words_has_no_share(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, "c d", "x"), (3, "", "y"), (4, None, "y")], "doc_id long, text string, source string")
+    assert {(r.doc_id, r.source_size, r.target, r.copies) for r in mix(docs).collect() if r.source == "y"} == {(3, 0, 0.0, 0), (4, 0, 0.0, 0)}
+    assert {r.doc_id for r in mixed_documents(docs).collect()} <= {1, 2}
+
+
 PAGES = "page_id long, url string, html string"
 
 
