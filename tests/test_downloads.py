@@ -53,6 +53,20 @@ def test_reason_sheet_shows_whole_dollars(spark, scratch_dir):
     assert U.reason_sheet(reasons.limit(0)).columns == ["priority", "Total Scripts", "Total WAC"]
 
 
+def test_reason_sheet_computes_the_breakdown_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    cells = [("Late", "2026-05", 1, Decimal(5), 1, Decimal(5)), (None, None, 2, None, 2, None)]
+    schema = "priority string, month string, scripts bigint, wac decimal(38,4), total_scripts bigint, total_wac decimal(38,4)"
+    rows = U.reason_sheet(spark.createDataFrame(cells, schema).mapInArrow(counted, schema).where("month is not null")).collect()
+    assert [tuple(r) for r in rows] == [("Late", 1, Decimal(5), 1, Decimal(5))] and read.value == len(cells)
+
+
 def test_broken_tracker_records_are_set_aside_with_their_text(spark, scratch_dir):
     # Invented tracker file: a note over two lines, a record with a cell too few, one too many, and a row number that is none.
     path = f"{scratch_dir}/tracker.csv"
