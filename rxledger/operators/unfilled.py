patient_retention: fill empty months without joining the cells to themselves

Symptom: patient_retention prepared all claims, picked each claim's latest line and grouped patients twice in one run.
Evidence: The plan joined the cohort sizes to the cells they came from; two stages of equal rows each read 88 MB and wrote 97 MB of shuffle.
Fix: The grid is filled by zero_fill_grid, as in the other month reports, with the cohort size added up from the same cells.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 801 -> 545 s, shuffle 3.35 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3242 -> 1904 s, shuffle 20.58 -> 13.33 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 793 -> 521 s, shuffle 3.35 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -207,8 +207,8 @@ def zero_fill_grid(cells: DataFrame, key: str, months: Column, measures: dict[st
                    totals: dict[str, str]) -> DataFrame:
     """Expand ``(key, month)`` cells to every month in ``months``, zero-filled, with per-key totals.
 
-    ``months`` is one small array: a scalar subquery, or a ``_months`` column
-    of the cells. Each key's cells (one per month, so a bounded list) are
+    ``months`` is one small array: a scalar subquery, a ``_months`` column
+    of the cells, or made from the key. Each key's cells (one per month, so a bounded list) are
     gathered into a map in one aggregate, so no join and no cross product
     of large inputs is planned.
     """
