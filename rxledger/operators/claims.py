patient_retention: carry only the claim columns it uses

Symptom: patient_retention still shuffled 213 MB for 0.07 GB of input.
Evidence: Picking each claim's latest line carried prices, rep, drug, NPI and priority through both claim shuffles (88 and 97 MB), though only day, patient and paid amount are used.
Fix: claims_current_state takes the columns to carry along, as dedup_unfilled does; by default it still returns all of them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 801 -> 545 s, shuffle 3.35 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3242 -> 1904 s, shuffle 20.58 -> 13.33 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 793 -> 521 s, shuffle 3.35 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -210,25 +210,28 @@ def claim_date_bounds(prepared: DataFrame, custom_days: int = 360) -> DataFrame:
              (F.col("max_date") - F.make_dt_interval(F.lit(custom_days))).alias("default_start"), "rows")
 
 
-def claims_current_state(prepared: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+CURRENT_COLUMNS = ["rx_number", "claim_day", "feed_file", "feed_row", "extracted_at", "first_extracted_at",
+                   "versions", "paid", "wac_price", "rep", "drug", "npi", "rx_priority"]
+
+
+def claims_current_state(prepared: DataFrame, extra: tuple[str, ...] = (), columns: list[str] = CURRENT_COLUMNS) -> DataFrame:
     """One current row per claim (same ``rx_number`` and claim day).
 
     The latest extract wins (ties: greatest file, then line). ``versions``
     counts the distinct lines seen for the claim. The winner is picked with a
     single aggregate over a struct, so each claim is reduced map-side before
     the shuffle instead of being sorted as a whole group; prepared lines are
-    already distinct, so ``versions`` is a plain count.
+    already distinct, so ``versions`` is a plain count. Only ``columns`` (default:
+    all) and ``extra`` are carried along.
     """
     claims = prepared.filter(F.col("rx_number").isNotNull()).withColumn("claim_day", F.to_date("claim_date"))
     order = F.struct("extracted_at", "feed_file", "feed_row")
-    payload = F.struct("feed_file", "feed_row", "extracted_at", "paid", "wac_price", "rep", "drug", "npi",
-                       "rx_priority", *extra)
+    per_claim = ["rx_number", "claim_day", "first_extracted_at", "versions"]
+    payload = F.struct(*[c for c in columns if c not in per_claim], *extra)
     agg = claims.groupBy("rx_number", "claim_day").agg(
         F.max_by(payload, order).alias("cur"), F.count(F.lit(1)).alias("versions"),
         F.min("extracted_at").alias("first_extracted_at"))
-    return agg.select("rx_number", "claim_day", "cur.feed_file", "cur.feed_row", "cur.extracted_at",
-                      "first_extracted_at", "versions", "cur.paid", "cur.wac_price", "cur.rep", "cur.drug", "cur.npi",
-                      "cur.rx_priority", *[f"cur.{c}" for c in extra])
+    return agg.select(*per_claim, "cur.*").select(*columns, *extra)
 
 
 def extract_delivery_audit(raw: DataFrame, late_days: int = 7) -> DataFrame:
@@ -267,10 +270,6 @@ def strict_claim_lines(raw: DataFrame) -> DataFrame:
         .withColumn("month", month_of("claim_date")))
 
 
-CURRENT_COLUMNS = ["rx_number", "claim_day", "feed_file", "feed_row", "extracted_at", "first_extracted_at",
-                   "versions", "paid", "wac_price", "rep", "drug", "npi", "rx_priority"]
-
-
 def claim_versions(prepared: DataFrame) -> DataFrame:
     """Per claim: the latest version, and the set of (file, line) keys seen for it.
 

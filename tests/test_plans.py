@@ -13,7 +13,7 @@ import pytest
 
 from rxledger.operators.claims import write_prepared_claims
 from rxledger.params import ReportParams
-from rxledger.plans import access, claims, exports, infusions, planning, providers, remittances, unfilled
+from rxledger.plans import access, activity, claims, exports, infusions, planning, providers, remittances, unfilled
 from rxledger.sources.tables import table_path
 from rxledger.streaming.claims import incremental_load
 
@@ -50,6 +50,14 @@ def test_narrow_report_reads_only_its_columns(spark, data_root):
         assert unused not in scan
 
 
+def test_retention_shuffles_only_its_columns(spark, data_root):
+    plan = physical(activity.patient_retention(spark, os.path.join(data_root, "sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert len(scans) == 1
+    for unused in ("dispensed_drug", "marketer_name", "prescriber_npi", "wac_price", "rx_priority"):
+        assert unused not in scans[0]
+
+
 def test_claim_preparation_shuffles_once(spark, data_root):
     plan = physical(claims.claims_prepare(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 1
