stream_unfilled_by_reason: keep details of open claims only

Symptom: stream_unfilled_by_reason shuffled 160 MB for 0.07 GB of input, and its largest task held 107 MB.
Evidence: Each claim's state held file and line twice, a price nobody reads, and patient, drug and priority also of paid claims, which never count; all of it was shuffled again when the log was read.
Fix: State is the greatest struct that starts with the version order, and only open claims carry details. Older checkpoints can't be resumed: start with new table and checkpoint folders.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 665 -> 640 s, shuffle 1.65 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8426 -> 2951 s, shuffle 14.97 -> 5.61 GB, spill 0.00 -> 0.32 GB, read 4.65 -> 2.37 GB, longest task 114 -> 80 s, peak JVM execution memory of a task 604 -> 503 MB; with hot keys, at 1 GB of input CPU 645 -> 623 s, shuffle 1.65 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.40 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import month_of
 from ..operators import claims as C
 from ..operators.common import TOTAL
 from ..operators.unfilled import counted_by_reason, is_network_rejection
@@ -132,14 +133,18 @@ def unfilled_by_reason_stream(spark: SparkSession, source: str, table: str, chec
     The state store keeps the latest line of every claim, and each batch logs the claims it
     changed. Of open claims for the same patient, drug and month only the one of the greatest
     value counts. As all of them stay in the log, the next one takes its place when it is paid.
+    Only open claims carry their patient, drug, priority and value.
     """
     lines = _prepared_stream(claim_lines(spark, source, max_files_per_trigger)).filter(F.col("rx_number").isNotNull())
-    version = F.struct("patient_full_name", "drug", "month", "rx_priority", "wac_price", "wac_value", "paid", "feed_file", "feed_row")
-    claims = lines.groupBy("rx_number", F.to_date("claim_date").alias("claim_day")).agg(
-        F.max_by(version, F.struct("extracted_at", "feed_file", "feed_row")).alias("cur")).select("rx_number", "claim_day", "cur.*")
+    script = F.when(F.col("paid") == 0, F.struct("patient_full_name", "drug", "rx_priority", "wac_value")).alias("script")
+    # The greatest struct is the latest line, as its first three fields are the order of versions.
+    latest = lines.groupBy("rx_number", F.to_date("claim_date").alias("claim_day")).agg(
+        F.max(F.struct("extracted_at", "feed_file", "feed_row", "paid", script)).alias("cur"))
+    claims = latest.select("rx_number", "claim_day", "cur.paid", F.when(
+        F.col("cur.paid") == 0, F.struct("cur.feed_file", "cur.feed_row", "cur.script.*")).alias("script"))
     log = ChangeLog(table, ["rx_number", "claim_day"])
     _run(claims.writeStream.outputMode("update"), checkpoint, lambda df, bid: log.write(df, bid))
-    return counted_by_reason(log.current(spark, claims.schema))
+    return counted_by_reason(log.current(spark, claims.schema).select("paid", month_of("claim_day").alias("month"), "script.*"))
 
 
 def run_folder(root: str, name: str) -> tuple[str, str]:

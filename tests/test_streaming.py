@@ -6,8 +6,10 @@ folder and fed to the streams in pieces, with a restart between pieces.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -138,3 +140,22 @@ def test_unfilled_by_reason_counts_the_next_script_once_one_is_paid(spark, claim
     current = C.claims_current_state(prepared, ("patient_full_name", "wac_value", "month"))
     ok, why = rows_equal(got, counted_by_reason(current).collect())
     assert ok, why
+
+
+def test_only_open_claims_keep_their_details_in_the_log(spark, claims_table, scratch_dir):
+    landing, table, checkpoint = (os.path.join(scratch_dir, p) for p in ("made-up", "made-up-table", "made-up-checkpoint"))
+
+    def deliver(day: int, *lines: tuple) -> list[tuple]:
+        # Made-up claim lines: number, patient, priority, paid, value.
+        rows = [{"feed_file": f"day{day}", "feed_row": i, "extracted_at": dt.datetime(2026, 6, day), "created_on": "2026-05-04", "rx_number": rx,
+                 "patient_full_name": patient, "rx_priority": priority, "total_price_paid": paid, "wac_value": value} for i, (rx, patient, priority, paid, value) in enumerate(lines)]
+        land(pa.Table.from_pylist(rows + rows[:1], schema=claims_table.schema), landing, [(0, len(rows) + 1)], f"day{day}")
+        found = SC.unfilled_by_reason_stream(spark, landing, table, checkpoint).collect()
+        return [(r.priority, r.month, r.scripts, int(r.wac)) for r in found]
+
+    first = deliver(2, ("1", "Ana", "New", "0", "10"), ("2", "Ana", "Late", "0", "7"), ("3", None, None, "0", None), ("4", "Bo", "New", "5", "3"), (None, "Cy", "New", "0", "9"))
+    assert first == [("New", "2026-05", 1, 10), ("Unknown", "2026-05", 1, 0)]
+    assert deliver(3, ("1", "Ana", "New", "8", "10"), ("4", "Bo", "New", "0", "3")) == [("Late", "2026-05", 1, 7), ("New", "2026-05", 1, 3), ("Unknown", "2026-05", 1, 0)]
+    assert deliver(1, ("1", "Ana", "New", "0", "10"), ("2", "Ana", "Late", "-4", "7")) == [("Late", "2026-05", 1, 7), ("New", "2026-05", 1, 3), ("Unknown", "2026-05", 1, 0)]
+    logged = spark.read.parquet(table)
+    assert logged.where("paid = 0 and script is null").count() == 0 < logged.where("paid <> 0").count() == logged.where("paid <> 0 and script is null").count()
